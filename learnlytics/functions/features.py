@@ -22,7 +22,7 @@ def _d(c: str | Column) -> Column:
 def parse_day_month_year(c: str | Column) -> Column:
     """Date from ``d-M-yyyy`` text (one or two digit day and month), null when invalid."""
     c = col(c)
-    return F.when(c.rlike(DATE_SHAPE), F.try_to_date(c, F.lit("d-M-yyyy")))
+    return F.when(c.rlike(DATE_SHAPE), F.try_to_date(c, "d-M-yyyy"))
 
 
 def date_status(c: str | Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -61,6 +62,8 @@ def _norm(v):
         if math.isinf(v):
             return v
         return round(v, 6) + 0.0
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
@@ -94,7 +97,7 @@ def assert_same(df, data_dir: str, sql: str, tol: float = 1e-6):
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
         for u, w in zip(x, y):
-            if isinstance(u, float) and isinstance(w, float):
+            if isinstance(u, float) and isinstance(w, float) and not (math.isinf(u) or math.isinf(w)):
                 assert abs(u - w) <= tol * max(1.0, abs(w)), (x, y)
             else:
                 assert u == w, (x, y)
