@@ -54,7 +54,7 @@ WITH cells AS (
   SELECT "column", value, count(*)::BIGINT AS count FROM cells GROUP BY 1, 2
 )
 SELECT "column", value, count,
-       (row_number() OVER (PARTITION BY "column" ORDER BY count DESC, value::BLOB ASC))::INTEGER AS rank
+       (row_number() OVER (PARTITION BY "column" ORDER BY count DESC, encode(value) ASC))::INTEGER AS rank
 FROM counts
 UNION ALL
 SELECT "column", NULL, sum(count)::BIGINT, 0 FROM counts GROUP BY 1
