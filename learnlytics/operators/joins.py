@@ -2,6 +2,7 @@
 
 A side is broadcast only after its row count has been checked; above the
 limit the join is left to Spark's shuffle join (and AQE's runtime choice).
+The small side is cached while it is counted, so it is computed once.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` when its size is checked to be small."""
+    small = small.persist()
     if small.count() <= limit:
         small = F.broadcast(small)
     return big.join(small, on, how)

@@ -5,21 +5,24 @@ group here can be a whole table (one class of a split, one run's scores, one
 column's values), so instead rows are cut into ranges of ``x`` at approximate
 quantiles of their group, totals per range are added up over a small table,
 and each row's total is the range's offset plus a window within its range.
-Every range holds about ``1 / n_ranges`` of its group, so the work spreads
-over ``groups x n_ranges`` tasks.
+Every range holds about ``1 / n_ranges`` of its group, and the number of
+ranges grows with the largest group, so no window task holds more than about
+a million rows whatever the table's size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlytics.operators.joins import join_small
+from learnlytics.session import materialize
 
-DEFAULT_RANGES = 128
+ROWS_PER_RANGE = 1_000_000
+MIN_RANGES = 8
+MAX_RANGES = 1 << 16
 _GROUP = "_pfx_group"
 _RANGE = "_pfx_range"
 
@@ -28,28 +31,57 @@ def _order_cols(order_cols: Sequence[str], descending: bool) -> list[Column]:
     return [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
 
 
+def ranges_for(max_group_rows: int) -> int:
+    """Power-of-two range count giving about ``ROWS_PER_RANGE`` rows per range."""
+    want = max(MIN_RANGES, -(-max_group_rows // ROWS_PER_RANGE))
+    return min(MAX_RANGES, 1 << (want - 1).bit_length())
+
+
+def count_below(bounds: str, x: Column, n_ranges: int) -> Column:
+    """Number of entries of the sorted ``bounds`` (``n_ranges - 1`` of them) below ``x``.
+
+    A branch-free binary search written as a fold over the step sizes, so it
+    runs inside the JVM in ``log2(n_ranges)`` comparisons per row.
+    """
+    steps = []
+    step = n_ranges // 2
+    while step >= 1:
+        steps.append(step)
+        step //= 2
+    return F.aggregate(
+        F.array(*[F.lit(s) for s in steps]),
+        F.lit(0),
+        lambda lo, s: lo + F.when(F.element_at(F.col(bounds), lo + s) < x, s).otherwise(0),
+    )
+
+
 def assign_ranges(
     df: DataFrame,
     group_cols: Sequence[str],
     range_on: str,
     descending: bool = False,
-    n_ranges: int = DEFAULT_RANGES,
+    n_ranges: int | None = None,
 ) -> DataFrame:
     """Add ``_pfx_range``: the range of ``range_on`` within each group.
 
     Ranges follow the requested order (range 0 holds the smallest values, or
-    the largest when ``descending``); equal values share a range.
+    the largest when ``descending``); equal values share a range. With no
+    ``n_ranges`` the count follows the largest group's size.
     """
     group_cols = list(group_cols)
     if not group_cols:
         df = df.withColumn(_GROUP, F.lit(0))
         group_cols = [_GROUP]
+    if n_ranges is None:
+        largest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
+        n_ranges = ranges_for(largest)
     probs = [i / n_ranges for i in range(1, n_ranges)]
+    accuracy = max(10_000, 4 * n_ranges)
     bounds = df.groupBy(*group_cols).agg(
-        F.percentile_approx(F.col(range_on).cast("double"), probs, 10_000).alias("_pfx_bounds")
+        F.percentile_approx(F.col(range_on).cast("double"), probs, accuracy).alias("_pfx_bounds")
     )
     out = join_small(df, bounds, group_cols)
-    below = F.size(F.filter("_pfx_bounds", lambda b: b < F.col(range_on)))
+    below = count_below("_pfx_bounds", F.col(range_on).cast("double"), n_ranges)
     idx = (F.lit(n_ranges - 1) - below) if descending else below
     return out.withColumn(_RANGE, idx).drop("_pfx_bounds")
 
@@ -61,7 +93,7 @@ def running_totals(
     value_cols: Sequence[str],
     descending: bool = False,
     inclusive: bool = True,
-    n_ranges: int = DEFAULT_RANGES,
+    n_ranges: int | None = None,
     prefix: str = "cum_",
 ) -> DataFrame:
     """Add ``<prefix><v>``: the sum of ``v`` over earlier rows of the same group.
@@ -72,7 +104,7 @@ def running_totals(
     the first order column.
     """
     group_cols = list(group_cols)
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df = materialize(df)
     ranged = assign_ranges(df, group_cols, order_cols[0], descending, n_ranges)
     keys = list(group_cols) if group_cols else [_GROUP]
     totals = ranged.groupBy(*keys, _RANGE).agg(*[F.sum(v).alias(f"_pfx_t_{v}") for v in value_cols])
@@ -102,7 +134,7 @@ def next_values(
     order_cols: Sequence[str],
     value_cols: Sequence[str],
     descending: bool = False,
-    n_ranges: int = DEFAULT_RANGES,
+    n_ranges: int | None = None,
     prefix: str = "next_",
 ) -> DataFrame:
     """Add ``<prefix><v>``: ``v`` of the following row in the group's order (null for the last).
@@ -111,7 +143,7 @@ def next_values(
     last row is the first row of the next non-empty range.
     """
     group_cols = list(group_cols)
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df = materialize(df)
     ranged = assign_ranges(df, group_cols, order_cols[0], descending, n_ranges)
     keys = list(group_cols) if group_cols else [_GROUP]
     order = _order_cols(order_cols, descending)

@@ -41,7 +41,7 @@ from learnlytics.schema import (
     SEED,
     TARGETS,
 )
-from learnlytics.session import run_dir
+from learnlytics.session import materialize, run_dir
 from learnlytics.sources.tables import read_table
 
 
@@ -151,7 +151,7 @@ def fit_preparation(current: DataFrame, seed: int = SEED) -> tuple[PreparationSt
     parsed = feat.with_parsed_date(current)
     state.anchor = feat.DateAnchor.fit(parsed).anchor
     df = feat.with_derived_features(current, feat.DateAnchor(state.anchor))
-    df = feat.null_non_finite(df, DOUBLE_COLUMNS).persist()
+    df = materialize(feat.null_non_finite(df, DOUBLE_COLUMNS))
     state.medians = fit_median(df, _numeric_fill_columns()).fills
     df = FillModel(state.medians, numeric=True).transform(df)
     state.modes = fit_mode(df, MODE_COLUMNS).fills
@@ -166,13 +166,11 @@ def fit_preparation(current: DataFrame, seed: int = SEED) -> tuple[PreparationSt
         c for c in feature_columns(current.columns) if c != DATE_COLUMN and c not in onehot
     ]
     state.feature_order = inputs + DERIVED_FEATURES + DummyEncoder(state.dummy_levels).names()
-    encoded = state.impute_encode(current).where(F.col("label").isNotNull())
-    split = stratified_split(encoded, KEY, "label", seed=seed)
-    split = split.persist()
+    encoded = materialize(state.impute_encode(current).where(F.col("label").isNotNull()))
+    split = materialize(stratified_split(encoded, KEY, "label", seed=seed))
     train = split.where(F.col("split") == "train")
     scaler = Standardizer.fit_expressions(train, state.feature_expressions())
     state.scaler_means, state.scaler_stds = scaler.means, scaler.stds
-    df.unpersist()
     return state, split
 
 
