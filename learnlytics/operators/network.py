@@ -158,13 +158,14 @@ def networks_to_tables(spark, nets: Sequence[Network]) -> tuple[DataFrame, DataF
     return models, weights
 
 
-def score(df: DataFrame, nets: Sequence[Network], keep: Sequence[str]) -> DataFrame:
+def score(df: DataFrame, nets: Sequence[Network], keep: Sequence[str], features_col: str | None = None) -> DataFrame:
     """Long scores ``keep..., model_id, output, value`` of every row under every network.
 
-    A value is null when any of the network's inputs is null, NaN or
-    infinite. Networks travel to executors as one broadcast.
+    Inputs are the networks' named columns, or one array column
+    ``features_col`` already in model order. A value is null when any input
+    is null, NaN or infinite. Networks travel to executors as one broadcast.
     """
-    inputs = sorted({c for n in nets for c in n.feature_names})
+    inputs = [features_col] if features_col else sorted({c for n in nets for c in n.feature_names})
     spark = df.sparkSession
     shared = spark.sparkContext.broadcast(list(nets))
     keep = list(keep)
@@ -178,7 +179,10 @@ def score(df: DataFrame, nets: Sequence[Network], keep: Sequence[str]) -> DataFr
                 continue
             parts = []
             for net in networks:
-                x = pdf[net.feature_names].to_numpy(dtype=np.float64, na_value=np.nan)
+                if features_col:
+                    x = np.array([np.nan * np.ones(len(net.feature_names)) if v is None else v for v in pdf[features_col]], dtype=np.float64)
+                else:
+                    x = pdf[net.feature_names].to_numpy(dtype=np.float64, na_value=np.nan)
                 bad = ~np.isfinite(x).all(axis=1)
                 y = net.outputs(np.where(bad[:, None], 0.0, x))
                 y[bad] = np.nan
@@ -193,7 +197,8 @@ def score(df: DataFrame, nets: Sequence[Network], keep: Sequence[str]) -> DataFr
             yield out
 
     cols = keep + [c for c in inputs if c not in keep]
-    return df.select(*[F.col(c).cast("double") if c in inputs and c not in keep else F.col(c) for c in cols]).mapInPandas(
+    cast = "array<double>" if features_col else "double"
+    return df.select(*[F.col(c).cast(cast) if c in inputs and c not in keep else F.col(c) for c in cols]).mapInPandas(
         apply, schema
     )
 
