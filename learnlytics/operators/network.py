@@ -180,7 +180,11 @@ def score(df: DataFrame, nets: Sequence[Network], keep: Sequence[str], features_
             parts = []
             for net in networks:
                 if features_col:
-                    x = np.array([np.nan * np.ones(len(net.feature_names)) if v is None else v for v in pdf[features_col]], dtype=np.float64)
+                    values = pdf[features_col]
+                    width = len(net.feature_names)
+                    if values.isna().any():
+                        values = values.map(lambda v: np.full(width, np.nan) if v is None else v)
+                    x = np.vstack(values.to_numpy()).astype(np.float64) if len(values) else np.empty((0, width))
                 else:
                     x = pdf[net.feature_names].to_numpy(dtype=np.float64, na_value=np.nan)
                 bad = ~np.isfinite(x).all(axis=1)

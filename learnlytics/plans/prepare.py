@@ -1,9 +1,10 @@
 """Preparation of current enrolments into model-ready rows.
 
 Order of the main preparation: derived features, non-finite values to null,
-median fill of numbers, mode fill of text, encoding plan, dummy and ordinal
-encoding, completion label, roles, seeded 70/15/15 stratified split, and
-standardisation fitted on the train split only. Every fitted piece is small
+median fill of numbers, mode fill of text (not of the label: rows whose
+completion text maps to no label are left out), encoding plan, dummy and
+ordinal encoding, completion label, roles, seeded 70/15/15 stratified split,
+and standardisation fitted on the train split only. Every fitted piece is small
 state (fill values, levels, the date anchor, scaler statistics, the feature
 order) except the ordinal dictionaries, which stay tables.
 """
@@ -154,7 +155,7 @@ def fit_preparation(current: DataFrame, seed: int = SEED) -> tuple[PreparationSt
     df = materialize(feat.null_non_finite(df, DOUBLE_COLUMNS))
     state.medians = fit_median(df, _numeric_fill_columns()).fills
     df = FillModel(state.medians, numeric=True).transform(df)
-    state.modes = fit_mode(df, MODE_COLUMNS).fills
+    state.modes = fit_mode(df, [c for c in MODE_COLUMNS if c != LABEL]).fills
     df = FillModel(state.modes, numeric=False).transform(df)
     plan = {r["column"]: r["encoding"] for r in profile.encoding_plan(df, CATEGORICAL_COLUMNS, MAX_ONEHOT_LEVELS).collect()}
     onehot = [c for c in CATEGORICAL_COLUMNS if plan[c] == "onehot"]

@@ -105,3 +105,13 @@ def test_prepare_and_reload(spark, sf001):
     train = prepared.where("split = 'train'")
     stats = train.agg(*[F.avg(F.col("features")[i]).alias(f"f{i}") for i in range(n_features)]).first()
     assert all(abs(stats[f"f{i}"]) < 1e-9 for i in range(n_features))
+
+
+def test_manifest_sizes_follow_labelled_rows(spark, sf001):
+    from learnlytics.plans.features import map_completion_label_job
+
+    n = map_completion_label_job(spark, sf001).where("label IS NOT NULL").count()
+    m = pp.write_run_manifest_job(spark, sf001).first()
+    assert (m["train_size"], m["val_size"], m["test_size"]) == split_sizes(n)
+    assert m["regression_targets"] == ["Project_Grade", "Quiz_Score_Avg", "Progress_Percentage", "Satisfaction_Rating"]
+    assert m["random_state"] == 42 and m["n_regression_targets"] == 4
