@@ -331,30 +331,33 @@ def log_loss_from_logits(rows: DataFrame, group_cols: Sequence[str], label: str
     )
 
 
+def _with_group_totals(counts: DataFrame, group_cols: Sequence[str], count: str) -> DataFrame:
+    """Attach each group's total and number of rows through a size-checked join, not a window."""
+    keys = list(group_cols) or ["_all"]
+    if not group_cols:
+        counts = counts.withColumn("_all", F.lit(0))
+    totals = counts.groupBy(*keys).agg(F.sum(count).alias("_total"), F.count(F.lit(1)).alias("_k"))
+    return join_small(counts, totals, keys)
+
+
 def class_distribution(rows: DataFrame, group_cols: Sequence[str], label: str = "label") -> DataFrame:
     counts = rows.groupBy(*group_cols, label).agg(F.count(F.lit(1)).alias("count"))
-    w = Window.partitionBy(*group_cols)
-    return counts.select(
-        *group_cols, label, F.col("count").cast("bigint"), (100.0 * F.col("count") / F.sum("count").over(w)).alias("pct")
-    )
+    out = _with_group_totals(counts, group_cols, "count")
+    return out.select(*group_cols, label, F.col("count").cast("bigint"), (100.0 * F.col("count") / F.col("_total")).alias("pct"))
 
 
 def class_weights(rows: DataFrame, group_cols: Sequence[str], label: str = "label") -> DataFrame:
     """Balanced weights ``n / (k * n_c)``; a group with one class gets weight 1."""
     counts = rows.groupBy(*group_cols, label).agg(F.count(F.lit(1)).alias("n_c"))
-    w = Window.partitionBy(*group_cols)
-    return counts.select(
-        *group_cols,
-        label,
-        (F.sum("n_c").over(w) / (F.count(F.lit(1)).over(w) * F.col("n_c"))).alias("weight"),
-    )
+    out = _with_group_totals(counts, group_cols, "n_c")
+    return out.select(*group_cols, label, (F.col("_total") / (F.col("_k") * F.col("n_c"))).alias("weight"))
 
 
 def share_by(rows: DataFrame, group_cols: Sequence[str], by: str, count_name: str = "rows") -> DataFrame:
     counts = rows.groupBy(*group_cols, by).agg(F.count(F.lit(1)).alias(count_name))
-    w = Window.partitionBy(*group_cols)
-    return counts.select(
-        *group_cols, by, F.col(count_name).cast("bigint"), (100.0 * F.col(count_name) / F.sum(count_name).over(w)).alias("pct")
+    out = _with_group_totals(counts, group_cols, count_name)
+    return out.select(
+        *group_cols, by, F.col(count_name).cast("bigint"), (100.0 * F.col(count_name) / F.col("_total")).alias("pct")
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -145,9 +145,12 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Frequency of each present value of each text column, plus each column's total.
 
     ``rank`` orders a column's values by count descending, then value
-    ascending; the total row has a null value and rank 0. The rank window runs
-    over the aggregated values of one column, not over rows.
+    ascending (binary order); the total row has a null value and rank 0.
+    Ranks are range-wise running counts, so even an id-like column's values
+    are ranked across many tasks.
     """
+    from learnlytics.operators.prefix import running_totals
+
     cells = df.select(
         F.inline(
             F.array(
@@ -158,16 +161,16 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             )
         )
     ).where(F.col("value").isNotNull())
-    counts = cells.groupingSets([["column", "value"], ["column"]], "column", "value").agg(
-        F.count(F.lit(1)).alias("count"), F.grouping_id().alias("_gid")
+    counts = cells.groupBy("column", "value").agg(F.count(F.lit(1)).alias("count"))
+    keyed = counts.withColumns({"_neg": -F.col("count"), "_one": F.lit(1)})
+    ranked = running_totals(keyed, ["column"], ["_neg", "value"], ["_one"], prefix="_rank")
+    values = ranked.select(
+        "column", "value", F.col("count").cast("bigint").alias("count"), F.col("_rank_one").cast("int").alias("rank")
     )
-    by_count = Window.partitionBy("column", "_gid").orderBy(F.col("count").desc(), F.col("value").asc())
-    return counts.select(
-        "column",
-        "value",
-        F.col("count").cast("bigint").alias("count"),
-        F.when(F.col("_gid") == 0, F.row_number().over(by_count)).otherwise(F.lit(0)).cast("int").alias("rank"),
+    totals = counts.groupBy("column").agg(F.sum("count").cast("bigint").alias("count")).select(
+        "column", F.lit(None).cast("string").alias("value"), "count", F.lit(0).alias("rank")
     )
+    return values.unionByName(totals)
 
 
 def group_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
