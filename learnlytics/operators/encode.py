@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlytics.operators.impute import text_cells
-from learnlytics.operators.joins import join_small
+from learnlytics.operators.joins import BROADCAST_ROW_LIMIT
 from learnlytics.operators.prefix import running_totals
 
 
@@ -97,13 +97,20 @@ class OrdinalEncoder:
         return cls(ordinal_dictionary(df, columns), list(columns))
 
     def transform(self, df: DataFrame, suffix: str = "") -> DataFrame:
-        """Replace each column by its code (or add ``<column><suffix>`` when a suffix is given)."""
+        """Replace each column by its code (or add ``<column><suffix>`` when a suffix is given).
+
+        The dictionary's size is checked once; under the limit every
+        column's lookup is a broadcast hash join, above it a shuffle join.
+        """
+        dictionary = self.dictionary.persist()
+        small = dictionary.count() <= BROADCAST_ROW_LIMIT
         out = df
         for c in self.columns:
-            d = self.dictionary.where(F.col("column") == c).select(
+            d = dictionary.where(F.col("column") == c).select(
                 F.col("value").alias(f"_ord_v_{c}"), F.col("code").alias(f"_ord_c_{c}")
             )
-            out = join_small(out, d, out[c].eqNullSafe(d[f"_ord_v_{c}"]), "left")
+            d = F.broadcast(d) if small else d
+            out = out.join(d, out[c].eqNullSafe(d[f"_ord_v_{c}"]), "left")
             out = out.withColumn(c + suffix, F.col(f"_ord_c_{c}")).drop(f"_ord_v_{c}", f"_ord_c_{c}")
         return out
 

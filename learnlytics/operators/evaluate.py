@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from learnlytics.functions.missing import is_non_finite
 from learnlytics.operators.joins import join_small
 from learnlytics.operators.prefix import next_values, running_totals
+from learnlytics.session import materialize
 
 # Regression --------------------------------------------------------------
 
@@ -194,8 +195,8 @@ def roc_auc(rows: DataFrame, group_cols: Sequence[str], label: str = "label", sc
     Null when a group lacks either class. Positives above each distinct
     score come from range-wise running totals in descending score order.
     """
-    counts = score_counts(rows, group_cols, label, score)
-    above = running_totals(counts, group_cols, ["score"], ["pos"], descending=True, inclusive=False, prefix="above_")
+    counts = materialize(score_counts(rows, group_cols, label, score))
+    above = running_totals(counts, group_cols, ["score"], ["pos"], descending=True, inclusive=False, prefix="above_", written=True)
     agg = above.groupBy(*group_cols).agg(
         F.sum(F.col("neg") * (F.col("above_pos") + F.col("pos") / 2.0)).alias("good"),
         F.sum("pos").alias("P"),
@@ -226,11 +227,11 @@ def roc_curve(rows: DataFrame, group_cols: Sequence[str], label: str = "label",
     (negatives, positives) counts as its own, so keeping a point needs only
     the following score's counts.
     """
-    counts = score_counts(rows, group_cols, label, score)
+    counts = materialize(score_counts(rows, group_cols, label, score))
     totals = counts.groupBy(*group_cols).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    counts = join_small(counts, totals.where((F.col("P") > 0) & (F.col("N") > 0)), list(group_cols))
-    cum = running_totals(counts, group_cols, ["score"], ["pos", "neg"], descending=True, prefix="cum_")
-    nxt = next_values(cum, group_cols, ["score"], ["pos", "neg"], descending=True, prefix="next_")
+    counts = materialize(join_small(counts, totals.where((F.col("P") > 0) & (F.col("N") > 0)), list(group_cols)))
+    cum = materialize(running_totals(counts, group_cols, ["score"], ["pos", "neg"], descending=True, prefix="cum_", written=True))
+    nxt = next_values(cum, group_cols, ["score"], ["pos", "neg"], descending=True, prefix="next_", written=True)
     is_last = F.col("next_pos").isNull()
     keep = is_last | (F.col("next_pos") != F.col("pos")) | (F.col("next_neg") != F.col("neg"))
     kept = nxt.where(keep).select(

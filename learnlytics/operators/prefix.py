@@ -7,7 +7,8 @@ quantiles of their group, totals per range are added up over a small table,
 and each row's total is the range's offset plus a window within its range.
 Every range holds about ``1 / n_ranges`` of its group, and the number of
 ranges grows with the largest group, so no window task holds more than about
-a million rows whatever the table's size.
+a million rows whatever the table's size. When even the largest group is
+that small, one window per group does the work directly.
 """
 
 from __future__ import annotations
@@ -55,6 +56,13 @@ def count_below(bounds: str, x: Column, n_ranges: int) -> Column:
     )
 
 
+def _ranges_needed(df: DataFrame, group_cols: Sequence[str]) -> int:
+    """1 when every group fits one task (at most ``ROWS_PER_RANGE`` rows), else the range count."""
+    keyed = df if group_cols else df.withColumn(_GROUP, F.lit(0))
+    largest = keyed.groupBy(*(list(group_cols) or [_GROUP])).count().agg(F.max("count")).first()[0] or 0
+    return 1 if largest <= ROWS_PER_RANGE else ranges_for(largest)
+
+
 def assign_ranges(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -95,18 +103,33 @@ def running_totals(
     inclusive: bool = True,
     n_ranges: int | None = None,
     prefix: str = "cum_",
+    written: bool = False,
 ) -> DataFrame:
     """Add ``<prefix><v>``: the sum of ``v`` over earlier rows of the same group.
 
     Rows are ordered by ``order_cols`` (descending when asked); the total
     includes the row itself when ``inclusive``. The order columns must be
     unique within a group, as after an aggregation by them. Ranges are cut on
-    the first order column.
+    the first order column. The input is written to the shared folder first
+    unless ``written`` says it already comes from there.
     """
     group_cols = list(group_cols)
-    df = materialize(df)
-    ranged = assign_ranges(df, group_cols, order_cols[0], descending, n_ranges)
+    df = df if written else materialize(df)
     keys = list(group_cols) if group_cols else [_GROUP]
+    end = 0 if inclusive else -1
+    if n_ranges is None:
+        n_ranges = _ranges_needed(df, group_cols)
+    if n_ranges == 1:
+        base = df if group_cols else df.withColumn(_GROUP, F.lit(0))
+        whole = (
+            Window.partitionBy(*keys)
+            .orderBy(*_order_cols(order_cols, descending))
+            .rowsBetween(Window.unboundedPreceding, end)
+        )
+        return base.select(
+            *df.columns, *[F.coalesce(F.sum(v).over(whole), F.lit(0)).alias(f"{prefix}{v}") for v in value_cols]
+        )
+    ranged = assign_ranges(df, group_cols, order_cols[0], descending, n_ranges)
     totals = ranged.groupBy(*keys, _RANGE).agg(*[F.sum(v).alias(f"_pfx_t_{v}") for v in value_cols])
     before = Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -115,7 +138,6 @@ def running_totals(
         *[F.coalesce(F.sum(f"_pfx_t_{v}").over(before), F.lit(0)).alias(f"_pfx_o_{v}") for v in value_cols],
     )
     joined = join_small(ranged, offsets, keys + [_RANGE])
-    end = 0 if inclusive else -1
     within = (
         Window.partitionBy(*keys, _RANGE)
         .orderBy(*_order_cols(order_cols, descending))
@@ -136,6 +158,7 @@ def next_values(
     descending: bool = False,
     n_ranges: int | None = None,
     prefix: str = "next_",
+    written: bool = False,
 ) -> DataFrame:
     """Add ``<prefix><v>``: ``v`` of the following row in the group's order (null for the last).
 
@@ -143,10 +166,16 @@ def next_values(
     last row is the first row of the next non-empty range.
     """
     group_cols = list(group_cols)
-    df = materialize(df)
-    ranged = assign_ranges(df, group_cols, order_cols[0], descending, n_ranges)
+    df = df if written else materialize(df)
     keys = list(group_cols) if group_cols else [_GROUP]
     order = _order_cols(order_cols, descending)
+    if n_ranges is None:
+        n_ranges = _ranges_needed(df, group_cols)
+    if n_ranges == 1:
+        base = df if group_cols else df.withColumn(_GROUP, F.lit(0))
+        whole = Window.partitionBy(*keys).orderBy(*order)
+        return base.select(*df.columns, *[F.lead(v).over(whole).alias(f"{prefix}{v}") for v in value_cols])
+    ranged = assign_ranges(df, group_cols, order_cols[0], descending, n_ranges)
     first_key = F.struct(*[F.col(c) for c in order_cols])
     pick = F.min_by if not descending else F.max_by
     firsts = ranged.groupBy(*keys, _RANGE).agg(

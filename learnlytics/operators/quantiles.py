@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from learnlytics.operators.joins import join_small
 from learnlytics.operators.prefix import running_totals
+from learnlytics.session import materialize
 
 _CONST = "_q_group"
 
@@ -32,7 +33,8 @@ def order_statistics(df: DataFrame, group_cols: Sequence[str], value_col: str, p
         df = df.withColumn(_CONST, F.lit(0))
         group_cols = [_CONST]
     vals = df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = running_totals(vals, group_cols, [value_col], ["_n"], prefix="_cum")
+    vals = materialize(vals)
+    ranked = running_totals(vals, group_cols, [value_col], ["_n"], prefix="_cum", written=True)
     sizes = vals.groupBy(*group_cols).agg(F.sum("_n").alias("size"))
     pos = F.col("q") * (F.col("size") - 1)
     targets = sizes.select(*group_cols, "size", F.explode(F.array(*[F.lit(float(q)) for q in probs])).alias("q"))

@@ -167,7 +167,10 @@ def fit_preparation(current: DataFrame, seed: int = SEED) -> tuple[PreparationSt
         c for c in feature_columns(current.columns) if c != DATE_COLUMN and c not in onehot
     ]
     state.feature_order = inputs + DERIVED_FEATURES + DummyEncoder(state.dummy_levels).names()
-    encoded = materialize(state.impute_encode(current).where(F.col("label").isNotNull()))
+    encoded = feat.with_label(df)
+    if state.ordinal_columns:
+        encoded = OrdinalEncoder(state.ordinal_dictionary, state.ordinal_columns).transform(encoded)
+    encoded = materialize(encoded.where(F.col("label").isNotNull()))
     split = materialize(stratified_split(encoded, KEY, "label", seed=seed))
     train = split.where(F.col("split") == "train")
     scaler = Standardizer.fit_expressions(train, state.feature_expressions())

@@ -204,11 +204,12 @@ def coded_enrolments(spark: SparkSession, data_dir: str, with_label: bool) -> Da
     current = read_current(spark, data_dir)
     filled = fit_median(current, NUMERIC_COLUMNS).transform(current)
     filled = fit_mode(filled, CATEGORICAL_COLUMNS).transform(filled)
+    filled = materialize(filled)
     coded = OrdinalEncoder.fit(filled, CATEGORICAL_COLUMNS).transform(filled)
     if with_label:
         coded = feat.with_label(coded).where(F.col("label").isNotNull())
-    coded = holdout_split(coded, KEY, 0.2, seed=SEED)
-    return materialize(coded)
+    coded = materialize(coded)
+    return materialize(holdout_split(coded, KEY, 0.2, seed=SEED))
 
 
 def train_scaled_regressor(spark: SparkSession, data_dir: str, out: str | None = None):
