@@ -149,8 +149,8 @@ def _numeric_fill_columns() -> list[str]:
 def fit_preparation(current: DataFrame, seed: int = SEED) -> tuple[PreparationState, DataFrame]:
     """Fit the preparation on ``current`` and return it with the split, unscaled rows."""
     state = PreparationState()
-    parsed = feat.with_parsed_date(current)
-    state.anchor = feat.DateAnchor.fit(parsed).anchor
+    current = materialize(current)
+    state.anchor = feat.DateAnchor.fit(feat.with_parsed_date(current)).anchor
     df = feat.with_derived_features(current, feat.DateAnchor(state.anchor))
     df = materialize(feat.null_non_finite(df, DOUBLE_COLUMNS))
     state.medians = fit_median(df, _numeric_fill_columns()).fills

@@ -201,7 +201,7 @@ def train_completion_classifier_job(spark: SparkSession, data_dir: str) -> DataF
 
 def coded_enrolments(spark: SparkSession, data_dir: str, with_label: bool) -> DataFrame:
     """Current enrolments with numbers median-filled and every text feature coded by rank."""
-    current = read_current(spark, data_dir)
+    current = materialize(read_current(spark, data_dir))
     filled = fit_median(current, NUMERIC_COLUMNS).transform(current)
     filled = fit_mode(filled, CATEGORICAL_COLUMNS).transform(filled)
     filled = materialize(filled)
