@@ -75,7 +75,7 @@ def stratified_split(df: DataFrame, key: str, label: str, fractions=(0.7, 0.15,
         .when(F.col("_rank") < F.col("_train") + F.col("_val"), F.lit("validation"))
         .otherwise(F.lit("test"))
     )
-    return out.withColumn("split", split).drop("_rank", "_train", "_val")
+    return out.select(*df.columns, split.alias("split"))
 
 
 def holdout_split(df: DataFrame, key: str, test: float = 0.2, seed: int = 42) -> DataFrame:
