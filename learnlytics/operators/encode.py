@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -119,7 +118,3 @@ class OrdinalEncoder:
         pairs = [x for c in self.columns for x in (F.lit(c), F.col(c + "_code"))]
         value = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,int>")
         return coded.withColumn(out, value).drop(*[c + "_code" for c in self.columns])
-
-
-def any_of(conds):
-    return reduce(lambda a, b: a | b, conds)

@@ -342,3 +342,28 @@ def classification_leaderboard_job(spark: SparkSession, data_dir: str) -> DataFr
     board.write.mode("overwrite").option("header", True).csv(f"{out}/metrics_csv")
     board.write.mode("overwrite").json(f"{out}/metrics_json")
     return board
+
+
+# Calibration --------------------------------------------------------------------
+
+
+def calibration_table(rows: DataFrame, group_cols, bins: int = 10) -> DataFrame:
+    """Predicted against observed class-1 rate per probability bin (bin = floor(p * bins), 1.0 in the last)."""
+    b = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
+    return rows.groupBy(*group_cols, b.alias("bin")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(F.col("label").cast("double")).alias("observed_rate"),
+    )
+
+
+def calibration_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per classification run, test-split probability deciles against observed completion rates."""
+    return calibration_table(test_scores(spark, data_dir), RUN)
+
+
+CALIBRATION_TABLE_SQL = f"""
+SELECT run_id, least(floor(probability * 10), 9)::INTEGER AS bin, count(*)::BIGINT AS n,
+       avg(probability) AS mean_probability, avg(label::DOUBLE) AS observed_rate
+FROM ({_TEST_SQL}) GROUP BY 1, 2
+"""

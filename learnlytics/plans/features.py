@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from learnlytics.functions.missing import finite_or_null
 from learnlytics.operators import features as feat
 from learnlytics.operators.current import latest_per_key
-from learnlytics.schema import CALENDAR_FEATURES, DERIVED_FEATURES, DOUBLE_COLUMNS, KEY, NULL_TOKENS
+from learnlytics.schema import CALENDAR_FEATURES, DERIVED_FEATURES, DOUBLE_COLUMNS, KEY, NULL_TOKENS, TARGETS
 from learnlytics.sources.tables import read_table
 
 _TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
@@ -177,3 +179,29 @@ FROM ({CURRENT_SQL})
 def derived_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven derived features in one pass over the current enrolments."""
     return feat.with_derived_features(read_current(spark, data_dir)).select(KEY, *DERIVED_FEATURES)
+
+
+def course_outcomes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per course: current enrolments, completion rate among labelled rows and mean finite grades.
+
+    One partial aggregate keyed by course; a course holding a large share of
+    the rows is combined map-side before the shuffle.
+    """
+    current = feat.with_label(read_current(spark, data_dir))
+    return current.groupBy("Course_ID").agg(
+        F.count(F.lit(1)).cast("bigint").alias("enrolments"),
+        F.count("label").cast("bigint").alias("labelled"),
+        F.avg(F.col("label").cast("double")).alias("completion_rate"),
+        *[F.avg(finite_or_null(t)).alias(f"mean_{t}") for t in TARGETS],
+    )
+
+
+COURSE_OUTCOMES_SQL = f"""
+WITH c AS ({MAP_COMPLETION_LABEL_SQL.replace('SELECT Student_ID, Completed,', 'SELECT Student_ID, Course_ID, Project_Grade, Quiz_Score_Avg, Progress_Percentage, Satisfaction_Rating,')})
+SELECT Course_ID, count(*)::BIGINT AS enrolments, count(label)::BIGINT AS labelled, avg(label::DOUBLE) AS completion_rate,
+  avg(CASE WHEN isfinite(Project_Grade) THEN Project_Grade END) AS mean_Project_Grade,
+  avg(CASE WHEN isfinite(Quiz_Score_Avg) THEN Quiz_Score_Avg END) AS mean_Quiz_Score_Avg,
+  avg(CASE WHEN isfinite(Progress_Percentage) THEN Progress_Percentage END) AS mean_Progress_Percentage,
+  avg(CASE WHEN isfinite(Satisfaction_Rating) THEN Satisfaction_Rating END) AS mean_Satisfaction_Rating
+FROM c GROUP BY 1
+"""

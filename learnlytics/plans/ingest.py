@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from learnlytics.operators import profile
 from learnlytics.session import run_dir
 from learnlytics.sources.csv_lines import accepted_records, parse_lines, quarantined_lines
-from learnlytics.sources.tables import read_table
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
@@ -45,7 +44,3 @@ def explore_enrolments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     profile.type_distribution(records).write.mode("overwrite").parquet(f"{out}/type_distribution")
     profile.value_counts(records, ["Course_Name", "Category"]).write.mode("overwrite").parquet(f"{out}/value_counts")
     return profile.group_counts(records, ["Category", "Course_Name"])
-
-
-def landed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "enrolment_lines")

@@ -25,7 +25,7 @@ from learnlytics.operators.encode import DummyEncoder, OrdinalEncoder
 from learnlytics.operators.impute import FillModel, approx_median_table, fit_median, fit_mode
 from learnlytics.operators.roles import feature_columns
 from learnlytics.operators.scale import Standardizer
-from learnlytics.operators.split import holdout_split, split_sizes, stratified_split
+from learnlytics.operators.split import holdout_split, stratified_split
 from learnlytics.plans.features import read_current
 from learnlytics.schema import (
     CATEGORICAL_COLUMNS,
@@ -368,7 +368,3 @@ def stratified_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded unstratified 80/20 split of current enrolments."""
     return holdout_split(read_current(spark, data_dir).select(KEY), KEY, 0.2, seed=SEED)
-
-
-def run_manifest_sizes(n: int) -> tuple[int, int, int]:
-    return split_sizes(n)

@@ -158,3 +158,7 @@ def test_report_and_logits(spark, sf001):
     for r in am:
         if r["logits"] is not None and None not in r["logits"]:
             assert r["predicted_class"] == int(np.argmax(r["logits"]))
+
+
+def test_calibration_matches_sql(spark, sf001):
+    assert_same(evp.calibration_table_job(spark, sf001), sf001, evp.CALIBRATION_TABLE_SQL)

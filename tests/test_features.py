@@ -84,3 +84,9 @@ def test_repair_label_applies_only_with_one_class(spark):
     assert out == {"a": (1, True), "b": (0, True), "c": (1, True), "d": (0, True)}
     two = spark.createDataFrame([("a", 0, 80.0), ("b", 1, 60.0)], "Student_ID string, label int, Quiz_Score_Avg double")
     assert {r["label"] for r in feat.repair_label(two).collect()} == {0, 1}
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_course_outcomes_match_sql(spark, request, data):
+    d = request.getfixturevalue(data)
+    assert_same(fp.course_outcomes_job(spark, d), d, fp.COURSE_OUTCOMES_SQL)
