@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from learnlytics.operators.joins import join_small
 from learnlytics.operators.prefix import running_totals
+from learnlytics.session import materialize
 
 
 def largest_remainder(total: int, counts: dict) -> dict:
@@ -42,7 +43,7 @@ def keep_size(n: int, held_fraction: float) -> int:
 def ranked_by_hash(df: DataFrame, key: str, strata: Sequence[str], seed: int) -> DataFrame:
     """Add ``_rank``: 0-based position within the stratum in seeded hash order."""
     hashed = df.withColumns({"_h": F.xxhash64(F.lit(seed), F.col(key)).cast("double"), "_one": F.lit(1)})
-    ranked = running_totals(hashed, list(strata), ["_h", key], ["_one"], inclusive=False, prefix="_before")
+    ranked = running_totals(hashed, list(strata), ["_h", key], ["_one"], inclusive=False, prefix="_before", written=True)
     return ranked.withColumn("_rank", F.col("_before_one")).drop("_h", "_one", "_before_one")
 
 
@@ -54,9 +55,10 @@ def stratified_split(df: DataFrame, key: str, label: str, fractions=(0.7, 0.15,
     shared among classes by largest remainder. Rows with a null label are
     rejected.
     """
-    if df.where(F.col(label).isNull()).limit(1).count():
-        raise ValueError(f"{label} has nulls; drop or repair them before splitting")
+    df = materialize(df)
     counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
+    if None in counts:
+        raise ValueError(f"{label} has nulls; drop or repair them before splitting")
     n = sum(counts.values())
     train_n = keep_size(n, 1 - fractions[0])
     held = n - train_n
@@ -80,6 +82,7 @@ def stratified_split(df: DataFrame, key: str, label: str, fractions=(0.7, 0.15,
 
 def holdout_split(df: DataFrame, key: str, test: float = 0.2, seed: int = 42) -> DataFrame:
     """Add ``split`` (train or test); test holds exactly ``ceil(test * n)`` rows."""
+    df = materialize(df)
     n = df.count()
     train_n = keep_size(n, test)
     ranked = ranked_by_hash(df, key, [], seed)
