@@ -36,9 +36,14 @@ class DummyEncoder:
     levels: dict = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str]) -> DummyEncoder:
+    def fit(cls, df: DataFrame, columns: Sequence[str], max_levels: int = 1_000) -> DummyEncoder:
+        """Collect each column's sorted levels; raises above ``max_levels`` levels per column."""
         found: dict[str, list[str]] = {c: [] for c in columns}
-        rows = text_cells(df, columns).where(F.col("value").isNotNull()).distinct().collect()
+        levels = text_cells(df, columns).where(F.col("value").isNotNull()).distinct().persist()
+        widest = levels.groupBy("column").count().agg(F.max("count")).first()[0] or 0
+        if widest > max_levels:
+            raise ValueError(f"a column has {widest} levels; use the ordinal encoder for it")
+        rows = levels.collect()
         for r in rows:
             found[r["column"]].append(r["value"])
         return cls({c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in found.items()})

@@ -9,7 +9,7 @@ from learnlytics.schema import COUNT_COLUMNS, DOUBLE_COLUMNS, EXPORT_COLUMNS, NU
 from learnlytics.sources.csv_lines import accepted_records, parse_lines
 
 
-def _reference_parse(line):
+def _python_csv_parse(line):
     """Brute-force parser with Python's csv module, following the same rules."""
     text = line[:-1] if line.endswith("\r") else line
     if text == "" or text == ",".join(EXPORT_COLUMNS):
@@ -54,7 +54,7 @@ def test_ingest_matches_python_csv(spark, sf001):
     }
     want = {}
     for r in lines.collect():
-        p = _reference_parse(r["line"])
+        p = _python_csv_parse(r["line"])
         if p not in ("skip", None):
             want[(r["file_name"], r["line_no"])] = p
     assert got.keys() == want.keys()
