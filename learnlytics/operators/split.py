@@ -47,15 +47,18 @@ def ranked_by_hash(df: DataFrame, key: str, strata: Sequence[str], seed: int) ->
     return ranked.withColumn("_rank", F.col("_before_one")).drop("_h", "_one", "_before_one")
 
 
-def stratified_split(df: DataFrame, key: str, label: str, fractions=(0.7, 0.15, 0.15), seed: int = 42) -> DataFrame:
+def stratified_split(
+    df: DataFrame, key: str, label: str, fractions=(0.7, 0.15, 0.15), seed: int = 42, written: bool = False
+) -> DataFrame:
     """Add ``split`` (train, validation, test) keeping class shares and exact sizes.
 
     Train keeps ``n - ceil((1 - train) n)`` rows; of the held rows ``h``,
     validation keeps ``h - ceil(test / (validation + test) h)``. Each cut is
     shared among classes by largest remainder. Rows with a null label are
-    rejected.
+    rejected. The input is written to the shared folder first unless
+    ``written`` says it already comes from there.
     """
-    df = materialize(df)
+    df = df if written else materialize(df)
     counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
     if None in counts:
         raise ValueError(f"{label} has nulls; drop or repair them before splitting")
@@ -80,9 +83,9 @@ def stratified_split(df: DataFrame, key: str, label: str, fractions=(0.7, 0.15,
     return out.select(*df.columns, split.alias("split"))
 
 
-def holdout_split(df: DataFrame, key: str, test: float = 0.2, seed: int = 42) -> DataFrame:
+def holdout_split(df: DataFrame, key: str, test: float = 0.2, seed: int = 42, written: bool = False) -> DataFrame:
     """Add ``split`` (train or test); test holds exactly ``ceil(test * n)`` rows."""
-    df = materialize(df)
+    df = df if written else materialize(df)
     n = df.count()
     train_n = keep_size(n, test)
     ranked = ranked_by_hash(df, key, [], seed)

@@ -171,7 +171,7 @@ def fit_preparation(current: DataFrame, seed: int = SEED) -> tuple[PreparationSt
     if state.ordinal_columns:
         encoded = OrdinalEncoder(state.ordinal_dictionary, state.ordinal_columns).transform(encoded)
     encoded = materialize(encoded.where(F.col("label").isNotNull()))
-    split = materialize(stratified_split(encoded, KEY, "label", seed=seed))
+    split = materialize(stratified_split(encoded, KEY, "label", seed=seed, written=True))
     train = split.where(F.col("split") == "train")
     scaler = Standardizer.fit_expressions(train, state.feature_expressions())
     state.scaler_means, state.scaler_stds = scaler.means, scaler.stds

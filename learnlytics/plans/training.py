@@ -208,7 +208,6 @@ def coded_enrolments(spark: SparkSession, data_dir: str, with_label: bool) -> Da
     coded = OrdinalEncoder.fit(filled, CATEGORICAL_COLUMNS).transform(filled)
     if with_label:
         coded = feat.with_label(coded).where(F.col("label").isNotNull())
-    coded = materialize(coded)
     return materialize(holdout_split(coded, KEY, 0.2, seed=SEED))
 
 
