@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlytics.operators.impute import text_cells
-from learnlytics.operators.joins import BROADCAST_ROW_LIMIT
+from learnlytics.operators import joins
 from learnlytics.operators.prefix import running_totals
 
 
@@ -100,14 +100,20 @@ class OrdinalEncoder:
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> OrdinalEncoder:
         return cls(ordinal_dictionary(df, columns), list(columns))
 
-    def transform(self, df: DataFrame, suffix: str = "") -> DataFrame:
+    def transform(self, df: DataFrame, suffix: str = "", key: str | None = None) -> DataFrame:
         """Replace each column by its code (or add ``<column><suffix>`` when a suffix is given).
 
-        The dictionary's size is checked once; under the limit every
-        column's lookup is a broadcast hash join, above it a shuffle join.
+        The dictionary's size is checked once. Under the limit every column's
+        lookup is a broadcast hash join. Above it, with a unique row ``key``,
+        all columns are coded at once: cells are unpivoted, joined to the
+        dictionary on (column, value) and regrouped per row, three shuffles
+        whatever the number of columns; without a key each column is a
+        shuffle join.
         """
         dictionary = self.dictionary.persist()
-        small = dictionary.count() <= BROADCAST_ROW_LIMIT
+        small = dictionary.count() <= joins.BROADCAST_ROW_LIMIT
+        if not small and key is not None and self.columns:
+            return self._transform_long(df, dictionary, suffix, key)
         out = df
         for c in self.columns:
             d = dictionary.where(F.col("column") == c).select(
@@ -118,8 +124,21 @@ class OrdinalEncoder:
             out = out.withColumn(c + suffix, F.col(f"_ord_c_{c}")).drop(f"_ord_v_{c}", f"_ord_c_{c}")
         return out
 
-    def transform_map(self, df: DataFrame, out: str = "codes") -> DataFrame:
-        coded = self.transform(df, suffix="_code")
+    def _transform_long(self, df: DataFrame, dictionary: DataFrame, suffix: str, key: str) -> DataFrame:
+        cells = df.select(
+            F.col(key).alias("_ord_key"),
+            F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in self.columns])),
+        )
+        coded = cells.join(dictionary, ["column", "value"], "left")
+        per_row = coded.groupBy("_ord_key").agg(
+            F.map_from_entries(F.collect_list(F.struct("column", "code"))).alias("_ord_codes")
+        )
+        out = df.join(per_row, df[key] == per_row["_ord_key"], "left")
+        out = out.withColumns({c + suffix: F.col("_ord_codes")[c] for c in self.columns})
+        return out.drop("_ord_key", "_ord_codes")
+
+    def transform_map(self, df: DataFrame, out: str = "codes", key: str | None = None) -> DataFrame:
+        coded = self.transform(df, suffix="_code", key=key)
         pairs = [x for c in self.columns for x in (F.lit(c), F.col(c + "_code"))]
         value = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,int>")
         return coded.withColumn(out, value).drop(*[c + "_code" for c in self.columns])

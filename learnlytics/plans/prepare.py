@@ -122,7 +122,7 @@ class PreparationState:
         df = FillModel(self.modes, numeric=False).transform(df)
         df = feat.with_label(df)
         if self.ordinal_columns:
-            df = OrdinalEncoder(self.ordinal_dictionary, self.ordinal_columns).transform(df)
+            df = OrdinalEncoder(self.ordinal_dictionary, self.ordinal_columns).transform(df, key=KEY)
         return df
 
     def feature_expressions(self) -> dict:
@@ -169,7 +169,7 @@ def fit_preparation(current: DataFrame, seed: int = SEED) -> tuple[PreparationSt
     state.feature_order = inputs + DERIVED_FEATURES + DummyEncoder(state.dummy_levels).names()
     encoded = feat.with_label(df)
     if state.ordinal_columns:
-        encoded = OrdinalEncoder(state.ordinal_dictionary, state.ordinal_columns).transform(encoded)
+        encoded = OrdinalEncoder(state.ordinal_dictionary, state.ordinal_columns).transform(encoded, key=KEY)
     encoded = materialize(encoded.where(F.col("label").isNotNull()))
     split = materialize(stratified_split(encoded, KEY, "label", seed=seed, written=True))
     train = split.where(F.col("split") == "train")
@@ -326,7 +326,7 @@ def ordinal_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = _plan(spark, data_dir)
     filled = _mode_filled(spark, data_dir)
     enc = OrdinalEncoder.fit(filled, [c for c in CATEGORICAL_COLUMNS if plan[c] == "ordinal"])
-    return enc.transform_map(filled).select(KEY, "codes")
+    return enc.transform_map(filled, key=KEY).select(KEY, "codes")
 
 
 def standardize_features_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -205,7 +205,7 @@ def coded_enrolments(spark: SparkSession, data_dir: str, with_label: bool) -> Da
     filled = fit_median(current, NUMERIC_COLUMNS).transform(current)
     filled = fit_mode(filled, CATEGORICAL_COLUMNS).transform(filled)
     filled = materialize(filled)
-    coded = OrdinalEncoder.fit(filled, CATEGORICAL_COLUMNS).transform(filled)
+    coded = OrdinalEncoder.fit(filled, CATEGORICAL_COLUMNS).transform(filled, key=KEY)
     if with_label:
         coded = feat.with_label(coded).where(F.col("label").isNotNull())
     return materialize(holdout_split(coded, KEY, 0.2, seed=SEED))

@@ -115,3 +115,20 @@ def test_manifest_sizes_follow_labelled_rows(spark, sf001):
     assert (m["train_size"], m["val_size"], m["test_size"]) == split_sizes(n)
     assert m["regression_targets"] == ["Project_Grade", "Quiz_Score_Avg", "Progress_Percentage", "Satisfaction_Rating"]
     assert m["random_state"] == 42 and m["n_regression_targets"] == 4
+
+
+def test_ordinal_codes_same_on_both_join_paths(spark, monkeypatch):
+    from learnlytics.operators import joins
+    from learnlytics.operators.encode import OrdinalEncoder
+
+    df = spark.createDataFrame(
+        [("k1", "City_2", "b"), ("k2", "City_10", "a"), ("k3", None, "b"), ("k4", "City_2", "B")],
+        "Student_ID string, City string, Level string",
+    )
+    enc = OrdinalEncoder.fit(df, ["City", "Level"])
+    small = {r["Student_ID"]: r["codes"] for r in enc.transform_map(df, key="Student_ID").collect()}
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
+    large = {r["Student_ID"]: r["codes"] for r in enc.transform_map(df, key="Student_ID").collect()}
+    assert small == large
+    assert small["k1"] == {"City": 1, "Level": 2} and small["k2"] == {"City": 0, "Level": 1}
+    assert small["k3"]["City"] is None and small["k4"]["Level"] == 0
