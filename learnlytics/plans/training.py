@@ -337,18 +337,21 @@ def save_and_load_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # End-to-end runs ---------------------------------------------------------------
 
 
-def run_experiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Main run: prepare, train both networks, evaluate on the test split and store everything.
+def run_experiment(spark: SparkSession, current: DataFrame, out: str | None = None) -> DataFrame:
+    """Main run over current enrolment rows (one per student, from any source).
 
-    Returns the final report as ``(task, metric, value)`` rows.
+    Prepares and writes the splits, state and manifest; trains the grade
+    regressor and the completion classifier; evaluates both on the test split;
+    stores models, histories and metrics under ``out``. Returns the final
+    report as ``(task, metric, value)`` rows.
     """
-    out = run_dir(spark, "experiment")
-    state, prep = prepare(read_current(spark, data_dir))
+    out = out or run_dir(spark, "experiment")
+    state, prep = prepare(current)
     write_prepared(state, prep, f"{out}/prepared")
     prepared = spark.read.parquet(f"{out}/prepared/splits")
-    reg = train_grade_regressor(spark, data_dir, f"{out}/regression", prepared=(state, prepared))
+    reg = train_grade_regressor(spark, "", f"{out}/regression", prepared=(state, prepared))
     macro = ev.macro_average(reg.metrics.withColumn("g", F.lit(1)), ["g"])
-    cls = train_completion_classifier(spark, data_dir, f"{out}/classification", prepared=(state, prepared))
+    cls = train_completion_classifier(spark, "", f"{out}/classification", prepared=(state, prepared))
     train_rows = prepared.where(F.col("split") == "train")
     ev.class_distribution(train_rows, [], "label").write.mode("overwrite").parquet(f"{out}/class_distribution")
     reg_rows = reg.metrics.select(
@@ -368,6 +371,11 @@ def run_experiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema("task string, metric string, value double").json(f"{out}/report")
 
 
+def run_experiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main run over the current rows of the landed enrolment table (see ``run_experiment``)."""
+    return run_experiment(spark, read_current(spark, data_dir))
+
+
 def regression_workflow_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regression notebook run: five-target regressor, test errors, residual tables written."""
     out = run_dir(spark, "regression_workflow")
