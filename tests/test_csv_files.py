@@ -32,3 +32,22 @@ def test_read_csv_nulls_quotes_and_types(spark):
     assert rows["STU4"]["Quiz_Score_Avg"] is None and rows["STU4"]["Login_Frequency"] == 12
     typed = read_csv(spark, folder, "Student_ID string, Login_Frequency bigint, Time_Spent_Hours double")
     assert dict(typed.dtypes)["Login_Frequency"] == "bigint"
+
+
+def test_csv_export_feeds_preparation(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from learnlytics.plans.features import current_enrolments
+    from learnlytics.plans.prepare import prepare
+    from learnlytics.schema import EXPORT_COLUMNS
+
+    folder = tempfile.mkdtemp(prefix="csv-export-")
+    source = spark.read.parquet(f"{data_root}/sf0.001/enrolments.parquet").select(*EXPORT_COLUMNS)
+    source.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"').csv(f"{folder}/export")
+    folder = f"{folder}/export"
+    rows = read_csv(spark, folder).withColumn("ingested_at", F.current_timestamp())
+    types = dict(rows.dtypes)
+    assert types["Login_Frequency"] == "bigint" and types["Time_Spent_Hours"] == "double"
+    assert types["Enrollment_Date"] == "string"
+    state, prepared = prepare(current_enrolments(rows))
+    assert prepared.count() > 0 and len(state.feature_order) > 23
