@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from learnlytics.operators.impute import text_cells
 from learnlytics.operators import joins
 from learnlytics.operators.prefix import running_totals
+from learnlytics.session import materialize
 
 
 def text_order_key(c: str) -> F.Column:
@@ -39,7 +40,7 @@ class DummyEncoder:
     def fit(cls, df: DataFrame, columns: Sequence[str], max_levels: int = 1_000) -> DummyEncoder:
         """Collect each column's sorted levels; raises above ``max_levels`` levels per column."""
         found: dict[str, list[str]] = {c: [] for c in columns}
-        levels = text_cells(df, columns).where(F.col("value").isNotNull()).distinct().persist()
+        levels = materialize(text_cells(df, columns).where(F.col("value").isNotNull()).distinct())
         widest = levels.groupBy("column").count().agg(F.max("count")).first()[0] or 0
         if widest > max_levels:
             raise ValueError(f"a column has {widest} levels; use the ordinal encoder for it")
@@ -110,7 +111,7 @@ class OrdinalEncoder:
         whatever the number of columns; without a key each column is a
         shuffle join.
         """
-        dictionary = self.dictionary.persist()
+        dictionary = self.dictionary
         small = dictionary.count() <= joins.BROADCAST_ROW_LIMIT
         if not small and key is not None and self.columns:
             return self._transform_long(df, dictionary, suffix, key)

@@ -2,7 +2,8 @@
 
 A side is broadcast only after its row count has been checked; above the
 limit the join is left to Spark's shuffle join (and AQE's runtime choice).
-The small side is cached while it is counted, so it is computed once.
+The small side is written once to the shared folder and counted there, so it
+is computed once and holds no executor memory afterwards.
 """
 
 from __future__ import annotations
@@ -10,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from learnlytics.session import materialize
+
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` when its size is checked to be small."""
-    small = small.persist()
+    small = materialize(small)
     if small.count() <= limit:
         small = F.broadcast(small)
     return big.join(small, on, how)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, LongType, StringType, StructField, StructType, TimestampType
 
 from learnlytics.functions.missing import is_missing, is_missing_text
+from learnlytics.session import materialize
 
 
 def _cell_key(c: str, field: StructField) -> Column:
@@ -119,11 +120,8 @@ def approx_column_profile(df: DataFrame, rsd: float = 0.01, exact_below: int = 2
     ``exact_below`` are recounted exactly; their few values collapse map-side,
     so the recount costs little.
     """
-    est = (
-        present_cells(df, df.columns)
-        .groupBy("column")
-        .agg(F.approx_count_distinct("value", rsd).alias("estimate"))
-        .persist()
+    est = materialize(
+        present_cells(df, df.columns).groupBy("column").agg(F.approx_count_distinct("value", rsd).alias("estimate"))
     )
     small = [r["column"] for r in est.where(F.col("estimate") < exact_below).select("column").collect()]
     est = est.where(~F.col("column").isin(small)).select("column", F.col("estimate").alias("n_unique"))

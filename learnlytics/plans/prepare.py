@@ -162,7 +162,7 @@ def fit_preparation(current: DataFrame, seed: int = SEED) -> tuple[PreparationSt
     state.ordinal_columns = [c for c in CATEGORICAL_COLUMNS if plan[c] == "ordinal"]
     state.dummy_levels = DummyEncoder.fit(df, onehot).levels
     if state.ordinal_columns:
-        state.ordinal_dictionary = OrdinalEncoder.fit(df, state.ordinal_columns).dictionary.persist()
+        state.ordinal_dictionary = materialize(OrdinalEncoder.fit(df, state.ordinal_columns).dictionary)
     inputs = [
         c for c in feature_columns(current.columns) if c != DATE_COLUMN and c not in onehot
     ]
@@ -310,7 +310,7 @@ def _plan(spark: SparkSession, data_dir: str) -> dict:
 
 def _mode_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     current = read_current(spark, data_dir)
-    return fit_mode(current, MODE_COLUMNS).transform(current).persist()
+    return materialize(fit_mode(current, MODE_COLUMNS).transform(current))
 
 
 def dummy_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,14 +332,14 @@ def ordinal_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve numeric features, median-filled and standardised."""
     current = read_current(spark, data_dir)
-    filled = fit_median(current, NUMERIC_COLUMNS).transform(current).select(KEY, *NUMERIC_FEATURES).persist()
+    filled = materialize(fit_median(current, NUMERIC_COLUMNS).transform(current).select(KEY, *NUMERIC_FEATURES))
     return Standardizer.fit(filled, NUMERIC_FEATURES).transform(filled)
 
 
 def standardize_targets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four regression targets, median-filled and standardised with their own statistics."""
     current = read_current(spark, data_dir)
-    filled = fit_median(current, NUMERIC_COLUMNS).transform(current).select(KEY, *TARGETS).persist()
+    filled = materialize(fit_median(current, NUMERIC_COLUMNS).transform(current).select(KEY, *TARGETS))
     return Standardizer.fit(filled, TARGETS).transform(filled)
 
 
@@ -349,7 +349,7 @@ def scaling_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     enrol = read_table(spark, data_dir, "enrolments").select(*NUMERIC_FEATURES)
     bad = [F.col(c).isNull() | is_non_finite(F.col(c).cast("double")) for c in NUMERIC_FEATURES]
-    complete = enrol.where(~reduce(lambda a, b: a | b, bad)).select(*[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES]).persist()
+    complete = materialize(enrol.where(~reduce(lambda a, b: a | b, bad)).select(*[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES]))
     scaled = Standardizer.fit(complete, NUMERIC_FEATURES).transform(complete)
     cells = scaled.select(F.explode(F.array(*NUMERIC_FEATURES)).alias("z"))
     return cells.agg(

@@ -136,6 +136,8 @@ def train_grade_regressor(spark: SparkSession, data_dir: str, out: str | None =
     val = shards_of(data.where(F.col("split") == "validation"))
     spec = grade_regressor_spec(len(TARGETS))
     res = fit(spec, train, len(state.feature_order), validation=val, checkpoint=FitCheckpoint(spark, f"{out}/fit_state"))
+    train.unpersist()
+    val.unpersist()
     best = to_network(res.best_layers, spec, state.feature_order, TARGETS, 1, "grade_regressor_best", "regression")
     final = to_network(res.layers, spec, state.feature_order, TARGETS, 2, "grade_regressor_final", "regression")
     save_networks(spark, [best, final], f"{out}/model")
@@ -175,6 +177,8 @@ def train_completion_classifier(spark: SparkSession, data_dir: str, out: str | N
     val = shards_of(data.where(F.col("split") == "validation").drop("weight"))
     spec = completion_classifier_spec()
     res = fit(spec, train, len(state.feature_order), validation=val, checkpoint=FitCheckpoint(spark, f"{out}/fit_state"))
+    train.unpersist()
+    val.unpersist()
     best = to_network(res.best_layers, spec, state.feature_order, ["Completed"], 1, "completion_classifier_best", "classification", threshold=0.5)
     final = to_network(res.layers, spec, state.feature_order, ["Completed"], 2, "completion_classifier_final", "classification", threshold=0.5)
     save_networks(spark, [best, final], f"{out}/model")
@@ -226,7 +230,9 @@ def train_scaled_regressor(spark: SparkSession, data_dir: str, out: str | None =
         *[F.col(t).cast("double") for t in targets],
     )
     spec = scaled_regressor_spec(len(targets))
-    res = fit(spec, shards_of(data.where(F.col("split") == "train")), len(features), checkpoint=FitCheckpoint(spark, f"{out}/fit_state"))
+    train = shards_of(data.where(F.col("split") == "train"))
+    res = fit(spec, train, len(features), checkpoint=FitCheckpoint(spark, f"{out}/fit_state"))
+    train.unpersist()
     net = to_network(res.layers, spec, features, targets, 1, "grade_regressor_scaled", "regression")
     save_networks(spark, [net], f"{out}/model")
     spark.createDataFrame(
@@ -267,6 +273,7 @@ def fullbatch_data(spark: SparkSession, data_dir: str):
 def fullbatch_fit(spark, features, data, spec: NetSpec, out: str, initial=None, name="completion_classifier_final", model_id=1):
     train = shards_of(data.where(F.col("split") == "train"))
     res = fit(spec, train, len(features), initial=initial)
+    train.unpersist()
     net = to_network(res.layers, spec, features, ["Completed"], model_id, name, "classification")
     save_networks(spark, [net], f"{out}/{name}")
     history_frame(spark, res.history).write.mode("overwrite").parquet(f"{out}/{name}_history")
@@ -277,7 +284,9 @@ def test_logit_metrics(data: DataFrame, layers, spec: NetSpec) -> dict:
     from learnlytics.operators.train import evaluate_shards
 
     test = shards_of(data.where(F.col("split") == "test"))
-    return evaluate_shards(test, layers, spec)
+    metrics = evaluate_shards(test, layers, spec)
+    test.unpersist()
+    return metrics
 
 
 def train_fullbatch_classifier(spark: SparkSession, data_dir: str, out: str | None = None):
@@ -306,7 +315,9 @@ def continue_training_job(spark: SparkSession, data_dir: str, model_id: int = 71
     feats = F.array(*[(F.col(c) - F.lit(float(m))) / F.lit(float(s)) for c, m, s in zip(net.feature_names, net.feature_means, scale)])
     data = materialize(filled.select(KEY, feats.alias("features"), F.array(F.col("label").cast("double")).alias("target")))
     spec = fullbatch_classifier_spec(net.hidden_units, net.dropout, epochs=100, lr=1e-4, weight_decay=0.0)
-    res = fit(spec, shards_of(data), len(net.feature_names), initial=from_network(net))
+    shards = shards_of(data)
+    res = fit(spec, shards, len(net.feature_names), initial=from_network(net))
+    shards.unpersist()
     new_id = (models.agg(F.max("model_id")).first()[0] or 0) + 1
     out = run_dir(spark, "continued_model")
     continued = to_network(res.layers, spec, net.feature_names, net.target_names, new_id, net.name + "_continued", "classification",
@@ -322,7 +333,7 @@ def save_and_load_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_dir(spark, "saved_models")
     save_networks(spark, nets, path)
     loaded = load_saved(spark, path)
-    current = read_current(spark, data_dir).persist()
+    current = materialize(read_current(spark, data_dir))
     before = score(current, nets, [KEY]).withColumnRenamed("value", "before")
     after = score(current, loaded, [KEY]).withColumnRenamed("value", "after")
     both = before.join(after, [KEY, "model_id", "output"], "full")
