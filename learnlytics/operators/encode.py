@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from learnlytics.functions.missing import text_or_null
 from learnlytics.operators.impute import text_cells
 from learnlytics.operators import joins
 from learnlytics.operators.prefix import running_totals
@@ -77,11 +78,19 @@ class DummyEncoder:
         return {"levels": self.levels}
 
 
-def ordinal_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(column, value, code)``: each present value's 0-based rank in binary order."""
+def ordinal_dictionary(df: DataFrame, columns: Sequence[str], null_token: str | None = None) -> DataFrame:
+    """``(column, value, code)``: each present value's 0-based rank in binary order.
+
+    With ``null_token``, missing cells count as that text, so they get a code
+    of their own like any other level.
+    """
+    if null_token is None:
+        cells = text_cells(df, columns)
+    else:
+        filled = [F.struct(F.lit(c).alias("column"), F.coalesce(text_or_null(c), F.lit(null_token)).alias("value")) for c in columns]
+        cells = df.select(F.inline(F.array(*filled)))
     values = (
-        text_cells(df, columns)
-        .where(F.col("value").isNotNull())
+        cells.where(F.col("value").isNotNull())
         .distinct()
         .withColumn("_key", text_order_key("value"))
         .withColumn("_one", F.lit(1))
@@ -96,10 +105,11 @@ class OrdinalEncoder:
 
     dictionary: DataFrame
     columns: list = field(default_factory=list)
+    null_token: str | None = None
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str]) -> OrdinalEncoder:
-        return cls(ordinal_dictionary(df, columns), list(columns))
+    def fit(cls, df: DataFrame, columns: Sequence[str], null_token: str | None = None) -> OrdinalEncoder:
+        return cls(ordinal_dictionary(df, columns, null_token), list(columns), null_token)
 
     def transform(self, df: DataFrame, suffix: str = "", key: str | None = None) -> DataFrame:
         """Replace each column by its code (or add ``<column><suffix>`` when a suffix is given).
@@ -112,6 +122,8 @@ class OrdinalEncoder:
         shuffle join.
         """
         dictionary = self.dictionary
+        if self.null_token is not None:
+            df = df.withColumns({c: F.coalesce(text_or_null(c), F.lit(self.null_token)) for c in self.columns})
         small = dictionary.count() <= joins.BROADCAST_ROW_LIMIT
         if not small and key is not None and self.columns:
             return self._transform_long(df, dictionary, suffix, key)

@@ -132,3 +132,12 @@ def test_ordinal_codes_same_on_both_join_paths(spark, monkeypatch):
     assert small == large
     assert small["k1"] == {"City": 1, "Level": 2} and small["k2"] == {"City": 0, "Level": 1}
     assert small["k3"]["City"] is None and small["k4"]["Level"] == 0
+
+
+def test_ordinal_null_level(spark):
+    from learnlytics.operators.encode import OrdinalEncoder
+
+    df = spark.createDataFrame([("k1", "b"), ("k2", None), ("k3", "NA"), ("k4", "a")], "Student_ID string, City string")
+    enc = OrdinalEncoder.fit(df, ["City"], null_token="nan")
+    codes = {r["Student_ID"]: r["City"] for r in enc.transform(df).collect()}
+    assert codes == {"k4": 0, "k1": 1, "k2": 2, "k3": 2}
