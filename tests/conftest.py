@@ -32,8 +32,8 @@ def spark():
     session = (
         builder.config("spark.sql.shuffle.partitions", "8").config("spark.driver.memory", "8g").getOrCreate()
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="learnlytics-tests-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="learnlytics-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
