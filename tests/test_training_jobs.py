@@ -41,3 +41,13 @@ def test_continue_training_lowers_loss(spark, sf001):
 def test_save_and_load_is_exact(spark, sf001):
     rows = tp.save_and_load_model_job(spark, sf001).collect()
     assert len(rows) == 5 and all(r["n_different"] == 0 for r in rows)
+
+
+def test_run_experiment_report(spark, data_root):
+    report = tp.run_experiment_job(spark, f"{data_root}/sf0.001").collect()
+    metrics = {(r["task"], r["metric"]): r["value"] for r in report}
+    for m in ["accuracy", "precision", "recall", "f1_score", "auc_roc"]:
+        assert 0.0 <= metrics[("classification", m)] <= 1.0
+    for t in ["Project_Grade", "Quiz_Score_Avg", "Progress_Percentage", "Satisfaction_Rating"]:
+        assert math.isclose(metrics[("regression", f"{t}.rmse")] ** 2, metrics[("regression", f"{t}.mse")])
+    assert ("regression", "mean_r2") in metrics
