@@ -54,6 +54,7 @@ def test_derived_equals_separate_queries(spark, sf001):
 
 
 def test_date_and_ratio_edge_cases(spark):
+    # Made-up rows for the test: valid, unpadded, impossible, token and missing dates.
     rows = [
         Row(Enrollment_Date="01-01-2024", Time_Spent_Hours=6.0, Login_Frequency=0, Assignments_Submitted=0, Assignments_Missed=0),
         Row(Enrollment_Date="7-1-2024", Time_Spent_Hours=6.0, Login_Frequency=None, Assignments_Submitted=1, Assignments_Missed=1),

@@ -64,6 +64,7 @@ def test_ingest_matches_python_csv(spark, sf001):
 
 def test_quarantine_edge_cases(spark):
     header = ",".join(EXPORT_COLUMNS)
+    # Made-up export lines for the test, including deliberately broken ones.
     good = ",".join(["STU1", '"Doe, ""Jo"""'] + ["x"] * 10 + ["5", "01-01-2024", "p", "Yes", "No"] + ["1", "2", "inf", "3", "-inf", "4", "5", "NaN", "6", "7", "8", "9.5", "1e2", "", "NA", "Completed"])
     rows = [
         ("f", 1, header),

@@ -29,6 +29,7 @@ def test_scores_match_manual_forward(spark, sf001):
     models = read_table(spark, sf001, "models")
     weights = read_table(spark, sf001, "model_weights")
     nets = load_networks(models, weights)
+    # Made-up students with random inputs, plus rows with a missing and an infinite input.
     rows = [
         (f"S{i}", *[float(v) for v in np.random.default_rng(i).integers(0, 50, 12)]) for i in range(20)
     ] + [("bad", *([None] + [1.0] * 11)), ("inf", *([float("inf")] + [1.0] * 11))]
