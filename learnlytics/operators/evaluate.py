@@ -196,27 +196,50 @@ def roc_auc(rows: DataFrame, group_cols: Sequence[str], label: str = "label", sc
     score come from range-wise running totals in descending score order.
     """
     counts = materialize(score_counts(rows, group_cols, label, score))
-    above = running_totals(counts, group_cols, ["score"], ["pos"], descending=True, inclusive=False, prefix="above_", written=True)
-    agg = above.groupBy(*group_cols).agg(
-        F.sum(F.col("neg") * (F.col("above_pos") + F.col("pos") / 2.0)).alias("good"),
-        F.sum("pos").alias("P"),
-        F.sum("neg").alias("N"),
-    )
-    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("good") / (F.col("P") * F.col("N")))
-    return agg.select(*group_cols, auc.alias("auc_roc"))
+    return _auc_from_counts(counts, group_cols)
 
 
 def approx_roc_auc(
-    rows: DataFrame, group_cols: Sequence[str], label: str = "label", score: str = "probability", bins: int = 100_000
+    rows: DataFrame,
+    group_cols: Sequence[str],
+    label: str = "label",
+    score: str = "probability",
+    bins: int = 100_000,
+    tolerance: float = 0.005,
 ) -> DataFrame:
     """AUC over scores rounded into ``bins`` equal bins of [0, 1], a bin counting as a tie.
 
     Each group shrinks to at most ``bins + 1`` counted bins in one partial
-    aggregate, then the exact formula runs over that small table.
+    aggregate. Treating a bin as a tie moves the AUC by at most half the
+    share of (positive, negative) pairs that share a bin; groups where that
+    bound exceeds ``tolerance`` are recounted exactly, so every result is
+    within ``tolerance``.
     """
+    group_cols = list(group_cols)
     b = F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins)).cast("double") / bins
-    binned = rows.withColumn("_bin_score", b)
-    return roc_auc(binned, group_cols, label, "_bin_score")
+    binned = materialize(score_counts(rows.withColumn("_bin_score", b), group_cols, label, "_bin_score"))
+    bound = binned.groupBy(*group_cols).agg(
+        (F.sum(F.col("pos") * F.col("neg")) / (2.0 * F.sum("pos") * F.sum("neg"))).alias("_bound")
+    )
+    approx = _auc_from_counts(binned, group_cols)
+    loose = bound.where(F.col("_bound") > tolerance).select(*group_cols)
+    if loose.limit(1).count() == 0:
+        return approx
+    exact = roc_auc(rows.join(F.broadcast(loose), group_cols, "left_semi"), group_cols, label, score)
+    kept = approx.join(F.broadcast(loose), group_cols, "left_anti")
+    return kept.unionByName(exact)
+
+
+def _auc_from_counts(counts: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Exact AUC from ``group..., score, pos, neg`` counts (ties count half)."""
+    above = running_totals(counts, group_cols, ["score"], ["pos"], descending=True, inclusive=False, prefix="above_", written=True)
+    agg = above.groupBy(*group_cols).agg(
+        F.sum(F.col("neg") * (F.col("above_pos") + F.col("pos") / 2.0)).alias("good"),
+        F.sum("pos").alias("P"),
+        F.sum("neg").alias("N"),
+    )
+    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("good") / (F.col("P") * F.col("N")))
+    return agg.select(*group_cols, auc.alias("auc_roc"))
 
 
 def roc_curve(rows: DataFrame, group_cols: Sequence[str], label: str = "label", score: str = "probability") -> DataFrame:

@@ -162,3 +162,19 @@ def test_report_and_logits(spark, sf001):
 
 def test_calibration_matches_sql(spark, sf001):
     assert_same(evp.calibration_table_job(spark, sf001), sf001, evp.CALIBRATION_TABLE_SQL)
+
+
+def test_approx_auc_recounts_crowded_runs(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    # Made-up scores: run 1 spread out, run 2 crowded into one tiny interval (within a bin).
+    rows = [(1, int(y), float(p)) for y, p in zip(rng.integers(0, 2, 300), rng.random(300))]
+    rows += [(2, int(i >= 150), 0.5 + 1e-7 * float(i)) for i in range(300)]
+    df = spark.createDataFrame(rows, "run_id long, label int, probability double")
+    exact = {r["run_id"]: r["auc_roc"] for r in ev.roc_auc(df, ["run_id"]).collect()}
+    approx = {r["run_id"]: r["auc_roc"] for r in ev.approx_roc_auc(df, ["run_id"]).collect()}
+    assert exact.keys() == approx.keys()
+    for k in exact:
+        assert abs(exact[k] - approx[k]) <= 0.005
+    assert exact[2] == 1.0
