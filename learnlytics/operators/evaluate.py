@@ -219,14 +219,15 @@ def approx_roc_auc(
     b = F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins)).cast("double") / bins
     binned = materialize(score_counts(rows.withColumn("_bin_score", b), group_cols, label, "_bin_score"))
     bound = binned.groupBy(*group_cols).agg(
-        (F.sum(F.col("pos") * F.col("neg")) / (2.0 * F.sum("pos") * F.sum("neg"))).alias("_bound")
+        F.try_divide(F.sum(F.col("pos") * F.col("neg")).cast("double"), 2.0 * F.sum("pos") * F.sum("neg")).alias("_bound")
     )
     approx = _auc_from_counts(binned, group_cols)
     loose = bound.where(F.col("_bound") > tolerance).select(*group_cols)
     if loose.limit(1).count() == 0:
         return approx
-    exact = roc_auc(rows.join(F.broadcast(loose), group_cols, "left_semi"), group_cols, label, score)
-    kept = approx.join(F.broadcast(loose), group_cols, "left_anti")
+    loose = materialize(loose)
+    exact = roc_auc(join_small(rows, loose, group_cols, "left_semi"), group_cols, label, score)
+    kept = join_small(approx, loose, group_cols, "left_anti")
     return kept.unionByName(exact)
 
 
@@ -314,7 +315,12 @@ def binned_auc(rows: DataFrame, group_cols: Sequence[str], label: str = "label",
         F.sum("neg").over(w_all).alias("N"),
     ).where(F.col("_slot") < n)
     rates = rates.select(
-        *group_cols, "_slot", (F.col("pos_above") / F.col("P")).alias("tpr"), (F.col("neg_above") / F.col("N")).alias("fpr"), "P", "N"
+        *group_cols,
+        "_slot",
+        F.try_divide(F.col("pos_above").cast("double"), F.col("P")).alias("tpr"),
+        F.try_divide(F.col("neg_above").cast("double"), F.col("N")).alias("fpr"),
+        "P",
+        "N",
     )
     w_next = Window.partitionBy(*group_cols).orderBy("_slot")
     trap = rates.select(

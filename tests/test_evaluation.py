@@ -178,3 +178,14 @@ def test_approx_auc_recounts_crowded_runs(spark):
     for k in exact:
         assert abs(exact[k] - approx[k]) <= 0.005
     assert exact[2] == 1.0
+
+
+def test_one_class_runs_give_null_or_no_row(spark):
+    # Made-up scores: run 1 has both classes, run 2 only positives.
+    rows = [(1, 0, 0.2), (1, 1, 0.7), (1, 1, 0.4), (2, 1, 0.9), (2, 1, 0.3)]
+    df = spark.createDataFrame(rows, "run_id long, label int, probability double")
+    assert {r["run_id"]: r["auc_roc"] for r in ev.roc_auc(df, ["run_id"]).collect()} == {1: 1.0, 2: None}
+    approx = {r["run_id"]: r["auc_roc"] for r in ev.approx_roc_auc(df, ["run_id"]).collect()}
+    assert approx[1] == 1.0 and approx[2] is None
+    assert [r["run_id"] for r in ev.binned_auc(df, ["run_id"]).collect()] == [1]
+    assert {r["run_id"] for r in ev.roc_curve(df, ["run_id"]).collect()} == {1}
