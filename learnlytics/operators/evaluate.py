@@ -344,7 +344,7 @@ def logits_loss(logits: str | Column, label: str | Column) -> Column:
     """Cross-entropy of a class index under two logits, by the max-shifted log-sum-exp."""
     a = F.col(logits) if isinstance(logits, str) else logits
     y = F.col(label) if isinstance(label, str) else label
-    l0, l1 = F.element_at(a, 1), F.element_at(a, 2)
+    l0, l1 = F.try_element_at(a, F.lit(1)), F.try_element_at(a, F.lit(2))
     m = F.greatest(l0, l1)
     lse = m + F.log(F.exp(l0 - m) + F.exp(l1 - m))
     return lse - F.when(y == 1, l1).otherwise(l0)
@@ -352,7 +352,12 @@ def logits_loss(logits: str | Column, label: str | Column) -> Column:
 
 def log_loss_from_logits(rows: DataFrame, group_cols: Sequence[str], label: str = "label", logits: str = "logits") -> DataFrame:
     a = F.col(logits)
-    ok = a.isNotNull() & (F.size(a) == 2) & F.element_at(a, 1).isNotNull() & F.element_at(a, 2).isNotNull()
+    ok = (
+        a.isNotNull()
+        & (F.size(a) == 2)
+        & F.try_element_at(a, F.lit(1)).isNotNull()
+        & F.try_element_at(a, F.lit(2)).isNotNull()
+    )
     ok = ok & F.col(label).isin(0, 1)
     return (
         rows.where(ok)

@@ -68,7 +68,7 @@ def parse_lines(
     n = len(columns)
     typed = {}
     for i, c in enumerate(columns):
-        field = F.element_at("_fields", i + 1)
+        field = F.try_element_at("_fields", F.lit(i + 1))
         if c in long_columns:
             typed[c] = parse_long(field)
         elif c in double_columns:
@@ -76,7 +76,7 @@ def parse_lines(
         else:
             typed[c] = field
     bad_number = [
-        F.when(F.element_at("_fields", i + 1).isNotNull() & typed[c].isNull(), F.lit(c))
+        F.when(F.try_element_at("_fields", F.lit(i + 1)).isNotNull() & typed[c].isNull(), F.lit(c))
         for i, c in enumerate(columns)
         if c in long_columns or c in double_columns
     ]
