@@ -91,10 +91,23 @@ def utc_day(ts: str) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
 
 
-def course_daily_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
+def distinct_versions(stream: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
+    """Each (student, landing time) version once.
+
+    Without a horizon every seen version stays in state, so a re-delivery
+    arriving at any time is still recognised. With a horizon such as
+    ``"90 days"``, state older than the newest landing time minus the horizon
+    is dropped, which bounds state for re-deliveries known to arrive within it.
+    """
+    if redelivery_horizon is None:
+        return stream.dropDuplicates([KEY, "ingested_at"])
+    return stream.withWatermark("ingested_at", redelivery_horizon).dropDuplicatesWithinWatermark([KEY, "ingested_at"])
+
+
+def course_daily_stream(stream: DataFrame, out: str, checkpoint: str, redelivery_horizon: str | None = None) -> None:
     """Count distinct (student, landing time) versions per course and landing day."""
     counts = (
-        stream.dropDuplicates([KEY, "ingested_at"])
+        distinct_versions(stream, redelivery_horizon)
         .groupBy("Course_ID", utc_day("ingested_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("enrolments"))
     )
@@ -114,9 +127,9 @@ def stream_course_daily_enrolments_job(spark: SparkSession, data_dir: str) -> Da
 # Scoring arriving rows ---------------------------------------------------------------
 
 
-def score_stream(stream: DataFrame, net, out: str, checkpoint: str) -> None:
+def score_stream(stream: DataFrame, net, out: str, checkpoint: str, redelivery_horizon: str | None = None) -> None:
     """Score each distinct (student, landing time) once with ``net``."""
-    versions = stream.dropDuplicates([KEY, "ingested_at"])
+    versions = distinct_versions(stream, redelivery_horizon)
     scored = score(versions, [net], [KEY, "ingested_at"])
     threshold = net.threshold if net.threshold is not None else 0.5
     rows = scored.select(

@@ -72,3 +72,14 @@ def test_stream_scores_once_per_version(spark, sf001):
     enrol = spark.read.parquet(f"{sf001}/enrolments.parquet")
     assert got.count() == enrol.select("Student_ID", "ingested_at").distinct().count()
     assert got.where("probability IS NOT NULL AND prediction != CAST(probability > 0.5 AS INT)").count() == 0
+
+
+def test_daily_counts_with_a_redelivery_horizon(spark, sf001):
+    out = tempfile.mkdtemp(prefix="daily-")
+    schema = spark.read.parquet(f"{sf001}/enrolments.parquet").schema
+    stream = table_stream(spark, sf001, "enrolments.parquet", schema).select("Student_ID", "Course_ID", "ingested_at")
+    sj.course_daily_stream(stream, f"{out}/table", f"{out}/_checkpoint", redelivery_horizon="3650 days")
+    got = sj.latest_by_batch(spark.read.parquet(f"{out}/table"), ["Course_ID", "day"]).select(
+        "Course_ID", "day", F.col("enrolments").cast("bigint")
+    )
+    _same(got, sj.stream_course_daily_enrolments_job(spark, sf001))
