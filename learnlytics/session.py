@@ -46,14 +46,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Falls back to the SparkContext's checkpoint folder when only that is set.
-    Raises when neither is configured, since a machine-local folder would not
-    survive on a cluster.
+    When neither is set, a local-mode session gets a scratch folder of its
+    own (there is only one machine); on a cluster this raises, since a
+    machine-local folder would not survive the loss of an executor.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        value = tempfile.mkdtemp(prefix="learnlytics-local-")
     if not value:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
     if spark.sparkContext.getCheckpointDir() is None:
