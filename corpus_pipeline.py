@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlytics.llm.jobs import MIX_SHARE, SOURCE_WEIGHTS, piece_digests, toxicity_scores, with_quality
+from learnlytics.llm.jobs import mixed_sources, piece_digests, toxicity_scores
 from learnlytics.llm.line_dedup import drop_shared_lines
-from learnlytics.llm.mixing import mix_sources
 from learnlytics.llm.simhash import simhash_groups
 from learnlytics.llm.store import written
 from learnlytics.sources.tables import read_table
@@ -41,8 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    rated = with_quality(docs, read_table(spark, data_dir, "labels"))
-    mixed = mix_sources(rated, SOURCE_WEIGHTS, MIX_SHARE, quality=F.col("quality_weight"))
+    mixed = mixed_sources(docs, read_table(spark, data_dir, "labels"))
     mixed = mixed.groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
     taken = docs.alias("d").join(mixed.alias("m"), F.col("d.doc_id").eqNullSafe(F.col("m.doc_id")))
     times = F.explode(F.sequence(F.lit(1), F.col("m.copies").cast("int")))

@@ -45,18 +45,20 @@ def nearest_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0))
 
 
-def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Adds ``quality_weight``: documents labelled good count twice as much as unlabelled ones, poor ones half."""
-    rated = labels.where("quality is not null").groupBy(F.col("doc_id").alias("rated_id")).agg(F.max("quality").alias("rating"))
-    docs = docs.select("doc_id", "text", "source").join(rated, F.col("doc_id") == F.col("rated_id"), "left")
-    weight = F.when(F.col("rating") == 1, 2.0).when(F.col("rating") == 0, 0.5).otherwise(1.0)
-    return docs.withColumn("quality_weight", weight).drop("rated_id", "rating")
+def quality_weights(labels: DataFrame) -> DataFrame:
+    """``weight`` of every rated document: good ones count twice as much as unrated ones, poor ones half."""
+    rated = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("rating"))
+    return rated.select("doc_id", F.when(F.col("rating") > 0, 2.0).otherwise(0.5).alias("weight"))
+
+
+def mixed_sources(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The mix of ``docs`` at the corpus's source weights."""
+    return mix_sources(docs, SOURCE_WEIGHTS, MIX_SHARE, quality=quality_weights(labels))
 
 
 def mix_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a weighted mix of the sources takes from every document."""
-    docs = with_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
-    mixed = mix_sources(docs, SOURCE_WEIGHTS, MIX_SHARE, quality=F.col("quality_weight"))
+    mixed = mixed_sources(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 

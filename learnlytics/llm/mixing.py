@@ -48,7 +48,7 @@ def mix_sources(
     docs: DataFrame,
     weights: list[float],
     share: float,
-    quality: Column | None = None,
+    quality: DataFrame | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
@@ -59,7 +59,8 @@ def mix_sources(
 
     Returns ``id_col``, ``size`` (words), ``source_size``, ``target`` (both of
     the document's source), ``copies`` and ``taken`` (words taken, repeats
-    counted). ``quality`` is a positive weight, 1 where it is null or missing.
+    counted). ``quality`` has a positive ``weight`` for ids in ``id_col``, each
+    id once; documents without one weigh 1.
     The document at which a source reaches its target is taken if that brings
     the source nearer to it. Null sources form a source, null texts have no
     words, and wordless documents are taken with their source's whole epochs
@@ -70,12 +71,14 @@ def mix_sources(
     sizes are summed per range, and only the range in which the target falls
     is put in order.
     """
-    weight = F.coalesce(quality, F.lit(1.0)) if quality is not None else F.lit(1.0)
     size = word_count(text_col)
     name, text = F.col(id_col), F.col(text_col)
     draw = F.pmod(F.xxhash64(name, F.length(text), F.crc32(text.cast("binary")), F.lit(seed)), F.lit(1 << 52))
-    key = -F.ln((draw + F.lit(0.5)) / F.lit(float(1 << 52))) / weight
+    key = -F.ln((draw + F.lit(0.5)) / F.lit(float(1 << 52)))
     rows = docs.select(name.alias("id"), F.col(source_col).cast("string").alias("source"), size.alias("size"), key.alias("key"))
+    if quality is not None:
+        rated = quality.select(F.col(id_col).alias("id"), "weight")
+        rows = rows.join(rated, "id", "left").withColumn("key", F.col("key") / F.coalesce("weight", F.lit(1.0))).drop("weight")
     rows = written(rows, "mix-keys")
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = source_targets(sources, weights, share, most_epochs)
