@@ -3,7 +3,9 @@
 Exports re-deliver rows (exact copies) and re-send corrected rows later. The
 current table keeps, per key, the row with the greatest version column. It is
 an aggregation, not a sort: ``max_by`` combines map-side, so copies collapse
-before the shuffle and a key with many versions never needs a sort.
+before the shuffle and a key with many versions never needs a sort. Each column
+is an aggregate of its own, so Spark drops those that nobody reads and prunes
+them from the scan.
 """
 
 from __future__ import annotations
@@ -23,6 +25,5 @@ def latest_per_key(df: DataFrame, keys: str | Sequence[str], version_col: str) -
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     cols = df.columns
-    order = F.struct(F.col(version_col), *[F.col(c) for c in cols if c not in keys and c != version_col])
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_row"))
-    return latest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    latest = [F.max_by(c, version_col).alias(c) for c in cols if c not in keys and c != version_col]
+    return df.groupBy(*keys).agg(F.max(version_col).alias(version_col), *latest).select(*cols)

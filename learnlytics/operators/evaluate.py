@@ -219,7 +219,7 @@ def approx_roc_auc(
     b = F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins)).cast("double") / bins
     binned = materialize(score_counts(rows.withColumn("_bin_score", b), group_cols, label, "_bin_score"))
     bound = binned.groupBy(*group_cols).agg(
-        F.try_divide(F.sum(F.col("pos") * F.col("neg")).cast("double"), 2.0 * F.sum("pos") * F.sum("neg")).alias("_bound")
+        F.try_divide(F.sum(F.col("pos").cast("double") * F.col("neg")), 2.0 * F.sum("pos") * F.sum("neg")).alias("_bound")
     )
     approx = _auc_from_counts(binned, group_cols)
     loose = bound.where(F.col("_bound") > tolerance).select(*group_cols)
@@ -239,7 +239,7 @@ def _auc_from_counts(counts: DataFrame, group_cols: Sequence[str]) -> DataFrame:
         F.sum("pos").alias("P"),
         F.sum("neg").alias("N"),
     )
-    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("good") / (F.col("P") * F.col("N")))
+    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("good") / (F.col("P").cast("double") * F.col("N")))
     return agg.select(*group_cols, auc.alias("auc_roc"))
 
 

@@ -33,14 +33,14 @@ def best_epochs(history: DataFrame) -> DataFrame:
     """Per run: epochs run, monitored metric, earliest best epoch and value, final rate.
 
     The monitor is val_auc (maximised) when the run logged any, else val_loss,
-    else loss (both minimised).
+    else loss (both minimised). NaN counts as logged but never as best.
     """
     agg = history.groupBy("run_id").agg(
         F.max("model_id").alias("model_id"),
         F.max("epoch").alias("epochs_run"),
         F.max_by("lr", "epoch").alias("final_lr"),
-        F.count_if(_valid("val_auc")).alias("n_auc"),
-        F.count_if(_valid("val_loss")).alias("n_vl"),
+        F.count("val_auc").alias("n_auc"),
+        F.count("val_loss").alias("n_vl"),
         _best("val_auc", True).alias("b_auc"),
         _best("val_loss", False).alias("b_vl"),
         _best("loss", False).alias("b_loss"),

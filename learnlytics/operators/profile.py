@@ -165,8 +165,12 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = ranked.select(
         "column", "value", F.col("count").cast("bigint").alias("count"), F.col("_rank_one").cast("int").alias("rank")
     )
-    totals = counts.groupBy("column").agg(F.sum("count").cast("bigint").alias("count")).select(
-        "column", F.lit(None).cast("string").alias("value"), "count", F.lit(0).alias("rank")
+    named = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    totals = named.join(counts.groupBy("column").agg(F.sum("count").alias("count")), "column", "left").select(
+        "column",
+        F.lit(None).cast("string").alias("value"),
+        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+        F.lit(0).alias("rank"),
     )
     return values.unionByName(totals)
 
@@ -175,17 +179,15 @@ def group_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows per combination of present key values, plus a grand-total row.
 
     Rows with any missing key are left out. The total row has null keys and
-    ``is_total`` true. One pass: both grouping sets come out of one aggregate.
+    ``is_total`` true, and is there even if no row is kept. The total adds up
+    the groups' counts, so the table is read once.
     """
     kept = df.where(~reduce(lambda a, b: a | b, [is_missing_text(k) for k in keys]))
-    counts = kept.groupingSets([list(keys), []], *keys).agg(
-        F.count(F.lit(1)).alias("count"), F.grouping_id().alias("_gid")
-    )
-    return counts.select(
-        *keys,
-        (F.col("_gid") != 0).alias("is_total"),
-        F.col("count").cast("bigint").alias("count"),
-    )
+    counts = kept.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("count"))
+    none = [F.lit(None).cast(df.schema[k].dataType).alias(k) for k in keys]
+    groups = counts.select(*keys, F.lit(False).alias("is_total"), "count")
+    return groups.unionByName(total.select(*none, F.lit(True).alias("is_total"), "count"))
 
 
 def encoding_plan(df: DataFrame, columns: Sequence[str], max_onehot: int = 10) -> DataFrame:

@@ -8,6 +8,7 @@ class), and ranks are cut at quotas computed from the class counts.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -37,7 +38,7 @@ def largest_remainder(total: int, counts: dict) -> dict:
 
 def keep_size(n: int, held_fraction: float) -> int:
     """Rows kept by a cut that holds out ``held_fraction``: ``n - ceil(fraction * n)``."""
-    return n - math.ceil(round(held_fraction * n, 9))
+    return n - math.ceil(Fraction(held_fraction).limit_denominator(1_000_000) * n)
 
 
 def ranked_by_hash(df: DataFrame, key: str, strata: Sequence[str], seed: int) -> DataFrame:

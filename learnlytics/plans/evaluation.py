@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learnlytics.functions.missing import finite_or_null
 from learnlytics.operators import evaluate as ev
 from learnlytics.schema import TARGETS
 from learnlytics.session import run_dir
@@ -109,7 +110,8 @@ def approx_residual_quantiles_job(spark: SparkSession, data_dir: str) -> DataFra
 def inverse_scale_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions standardised with train statistics and returned to original units."""
     gp = read_table(spark, data_dir, "grade_predictions")
-    train = ev.regression_pairs(gp.where(F.col("split") == "train"), TARGETS, keep=["run_id"])
+    actuals = F.array(*[F.struct(F.lit(t).alias("target"), finite_or_null(t).alias("actual")) for t in TARGETS])
+    train = gp.where(F.col("split") == "train").select("run_id", F.inline(actuals)).where("actual is not null")
     stats = train.groupBy("run_id", "target").agg(F.avg("actual").alias("m"), F.stddev_pop("actual").alias("s"))
     cells = F.array(*[F.struct(F.lit(t).alias("target"), F.col(t + "_pred").alias("pred")) for t in TARGETS])
     long = gp.select("run_id", "Student_ID", F.inline(cells))

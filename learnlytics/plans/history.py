@@ -29,8 +29,8 @@ BEST_EPOCH_PER_RUN_SQL = f"""
 WITH h AS ({CLEAN_TRAINING_HISTORY_SQL}),
 r AS (
   SELECT run_id, max(model_id) AS model_id, max(epoch)::INTEGER AS epochs_run, arg_max(lr, epoch) AS final_lr,
-    count_if(val_auc IS NOT NULL AND NOT isnan(val_auc)) AS n_auc,
-    count_if(val_loss IS NOT NULL AND NOT isnan(val_loss)) AS n_vl
+    count(val_auc) AS n_auc,
+    count(val_loss) AS n_vl
   FROM h GROUP BY 1
 ),
 m AS (

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from learnlytics.functions.missing import is_null_token
 from learnlytics.schema import COUNT_COLUMNS, DOUBLE_COLUMNS, EXPORT_COLUMNS
 
-# One field: a quoted field (doubled quotes inside) or a run of plain characters.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,"]*+)'
+# One field after its comma: a quoted field (doubled quotes inside) or a run of plain characters.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INFINITY_PATTERN = r"^[+-]?(inf|infinity)$"
@@ -28,7 +28,7 @@ INFINITY_PATTERN = r"^[+-]?(inf|infinity)$"
 
 def unquote(field: Column) -> Column:
     """Field text without its enclosing quotes, doubled quotes made single."""
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
+    inner = F.regexp_replace(F.regexp_extract(field, r'(?s)^"(.*)"\z', 1), '""', '"')
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
@@ -58,11 +58,12 @@ def parse_lines(
     lines are skipped wherever they appear.
     """
     header = ",".join(columns)
-    text = F.regexp_replace(F.col(line_col), "\r$", "")
+    text = F.regexp_replace(F.col(line_col), r"\r\z", "")
     base = lines.select(*keep, F.col(line_col), text.alias("_text")).where(
         (F.col("_text") != "") & (F.col("_text") != header)
     )
-    raw = F.regexp_extract_all(F.col("_text"), F.lit(FIELD_PATTERN), 1)
+    # With a comma in front, every field follows one, an empty first field too.
+    raw = F.regexp_extract_all(F.concat(F.lit(","), "_text"), F.lit(FIELD_PATTERN), 1)
     base = base.withColumn("_raw", raw)
     base = base.withColumn("_fields", F.transform("_raw", lambda f: F.when(~is_null_token(unquote(f)), unquote(f))))
     n = len(columns)

@@ -15,19 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from learnlytics.sources.tables import read_table
+from learnlytics.sources.tables import read_table, table_path
 
 BATCH = "_batch"
 
 
 def table_stream(
-    spark: SparkSession, folder: str, pattern: str, schema, max_files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, table: str, schema, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files of ``folder`` whose names match ``pattern``, with a declared schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Stream the files of ``table``, one file or a folder of them, with a declared schema."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # As a glob, the path may name a file; Spark takes a plain path for a folder.
+    path = table_path(data_dir, table)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def source_schema(spark: SparkSession, data_dir: str, table: str):

@@ -51,7 +51,7 @@ def stream_ingest_enrolment_csv_job(spark: SparkSession, data_dir: str) -> DataF
     """Typed records from streamed export lines; exactly the batch ingest's rows at the end."""
     out = run_dir(spark, "stream_ingest")
     schema = source_schema(spark, data_dir, "enrolment_lines")
-    ingest_lines_stream(table_stream(spark, data_dir, "enrolment_lines.parquet", schema), out, f"{out}/_checkpoint")
+    ingest_lines_stream(table_stream(spark, data_dir, "enrolment_lines", schema), out, f"{out}/_checkpoint")
     return read_batches(spark, f"{out}/records").drop(BATCH)
 
 
@@ -79,7 +79,7 @@ def stream_current_enrolments_job(spark: SparkSession, data_dir: str) -> DataFra
     """Current enrolment table kept up to date from the streamed landing rows."""
     out = run_dir(spark, "stream_current")
     schema = source_schema(spark, data_dir, "enrolments")
-    current_enrolments_stream(table_stream(spark, data_dir, "enrolments.parquet", schema), f"{out}/table", f"{out}/_checkpoint")
+    current_enrolments_stream(table_stream(spark, data_dir, "enrolments", schema), f"{out}/table", f"{out}/_checkpoint")
     return read_current_table(spark, f"{out}/table")
 
 
@@ -118,7 +118,7 @@ def stream_course_daily_enrolments_job(spark: SparkSession, data_dir: str) -> Da
     """Running enrolment counts per course and landing day, re-deliveries counted once."""
     out = run_dir(spark, "stream_daily")
     schema = source_schema(spark, data_dir, "enrolments")
-    stream = table_stream(spark, data_dir, "enrolments.parquet", schema).select(KEY, "Course_ID", "ingested_at")
+    stream = table_stream(spark, data_dir, "enrolments", schema).select(KEY, "Course_ID", "ingested_at")
     course_daily_stream(stream, f"{out}/table", f"{out}/_checkpoint")
     latest = latest_by_batch(read_batches(spark, f"{out}/table"), ["Course_ID", "day"])
     return latest.select("Course_ID", "day", F.col("enrolments").cast("bigint"))
@@ -144,7 +144,7 @@ def stream_score_enrolments_job(spark: SparkSession, data_dir: str, model_id: in
     out = run_dir(spark, "stream_scores")
     schema = source_schema(spark, data_dir, "enrolments")
     cols = [KEY, "ingested_at", *net.feature_names]
-    stream = table_stream(spark, data_dir, "enrolments.parquet", schema).select(*cols)
+    stream = table_stream(spark, data_dir, "enrolments", schema).select(*cols)
     score_stream(stream, net, f"{out}/table", f"{out}/_checkpoint")
     return read_batches(spark, f"{out}/table").drop(BATCH)
 
@@ -165,8 +165,8 @@ def summarise_epochs(run_id: int, epochs: dict) -> dict:
     """Best-epoch summary of one run from ``{epoch: [logged_us, model_id, lr, loss, val_loss, val_auc]}``."""
     items = sorted((int(e), v) for e, v in epochs.items())
     last = items[-1]
-    has_auc = any(_is_number(v[5]) for _, v in items)
-    has_vl = any(_is_number(v[4]) for _, v in items)
+    has_auc = any(v[5] is not None for _, v in items)
+    has_vl = any(v[4] is not None for _, v in items)
     monitor, col, sign = ("val_auc", 5, -1) if has_auc else (("val_loss", 4, 1) if has_vl else ("loss", 3, 1))
     best = None
     for e, v in items:
@@ -191,8 +191,8 @@ def _monitor_state(key, batches, state):
             e = str(int(r.epoch))
             row = [int(r.logged_us), None if pd.isna(r.model_id) else int(r.model_id), float(r.lr),
                    float(r.loss) if r.loss is not None else None,
-                   None if r.val_loss is None else float(r.val_loss),
-                   None if r.val_auc is None else float(r.val_auc)]
+                   float(r.val_loss) if r.has_loss else None,
+                   float(r.val_auc) if r.has_auc else None]
             if e not in epochs or row[0] > epochs[e][0]:
                 epochs[e] = row
     state.update((json.dumps(epochs),))
@@ -202,7 +202,17 @@ def _monitor_state(key, batches, state):
 def training_monitor_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
     """Per run, the latest version of each epoch in state; emits the run's summary when it changes."""
     rows = stream.select(
-        "run_id", "model_id", "epoch", "lr", "loss", "val_loss", "val_auc", F.unix_micros("logged_at").alias("logged_us")
+        "run_id",
+        "model_id",
+        "epoch",
+        "lr",
+        "loss",
+        "val_loss",
+        "val_auc",
+        F.unix_micros("logged_at").alias("logged_us"),
+        # pandas can't tell a null from NaN
+        F.col("val_loss").isNotNull().alias("has_loss"),
+        F.col("val_auc").isNotNull().alias("has_auc"),
     )
     summary = rows.groupBy("run_id").applyInPandasWithState(
         _monitor_state, MONITOR_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
@@ -214,7 +224,7 @@ def stream_training_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame
     """Best epoch per training run, tracked live from the streamed training log."""
     out = run_dir(spark, "stream_monitor")
     schema = source_schema(spark, data_dir, "training_epochs")
-    training_monitor_stream(table_stream(spark, data_dir, "training_epochs.parquet", schema), f"{out}/table", f"{out}/_checkpoint")
+    training_monitor_stream(table_stream(spark, data_dir, "training_epochs", schema), f"{out}/table", f"{out}/_checkpoint")
     latest = latest_by_batch(read_batches(spark, f"{out}/table"), ["run_id"])
     return latest.select(*[c.split(" ")[0] for c in MONITOR_SCHEMA.split(", ")])
 
@@ -234,6 +244,6 @@ def stream_confusion_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame
     """Confusion matrix per run, updated as test scores arrive."""
     out = run_dir(spark, "stream_confusion")
     schema = source_schema(spark, data_dir, "completion_scores")
-    confusion_stream(table_stream(spark, data_dir, "completion_scores.parquet", schema), f"{out}/table", f"{out}/_checkpoint")
+    confusion_stream(table_stream(spark, data_dir, "completion_scores", schema), f"{out}/table", f"{out}/_checkpoint")
     counts = latest_by_batch(read_batches(spark, f"{out}/table"), ["run_id"])
     return ev.confusion_matrix(counts, ["run_id"])

@@ -30,16 +30,16 @@ def test_stream_current_survives_restart(spark, sf001):
     src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
     ordered = enrol.withColumn("_t", F.unix_micros("ingested_at"))
     mid = ordered.approxQuantile("_t", [0.6], 0.0)[0]
-    ordered.where(F.col("_t") <= mid).drop("_t").coalesce(1).write.mode("append").parquet(src)
+    ordered.where(F.col("_t") <= mid).drop("_t").coalesce(1).write.mode("append").parquet(f"{src}/enrolments.parquet")
     schema = enrol.schema
     ck = f"{out}/_checkpoint"
-    sj.current_enrolments_stream(table_stream(spark, src, "*.parquet", schema), f"{out}/table", ck)
+    sj.current_enrolments_stream(table_stream(spark, src, "enrolments", schema), f"{out}/table", ck)
     first = sj.read_current_table(spark, f"{out}/table").count()
     # Late and re-delivered rows arrive after the stop: the rest, plus copies of early rows.
     rest = ordered.where(F.col("_t") > mid).drop("_t")
-    rest.unionByName(enrol.limit(100)).coalesce(1).write.mode("append").parquet(src)
-    sj.current_enrolments_stream(table_stream(spark, src, "*.parquet", schema), f"{out}/table", ck)
-    sj.current_enrolments_stream(table_stream(spark, src, "*.parquet", schema), f"{out}/table", ck)
+    rest.unionByName(enrol.limit(100)).coalesce(1).write.mode("append").parquet(f"{src}/enrolments.parquet")
+    sj.current_enrolments_stream(table_stream(spark, src, "enrolments", schema), f"{out}/table", ck)
+    sj.current_enrolments_stream(table_stream(spark, src, "enrolments", schema), f"{out}/table", ck)
     final = sj.read_current_table(spark, f"{out}/table")
     assert first <= final.count()
     _same(final, fp.current_enrolments_job(spark, sf001))
@@ -77,7 +77,7 @@ def test_stream_scores_once_per_version(spark, sf001):
 def test_daily_counts_with_a_redelivery_horizon(spark, sf001):
     out = tempfile.mkdtemp(prefix="daily-")
     schema = spark.read.parquet(f"{sf001}/enrolments.parquet").schema
-    stream = table_stream(spark, sf001, "enrolments.parquet", schema).select("Student_ID", "Course_ID", "ingested_at")
+    stream = table_stream(spark, sf001, "enrolments", schema).select("Student_ID", "Course_ID", "ingested_at")
     sj.course_daily_stream(stream, f"{out}/table", f"{out}/_checkpoint", redelivery_horizon="3650 days")
     got = sj.latest_by_batch(spark.read.parquet(f"{out}/table"), ["Course_ID", "day"]).select(
         "Course_ID", "day", F.col("enrolments").cast("bigint")
