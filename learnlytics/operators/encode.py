@@ -21,16 +21,6 @@ from learnlytics.operators.prefix import running_totals
 from learnlytics.session import materialize
 
 
-def text_order_key(c: str) -> F.Column:
-    """A number that never decreases as text grows in binary (UTF-8 byte) order.
-
-    It is the first seven bytes of the text as a big-endian integer, used to
-    cut the text into ranges before an exact sort within each range.
-    """
-    hexed = F.rpad(F.substring(F.hex(F.encode(F.col(c), "UTF-8")), 1, 14), 14, "0")
-    return F.conv(hexed, 16, 10).cast("double")
-
-
 @dataclass
 class DummyEncoder:
     """Sorted levels per column; every level but the first becomes a 0/1 dummy."""
@@ -89,13 +79,8 @@ def ordinal_dictionary(df: DataFrame, columns: Sequence[str], null_token: str |
     else:
         filled = [F.struct(F.lit(c).alias("column"), F.coalesce(text_or_null(c), F.lit(null_token)).alias("value")) for c in columns]
         cells = df.select(F.inline(F.array(*filled)))
-    values = (
-        cells.where(F.col("value").isNotNull())
-        .distinct()
-        .withColumn("_key", text_order_key("value"))
-        .withColumn("_one", F.lit(1))
-    )
-    ranked = running_totals(values, ["column"], ["_key", "value"], ["_one"], inclusive=False, prefix="_before")
+    values = cells.where(F.col("value").isNotNull()).distinct().withColumn("_one", F.lit(1))
+    ranked = running_totals(values, ["column"], ["value"], ["_one"], inclusive=False, prefix="_before")
     return ranked.select("column", "value", F.col("_before_one").cast("int").alias("code"))
 
 

@@ -2,13 +2,10 @@
 
 A window ``partitionBy(group).orderBy(x)`` sends a whole group to one task. A
 group here can be a whole table (one class of a split, one run's scores, one
-column's values), so instead rows are cut into ranges of ``x`` at approximate
-quantiles of their group, totals per range are added up over a small table,
-and each row's total is the range's offset plus a window within its range.
-Every range holds about ``1 / n_ranges`` of its group, and the number of
-ranges grows with the largest group, so no window task holds more than about
-a million rows whatever the table's size. When even the largest group is
-that small, one window per group does the work directly.
+column's values), so instead Spark's range partitioning sorts the rows into
+partitions by group and all order columns, totals per group and partition are
+added up over a small table, and each row's total is that offset plus a window
+within its partition.
 """
 
 from __future__ import annotations
@@ -18,12 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnlytics.operators.joins import join_small
 from learnlytics.session import materialize
 
-ROWS_PER_RANGE = 1_000_000
-MIN_RANGES = 8
-MAX_RANGES = 1 << 16
 _GROUP = "_pfx_group"
 _RANGE = "_pfx_range"
 
@@ -32,12 +25,6 @@ def _order_cols(order_cols: Sequence[str], descending: bool) -> list[Column]:
     return [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
 
 
-def ranges_for(max_group_rows: int) -> int:
-    """Power-of-two range count giving about ``ROWS_PER_RANGE`` rows per range."""
-    want = max(MIN_RANGES, -(-max_group_rows // ROWS_PER_RANGE))
-    return min(MAX_RANGES, 1 << (want - 1).bit_length())
-
-
 def count_below(bounds: str, x: Column, n_ranges: int) -> Column:
     """Number of entries of the sorted ``bounds`` (``n_ranges - 1`` of them) below ``x``.
 
@@ -56,42 +43,18 @@ def count_below(bounds: str, x: Column, n_ranges: int) -> Column:
     )
 
 
-def _ranges_needed(df: DataFrame, group_cols: Sequence[str]) -> int:
-    """1 when every group fits one task (at most ``ROWS_PER_RANGE`` rows), else the range count."""
-    keyed = df if group_cols else df.withColumn(_GROUP, F.lit(0))
-    largest = keyed.groupBy(*(list(group_cols) or [_GROUP])).count().agg(F.max("count")).first()[0] or 0
-    return 1 if largest <= ROWS_PER_RANGE else ranges_for(largest)
+def _in_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n_ranges: int | None) -> DataFrame:
+    """Rows with the number of their range partition, written so that the numbers stay."""
+    by = [F.col(k).asc() for k in keys] + list(order)
+    ranged = df.repartitionByRange(n_ranges, *by) if n_ranges else df.repartitionByRange(*by)
+    return materialize(ranged.withColumn(_RANGE, F.spark_partition_id()))
 
 
-def assign_ranges(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    range_on: str,
-    descending: bool = False,
-    n_ranges: int | None = None,
-) -> DataFrame:
-    """Add ``_pfx_range``: the range of ``range_on`` within each group.
-
-    Ranges follow the requested order (range 0 holds the smallest values, or
-    the largest when ``descending``); equal values share a range. With no
-    ``n_ranges`` the count follows the largest group's size.
-    """
-    group_cols = list(group_cols)
-    if not group_cols:
-        df = df.withColumn(_GROUP, F.lit(0))
-        group_cols = [_GROUP]
-    if n_ranges is None:
-        largest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
-        n_ranges = ranges_for(largest)
-    probs = [i / n_ranges for i in range(1, n_ranges)]
-    accuracy = max(10_000, 4 * n_ranges)
-    bounds = df.groupBy(*group_cols).agg(
-        F.percentile_approx(F.col(range_on).cast("double"), probs, accuracy).alias("_pfx_bounds")
-    )
-    out = join_small(df, bounds, group_cols)
-    below = count_below("_pfx_bounds", F.col(range_on).cast("double"), n_ranges)
-    idx = (F.lit(n_ranges - 1) - below) if descending else below
-    return out.withColumn(_RANGE, idx).drop("_pfx_bounds")
+def _join_ranges(ranged: DataFrame, extra: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join values per group and range, null groups included."""
+    renamed = extra.withColumnsRenamed({k: f"_pfx_k{i}" for i, k in enumerate([*keys, _RANGE])})
+    same = [ranged[k].eqNullSafe(renamed[f"_pfx_k{i}"]) for i, k in enumerate([*keys, _RANGE])]
+    return ranged.join(renamed, same)
 
 
 def running_totals(
@@ -109,27 +72,15 @@ def running_totals(
 
     Rows are ordered by ``order_cols`` (descending when asked); the total
     includes the row itself when ``inclusive``. The order columns must be
-    unique within a group, as after an aggregation by them. Ranges are cut on
-    the first order column. The input is written to the shared folder first
+    unique within a group, as after an aggregation by them. The input is written to the shared folder first
     unless ``written`` says it already comes from there.
     """
     group_cols = list(group_cols)
     df = df if written else materialize(df)
     keys = list(group_cols) if group_cols else [_GROUP]
     end = 0 if inclusive else -1
-    if n_ranges is None:
-        n_ranges = _ranges_needed(df, group_cols)
-    if n_ranges == 1:
-        base = df if group_cols else df.withColumn(_GROUP, F.lit(0))
-        whole = (
-            Window.partitionBy(*keys)
-            .orderBy(*_order_cols(order_cols, descending))
-            .rowsBetween(Window.unboundedPreceding, end)
-        )
-        return base.select(
-            *df.columns, *[F.coalesce(F.sum(v).over(whole), F.lit(0)).alias(f"{prefix}{v}") for v in value_cols]
-        )
-    ranged = assign_ranges(df, group_cols, order_cols[0], descending, n_ranges)
+    base = df if group_cols else df.withColumn(_GROUP, F.lit(0))
+    ranged = _in_ranges(base, keys, _order_cols(order_cols, descending), n_ranges)
     totals = ranged.groupBy(*keys, _RANGE).agg(*[F.sum(v).alias(f"_pfx_t_{v}") for v in value_cols])
     before = Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -137,7 +88,7 @@ def running_totals(
         _RANGE,
         *[F.coalesce(F.sum(f"_pfx_t_{v}").over(before), F.lit(0)).alias(f"_pfx_o_{v}") for v in value_cols],
     )
-    joined = join_small(ranged, offsets, keys + [_RANGE])
+    joined = _join_ranges(ranged, offsets, keys)
     within = (
         Window.partitionBy(*keys, _RANGE)
         .orderBy(*_order_cols(order_cols, descending))
@@ -169,13 +120,8 @@ def next_values(
     df = df if written else materialize(df)
     keys = list(group_cols) if group_cols else [_GROUP]
     order = _order_cols(order_cols, descending)
-    if n_ranges is None:
-        n_ranges = _ranges_needed(df, group_cols)
-    if n_ranges == 1:
-        base = df if group_cols else df.withColumn(_GROUP, F.lit(0))
-        whole = Window.partitionBy(*keys).orderBy(*order)
-        return base.select(*df.columns, *[F.lead(v).over(whole).alias(f"{prefix}{v}") for v in value_cols])
-    ranged = assign_ranges(df, group_cols, order_cols[0], descending, n_ranges)
+    base = df if group_cols else df.withColumn(_GROUP, F.lit(0))
+    ranged = _in_ranges(base, keys, order, n_ranges)
     first_key = F.struct(*[F.col(c) for c in order_cols])
     pick = F.min_by if not descending else F.max_by
     firsts = ranged.groupBy(*keys, _RANGE).agg(
@@ -183,7 +129,7 @@ def next_values(
     )
     following = Window.partitionBy(*keys).orderBy(_RANGE)
     firsts = firsts.select(*keys, _RANGE, F.lead("_pfx_first").over(following).alias("_pfx_next_first"))
-    joined = join_small(ranged, firsts, keys + [_RANGE])
+    joined = _join_ranges(ranged, firsts, keys)
     within = Window.partitionBy(*keys, _RANGE).orderBy(*order)
     out = joined.select(
         *df.columns,

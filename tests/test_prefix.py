@@ -14,9 +14,23 @@ from learnlytics.operators.split import split_sizes, stratified_split
 
 
 @pytest.fixture
-def small_ranges(monkeypatch):
-    """Make every group larger than one range, so the multi-range path runs."""
-    monkeypatch.setattr(prefix, "ROWS_PER_RANGE", 37)
+def small_ranges(spark):
+    """Keep small partitions apart, so that groups span several ranges."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    yield
+    spark.conf.set(key, before)
+
+
+def test_values_sharing_a_beginning_and_a_count_spread_over_ranges(spark, small_ranges):
+    names = [f"Student_{i:05d}" for i in range(5000)]
+    df = spark.createDataFrame([("id", 1, n) for n in names], "column string, count long, value string")
+    got = prefix.running_totals(df, ["column"], ["count", "value"], ["count"], n_ranges=8)
+    assert [r["value"] for r in got.orderBy("cum_count").collect()] == names
+    ranged = prefix._in_ranges(df, ["column"], prefix._order_cols(["count", "value"], False), 8)
+    sizes = [r["count"] for r in ranged.groupBy("_pfx_range").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1500
 
 
 def _frame(spark, n=900, groups=3, seed=0):
