@@ -156,7 +156,7 @@ def fit_examples(
     usual = min(max(positive / max(total, 1), 1e-6), 1 - 1e-6)
     share = F.col("t") / F.col("n")
     surprise = F.col("n") * (share - usual) ** 2 / (usual * (1 - usual))
-    telling = counts.where(((share >= min(3 * usual, 0.9)) | (share <= usual / 3)) & (surprise >= 15))
+    telling = counts.where(((share >= min(3 * usual, 0.9)) | (share <= usual / 3)) & (surprise >= 45))
     features = [r[0] for r in telling.orderBy(surprise.desc(), "feature").limit(max_features).collect()]
     lookup = ExampleIndex(features, [])
 

@@ -73,7 +73,8 @@ def nearest(
     vector_col: str = "embedding",
     k: int = 10,
     trees: int = 64,
-    share: float = 0.35,
+    share: float = 0.5,
+    least: int = 1000,
     block_rows: int = 8192,
     query_rows: int = 8192,
     seed: int = 7,
@@ -83,8 +84,8 @@ def nearest(
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the
     distance in double precision; ties go to the smaller id. A query never
     finds its own id. ``share`` is the part of each block that a query meets
-    at least before it stops climbing: more finds more of the true neighbours
-    and costs more. Vectors that are null, zero or not finite take no part,
+    at least before it stops climbing, and never under ``least`` vectors: more
+    finds more of the true neighbours and costs more. Vectors that are null, zero or not finite take no part,
     and a query only meets vectors of its own length. Of equal vectors, the
     k + 1 with the smallest ids are indexed, since no more can be answers.
     """
@@ -109,7 +110,7 @@ def nearest(
         if len(found) and len(wanted):
             ids, points = found["id"].to_numpy(), matrix(found["vector"])
             query_ids, centres = wanted["id"].to_numpy(), matrix(wanted["vector"])
-            met = PrefixForest(points, trees, seed).candidates(centres, int(np.ceil(share * len(points))) + k + 1)
+            met = PrefixForest(points, trees, seed).candidates(centres, max(least, int(np.ceil(share * len(points)))) + k + 1)
             for query_id, centre, mask in zip(query_ids, centres, met):
                 at = np.flatnonzero(mask & (ids != query_id))
                 distance = np.sqrt(((points[at] - centre) ** 2).sum(axis=1))
