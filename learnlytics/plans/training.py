@@ -30,6 +30,8 @@ from learnlytics.schema import CATEGORICAL_COLUMNS, KEY, NUMERIC_COLUMNS, NUMERI
 from learnlytics.session import materialize, run_dir
 from learnlytics.sources.tables import read_table
 
+SHARDS_SETTING = "spark.learnlytics.trainingShards"
+
 # Presets ---------------------------------------------------------------
 
 
@@ -73,13 +75,13 @@ def fullbatch_classifier_spec(hidden=(64, 32), dropout=(0.2, 0.0), epochs=150, l
 # Helpers -----------------------------------------------------------------
 
 
-def n_shards_for(spark: SparkSession, rows: int, rows_per_shard: int = 2_000) -> int:
-    return max(1, min(spark.sparkContext.defaultParallelism, -(-rows // rows_per_shard)))
-
+def shards_of(df: DataFrame) -> DataFrame:
+    """Training shards of ``df``, as many as ``spark.learnlytics.trainingShards`` says (8 when unset).
 
-def shards_of(df: DataFrame, rows: int | None = None) -> DataFrame:
-    rows = df.count() if rows is None else rows
-    return make_shards(df, KEY, n_shards_for(df.sparkSession, rows))
+    Mini-batch fits average their shards, so the number is part of the model:
+    it follows this setting alone, not the cluster or the table.
+    """
+    return make_shards(df, KEY, int(df.sparkSession.conf.get(SHARDS_SETTING, "8")))
 
 
 def history_frame(spark: SparkSession, history: list) -> DataFrame:
