@@ -109,7 +109,7 @@ class OrdinalEncoder:
         dictionary = self.dictionary
         if self.null_token is not None:
             df = df.withColumns({c: F.coalesce(text_or_null(c), F.lit(self.null_token)) for c in self.columns})
-        small = dictionary.count() <= joins.BROADCAST_ROW_LIMIT
+        small = joins.fits_broadcast(dictionary)
         if not small and key is not None and self.columns:
             return self._transform_long(df, dictionary, suffix, key)
         out = df

@@ -12,8 +12,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from learnlytics.functions.missing import is_non_finite
 from learnlytics.operators.joins import join_small
@@ -457,31 +460,39 @@ def residual_histogram(pairs: DataFrame, group_cols: Sequence[str], value: str =
 def residual_density(pairs: DataFrame, group_cols: Sequence[str], value: str = "residual", points: int = 200) -> DataFrame:
     """Gaussian kernel density on ``points`` grid points per group (Scott-style bandwidth).
 
-    Every residual adds its kernel to every grid point; partial aggregation
-    sums per grid point before the shuffle, so the shuffle is ``points`` rows
-    per group and partition.
+    Each Arrow batch adds up its residuals' kernels on the grid with NumPy, so
+    only ``points`` sums per group and batch are shuffled.
     """
     stats = pairs.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n"),
         F.min(value).alias("lo"),
         F.max(value).alias("hi"),
-        F.stddev_samp(value).alias("sd"),
-    )
-    stats = stats.withColumn("h", F.col("sd") * F.pow(F.col("n").cast("double"), -0.2)).where(
-        (F.col("n") >= 2) & (F.col("h") > 0)
-    )
-    joined = join_small(pairs.select(*group_cols, value), stats, list(group_cols))
-    grid_x = F.col("lo") + F.col("k") * (F.col("hi") - F.col("lo")) / (points - 1)
-    cells = joined.select(*group_cols, "n", "h", "lo", "hi", value, F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k"))
-    kernel = F.exp(-F.pow(grid_x - F.col(value), 2) / (2 * F.col("h") * F.col("h")))
-    dens = cells.groupBy(*group_cols, "k").agg(
-        F.sum(kernel).alias("s"), F.first("n").alias("n"), F.first("h").alias("h"), F.first("lo").alias("lo"), F.first("hi").alias("hi")
-    )
-    return dens.select(
+        F.stddev_samp(value).alias("h"),
+    )
+    stats = stats.withColumn("h", F.col("h") * F.pow(F.col("n").cast("double"), -0.2)).where("n >= 2 and h > 0")
+    stats = materialize(stats)
+    joined = join_small(pairs.select(*group_cols, F.col(value).alias("_x")), stats, list(group_cols))
+    joined = joined.select(*group_cols, "lo", "hi", "h", "_x")
+    steps = np.arange(points)
+
+    def kernel_sums(batches):
+        for pdf in batches:
+            rows = []
+            for key, part in pdf.groupby(list(group_cols), dropna=False, sort=False):
+                lo, hi, h = part[["lo", "hi", "h"]].iloc[0]
+                grid = lo + steps * (hi - lo) / (points - 1)
+                sums = np.exp(-((grid - part["_x"].to_numpy()[:, None]) ** 2) / (2 * h * h)).sum(axis=0)
+                rows.append((*key, sums))
+            yield pd.DataFrame(rows, columns=[*group_cols, "_sums"])
+
+    schema = StructType([*joined.select(*group_cols).schema.fields, StructField("_sums", ArrayType(DoubleType()))])
+    partial = joined.mapInPandas(kernel_sums, schema).select(*group_cols, F.posexplode("_sums").alias("point", "_s"))
+    sums = partial.groupBy(*group_cols, "point").agg(F.sum("_s").alias("_s"))
+    return join_small(sums, stats, list(group_cols)).select(
         *group_cols,
-        F.col("k").cast("int").alias("point"),
-        grid_x.alias("x"),
-        (F.col("s") / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))).alias("density"),
+        "point",
+        (F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / (points - 1)).alias("x"),
+        (F.col("_s") / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))).alias("density"),
     )
 
 

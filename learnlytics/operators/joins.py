@@ -1,9 +1,9 @@
 """Joins against small, aggregated tables.
 
-A side is broadcast only after its row count has been checked; above the
-limit the join is left to Spark's shuffle join (and AQE's runtime choice).
-The small side is written once to the shared folder and counted there, so it
-is computed once and holds no executor memory afterwards.
+A side is broadcast only after its bytes have been added up; above the limit
+the join is left to Spark's shuffle join (and AQE's runtime choice). The small
+side is written once to the shared folder and measured there, so it is
+computed once and holds no executor memory afterwards.
 """
 
 from __future__ import annotations
@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from learnlytics.session import materialize
 
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the rows, written as JSON text, stay within ``BROADCAST_BYTES``."""
+    size = F.octet_length(F.to_json(F.struct("*")))
+    return (df.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` when its size is checked to be small."""
     small = materialize(small)
-    if small.count() <= limit:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
+    return big.join(F.broadcast(small) if fits_broadcast(small) else small, on, how)

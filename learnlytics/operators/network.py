@@ -2,8 +2,8 @@
 
 A registered network is a row of ``models`` (inputs, standardisation, layer
 sizes, output kind) plus its parameters in ``model_weights``. Networks are
-small next to the data they score, so they are collected once (their size is
-checked), broadcast, and applied to Arrow batches with NumPy inside
+small next to the data they score, so they are collected in groups of bounded
+size, broadcast, and applied to Arrow batches with NumPy inside
 ``mapInPandas``: one matrix product per layer per batch.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BN_EPSILON = 1e-3
-MAX_PARAMETERS = 50_000_000
+GROUP_PARAMETERS = 50_000_000
 
 
 @dataclass
@@ -116,13 +117,10 @@ WEIGHT_SCHEMA = "model_id long, layer int, param string, shape array<int>, weigh
 
 
 def load_networks(models: DataFrame, weights: DataFrame, model_ids: Sequence[int] | None = None) -> list[Network]:
-    """Collect registered networks; raises when their parameters exceed ``MAX_PARAMETERS``."""
+    """Collect registered networks, all or those of ``model_ids``."""
     if model_ids is not None:
         models = models.where(F.col("model_id").isin(list(model_ids)))
         weights = weights.where(F.col("model_id").isin(list(model_ids)))
-    size = weights.agg(F.sum(F.size("weights")).alias("n")).first()["n"] or 0
-    if size > MAX_PARAMETERS:
-        raise ValueError(f"networks hold {size} parameters, above the broadcast limit {MAX_PARAMETERS}")
     params: dict[int, dict[int, dict[str, np.ndarray]]] = {}
     for r in weights.dropDuplicates(["model_id", "layer", "param"]).collect():
         arr = np.asarray(r["weights"], dtype=np.float64).reshape(r["shape"])
@@ -175,7 +173,7 @@ def score(df: DataFrame, nets: Sequence[Network], keep: Sequence[str], features_
     def apply(batches):
         networks = shared.value
         for pdf in batches:
-            if pdf.empty:
+            if pdf.empty or not networks:
                 continue
             parts = []
             for net in networks:
@@ -207,6 +205,20 @@ def score(df: DataFrame, nets: Sequence[Network], keep: Sequence[str], features_
     )
 
 
+def score_registered(df: DataFrame, models: DataFrame, weights: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``score`` under every registered network, loading about ``GROUP_PARAMETERS`` parameters at a time."""
+    sizes = weights.groupBy("model_id").agg(F.sum(F.size("weights")).alias("n"))
+    groups, room = [], 0
+    for r in models.select("model_id").distinct().join(sizes, "model_id").orderBy("model_id").collect():
+        if not groups or r["n"] > room:
+            groups.append([])
+            room = GROUP_PARAMETERS
+        groups[-1].append(r["model_id"])
+        room -= r["n"]
+    scored = [score(df, load_networks(models, weights, ids), keep) for ids in groups]
+    return reduce(DataFrame.unionByName, scored) if scored else score(df, [], keep)
+
+
 def feature_importance(models: DataFrame, weights: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` inputs per network by mean absolute first-layer weight, ties by name.
 

@@ -8,23 +8,20 @@ from pyspark.sql import functions as F
 from learnlytics.functions.missing import is_non_finite
 from learnlytics.operators import evaluate as ev
 from learnlytics.operators import features as feat
-from learnlytics.operators.network import feature_importance, load_networks, score
+from learnlytics.operators.network import feature_importance, score_registered
 from learnlytics.plans.features import read_current
 from learnlytics.schema import KEY, TARGETS
-from learnlytics.session import run_dir
+from learnlytics.session import materialize, run_dir
 from learnlytics.sources.tables import read_table
 
 
-def registered(spark: SparkSession, data_dir: str, model_ids=None, task: str | None = None):
+def scores(spark: SparkSession, data_dir: str, task: str | None = None) -> DataFrame:
+    """Current enrolments under every registered network, or those of one task."""
     models = read_table(spark, data_dir, "models")
     if task is not None:
         models = models.where(F.col("task") == task)
-    return load_networks(models, read_table(spark, data_dir, "model_weights"), model_ids)
-
-
-def scores(spark: SparkSession, data_dir: str, task: str | None = None) -> DataFrame:
-    nets = registered(spark, data_dir, task=task)
-    return score(read_current(spark, data_dir), nets, [KEY]).select("model_id", KEY, "output", "value")
+    scored = score_registered(read_current(spark, data_dir), models, read_table(spark, data_dir, "model_weights"), [KEY])
+    return scored.select("model_id", KEY, "output", "value")
 
 
 def score_stored_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +45,7 @@ def evaluate_stored_classifier_job(spark: SparkSession, data_dir: str) -> DataFr
         .where(F.col("label").isNotNull() & F.col("value").isNotNull())
         .withColumn("predicted", ev.threshold("value"))
     )
+    rows = materialize(rows.select("model_id", "label", "value", "predicted"))
     counts = ev.confusion_counts(rows, ["model_id"])
     metrics = ev.binary_metrics(counts, ["model_id"]).join(
         counts.select("model_id", (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).cast("bigint").alias("n")),

@@ -26,7 +26,7 @@ from learnlytics.operators.split import holdout_split
 from learnlytics.operators.train import FitCheckpoint, NetSpec, fit, from_network, make_shards, to_network
 from learnlytics.plans.features import read_current
 from learnlytics.plans.prepare import PreparationState, prepare, write_prepared
-from learnlytics.schema import CATEGORICAL_COLUMNS, KEY, NUMERIC_COLUMNS, NUMERIC_FEATURES, SEED, TARGETS
+from learnlytics.schema import CATEGORICAL_COLUMNS, DATE_COLUMN, KEY, NUMERIC_COLUMNS, NUMERIC_FEATURES, SEED, TARGETS
 from learnlytics.session import materialize, run_dir
 from learnlytics.sources.tables import read_table
 
@@ -205,22 +205,54 @@ def train_completion_classifier_job(spark: SparkSession, data_dir: str) -> DataF
 # Notebook-style fits on an 80/20 split ----------------------------------------------
 
 
-def coded_enrolments(spark: SparkSession, data_dir: str, with_label: bool) -> DataFrame:
-    """Current enrolments with numbers median-filled and every text feature coded by rank."""
+CODED_COLUMNS = CATEGORICAL_COLUMNS + [DATE_COLUMN]
+
+
+def coded_enrolments(spark: SparkSession, data_dir: str, with_label: bool, repair: bool = False) -> DataFrame:
+    """Current enrolments with numbers median-filled and every text feature coded by rank.
+
+    ``with_label`` keeps labelled rows only; ``repair`` first derives the label
+    from the quiz score when the table has fewer than two classes.
+    """
     current = materialize(read_current(spark, data_dir))
     filled = fit_median(current, NUMERIC_COLUMNS).transform(current)
-    filled = fit_mode(filled, CATEGORICAL_COLUMNS).transform(filled)
+    filled = fit_mode(filled, CODED_COLUMNS).transform(filled)
     filled = materialize(filled)
-    coded = OrdinalEncoder.fit(filled, CATEGORICAL_COLUMNS).transform(filled, key=KEY)
+    coded = OrdinalEncoder.fit(filled, CODED_COLUMNS).transform(filled, key=KEY)
     if with_label:
-        coded = feat.with_label(coded).where(F.col("label").isNotNull())
+        coded = feat.with_label(coded)
+        coded = (feat.repair_label(coded) if repair else coded).where(F.col("label").isNotNull())
     return materialize(holdout_split(coded, KEY, 0.2, seed=SEED))
 
 
-def train_scaled_regressor(spark: SparkSession, data_dir: str, out: str | None = None):
+@dataclass
+class ScaledRegressor:
+    """A regressor on standardised inputs and targets, with the rows it was fitted and tested on."""
+
+    network: Network
+    scaler: Standardizer  # of the targets
+    data: DataFrame
+    metrics: DataFrame | None = None
+
+    def compare(self, rows: DataFrame) -> DataFrame:
+        """Actual and predicted value, in original units, per student of ``rows`` (from ``data``) and target."""
+        targets = self.network.target_names
+        back = [
+            F.when(F.col("output") == t, F.col("value") * F.lit(self.scaler.stds[t] or 1.0) + F.lit(self.scaler.means[t]))
+            for t in targets
+        ]
+        scored = score(rows, [self.network], [KEY], features_col="features").withColumn("value", F.coalesce(*back))
+        pairs = scored.join(long_actuals(rows, targets), [KEY, "output"])
+        return pairs.where("value is not null and actual is not null").select(
+            KEY, F.col("output").alias("target"), "actual", F.col("value").alias("predicted"),
+            (F.col("actual") - F.col("value")).alias("residual"),
+        )
+
+
+def train_scaled_regressor(spark: SparkSession, data_dir: str, out: str | None = None) -> ScaledRegressor:
     out = out or run_dir(spark, "scaled_regressor")
     targets = TARGETS + ["Assignments_Submitted"]
-    features = [c for c in NUMERIC_FEATURES if c not in targets] + CATEGORICAL_COLUMNS
+    features = [c for c in NUMERIC_FEATURES if c not in targets] + CODED_COLUMNS
     coded = coded_enrolments(spark, data_dir, with_label=False)
     train_rows = coded.where(F.col("split") == "train")
     fx = Standardizer.fit_expressions(train_rows, {c: F.col(c).cast("double") for c in features})
@@ -241,28 +273,22 @@ def train_scaled_regressor(spark: SparkSession, data_dir: str, out: str | None =
         [("feature", c, fx.means[c], fx.stds[c]) for c in features] + [("target", c, ty.means[c], ty.stds[c]) for c in targets],
         "kind string, column string, mean double, std double",
     ).write.mode("overwrite").parquet(f"{out}/scaling")
-    history = history_frame(spark, res.history)
-    history.write.mode("overwrite").parquet(f"{out}/history")
-    test = data.where(F.col("split") == "test")
-    scored = score(test, [net], [KEY], features_col="features")
-    back = F.col("value") * F.lit(1.0)
-    for t in targets:
-        s = ty.stds[t] or 1.0
-        back = F.when(F.col("output") == t, F.col("value") * F.lit(s) + F.lit(ty.means[t])).otherwise(back)
-    scored = scored.withColumn("value", back)
-    metrics = materialize(regression_test_metrics(scored, long_actuals(test, targets)))
-    metrics.write.mode("overwrite").option("header", True).csv(f"{out}/metrics")
-    return metrics, scored, test, net, history
+    history_frame(spark, res.history).write.mode("overwrite").parquet(f"{out}/history")
+    run = ScaledRegressor(net, ty, data)
+    errors = ev.regression_metrics(run.compare(data.where(F.col("split") == "test")), ["target"])
+    run.metrics = materialize(errors.select("target", "mse", "rmse", "mae", "r2"))
+    run.metrics.write.mode("overwrite").option("header", True).csv(f"{out}/metrics")
+    return run
 
 
 def train_scaled_regressor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-target regressor on standardised targets; test error in original units."""
-    return train_scaled_regressor(spark, data_dir)[0]
+    return train_scaled_regressor(spark, data_dir).metrics
 
 
-def fullbatch_data(spark: SparkSession, data_dir: str):
-    features = NUMERIC_FEATURES + CATEGORICAL_COLUMNS
-    coded = coded_enrolments(spark, data_dir, with_label=True)
+def fullbatch_data(spark: SparkSession, data_dir: str, repair: bool = False):
+    features = NUMERIC_FEATURES + CODED_COLUMNS
+    coded = coded_enrolments(spark, data_dir, with_label=True, repair=repair)
     fx = Standardizer.fit_expressions(coded.where(F.col("split") == "train"), {c: F.col(c).cast("double") for c in features})
     data = coded.select(
         KEY, "split", "label",
@@ -389,27 +415,40 @@ def run_experiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_experiment(spark, read_current(spark, data_dir))
 
 
-def regression_workflow_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regression notebook run: five-target regressor, test errors, residual tables written."""
-    out = run_dir(spark, "regression_workflow")
-    metrics, scored, test, net, _ = train_scaled_regressor(spark, data_dir, out)
-    actual = long_actuals(test, net.target_names)
-    pairs = scored.join(actual, [KEY, "output"]).select(
-        KEY, F.col("output").alias("target"), "actual", F.col("value").alias("predicted"),
-        (F.col("actual") - F.col("value")).alias("residual"),
-    ).where(F.col("actual").isNotNull() & F.col("predicted").isNotNull())
-    pairs = materialize(pairs)
+def regression_workflow(spark: SparkSession, data_dir: str, out: str, students: DataFrame | None = None) -> DataFrame:
+    """Train the five-target regressor and write its residual tables under ``out``.
+
+    ``record_comparison`` there holds actual against predicted grades of the
+    chosen ``students`` (a DataFrame of Student_ID), whatever their split; of
+    all students when none are chosen.
+    """
+    run = train_scaled_regressor(spark, data_dir, out)
+    chosen = run.data if students is None else run.data.join(students.select(KEY).distinct(), KEY, "left_semi")
+    run.compare(chosen).write.mode("overwrite").parquet(f"{out}/record_comparison")
+    pairs = materialize(run.compare(run.data.where(F.col("split") == "test")))
     pairs.write.mode("overwrite").parquet(f"{out}/residuals")
     ev.residual_range(pairs, ["target"]).write.mode("overwrite").parquet(f"{out}/residual_range")
     ev.residual_histogram(pairs, ["target"]).write.mode("overwrite").parquet(f"{out}/residual_histogram")
     ev.residual_density(pairs, ["target"]).write.mode("overwrite").parquet(f"{out}/residual_density")
-    return metrics
+    return run.metrics
+
+
+def regression_workflow_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw enrolments to a five-target regressor: test errors returned, residuals and comparisons written."""
+    return regression_workflow(spark, data_dir, run_dir(spark, "regression_workflow"))
 
 
 def classification_workflow_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classification notebook run: staged two-logit classifiers, their report and feature importance."""
-    out = run_dir(spark, "classification_workflow")
-    features, data = fullbatch_data(spark, data_dir)
+    """From raw enrolments to staged completion classifiers: the last one's report returned, the rest written."""
+    return classification_workflow(spark, data_dir, run_dir(spark, "classification_workflow"))
+
+
+def classification_workflow(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Train staged two-logit classifiers; write models, histories, confusion matrix, log loss and importance under ``out``.
+
+    A table with one class only gets its label from the quiz score.
+    """
+    features, data = fullbatch_data(spark, data_dir, repair=True)
     data = materialize(data)
     first_spec = fullbatch_classifier_spec(epochs=20, weight_decay=0.0)
     first, _ = fullbatch_fit(spark, features, data, first_spec, out, name="completion_classifier", model_id=1)
@@ -422,6 +461,7 @@ def classification_workflow_job(spark: SparkSession, data_dir: str) -> DataFrame
     test = data.where(F.col("split") == "test")
     scored = score(test, [net], [KEY], features_col="features").join(test.select(KEY, "label"), KEY)
     rows = scored.withColumn("predicted", ev.threshold("value")).withColumn("g", F.lit(1))
+    ev.log_loss(rows, ["g"], score="value").drop("g").write.mode("overwrite").parquet(f"{out}/log_loss")
     counts = ev.confusion_counts(rows, ["g"])
     ev.confusion_matrix(counts, ["g"]).drop("g").write.mode("overwrite").parquet(f"{out}/confusion_matrix")
     models, weights = networks_to_tables(spark, [net])

@@ -1,6 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from learnlytics.operators import network
 from learnlytics.operators.network import load_networks, score
 from learnlytics.plans import networks as npl
 from learnlytics.sources.tables import read_table
@@ -72,3 +73,16 @@ def test_stored_model_evaluations(spark, sf001):
     reg = npl.evaluate_stored_regressor_job(spark, sf001).collect()
     assert {(r["model_id"]) for r in reg} == {7101, 7103}
     assert all(abs(r["rmse"] ** 2 - r["mse"]) < 1e-9 for r in reg)
+
+
+def test_large_registries_are_scored_in_groups(spark, sf001, monkeypatch):
+    models, weights = read_table(spark, sf001, "models"), read_table(spark, sf001, "model_weights")
+    df = read_table(spark, sf001, "enrolments").limit(50)
+    loads = []
+    load = network.load_networks
+    monkeypatch.setattr(network, "load_networks", lambda m, w, ids: loads.append(ids) or load(m, w, ids))
+    monkeypatch.setattr(network, "GROUP_PARAMETERS", 1)
+    apart = network.score_registered(df, models, weights, ["Student_ID"])
+    assert len(loads) == 5 and all(len(ids) == 1 for ids in loads)
+    together = score(df, load(models, weights), ["Student_ID"])
+    assert apart.exceptAll(together).isEmpty() and together.exceptAll(apart).isEmpty()

@@ -127,7 +127,7 @@ def test_ordinal_codes_same_on_both_join_paths(spark, monkeypatch):
     )
     enc = OrdinalEncoder.fit(df, ["City", "Level"])
     small = {r["Student_ID"]: r["codes"] for r in enc.transform_map(df, key="Student_ID").collect()}
-    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     large = {r["Student_ID"]: r["codes"] for r in enc.transform_map(df, key="Student_ID").collect()}
     assert small == large
     assert small["k1"] == {"City": 1, "Level": 2} and small["k2"] == {"City": 0, "Level": 1}

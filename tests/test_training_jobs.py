@@ -5,6 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from learnlytics.plans import training as tp
+from learnlytics.plans.features import read_current
 
 
 def test_grade_regressor_quality_and_selection(spark, sf001):
@@ -51,3 +52,28 @@ def test_run_experiment_report(spark, data_root):
     for t in ["Project_Grade", "Quiz_Score_Avg", "Progress_Percentage", "Satisfaction_Rating"]:
         assert math.isclose(metrics[("regression", f"{t}.rmse")] ** 2, metrics[("regression", f"{t}.mse")])
     assert ("regression", "mean_r2") in metrics
+
+
+def test_regression_workflow_compares_chosen_students(spark, data_root, tmp_path):
+    data_dir, out = f"{data_root}/sf0.001", str(tmp_path)
+    students = read_current(spark, data_dir).select("Student_ID").orderBy("Student_ID").limit(3)
+    metrics = {r["target"]: r for r in tp.regression_workflow(spark, data_dir, out, students).collect()}
+    assert len(metrics) == 5 and all(math.isclose(r["rmse"], math.sqrt(r["mse"])) for r in metrics.values())
+    compared = spark.read.parquet(f"{out}/record_comparison").collect()
+    assert len(compared) == 15
+    # In original units: the actual grades are those of the table.
+    grade = {r["Student_ID"]: r["Project_Grade"] for r in read_current(spark, data_dir).collect()}
+    for r in compared:
+        assert r["residual"] == r["actual"] - r["predicted"]
+        if r["target"] == "Project_Grade" and grade[r["Student_ID"]] is not None:
+            assert r["actual"] == grade[r["Student_ID"]]
+    assert spark.read.parquet(f"{out}/residual_density").count() == 1000
+
+
+def test_classification_workflow_repairs_one_class_labels(spark, data_root, tmp_path):
+    rows = spark.read.parquet(f"{data_root}/sf0.001/enrolments.parquet").withColumn("Completed", F.lit("Not Completed"))
+    rows.write.parquet(f"{tmp_path}/data/enrolments.parquet")
+    report = tp.classification_workflow(spark, f"{tmp_path}/data", f"{tmp_path}/out")
+    support = {r["row"]: r["support"] for r in report.collect()}
+    assert support["0"] > 0 and support["1"] > 0
+    assert spark.read.parquet(f"{tmp_path}/out/log_loss").first()["log_loss"] > 0
