@@ -1,15 +1,17 @@
 """Command line: run one job over a data folder and write or show its result.
 
-    python -m learnlytics JOB DATA_FOLDER [--out PATH] [--show N] [--master URL]
+    python -m learnlytics JOB DATA_FOLDER [--out PATH] [--show N] [--work PATH] [--master URL]
 
 JOB is a job name such as ``group_counts``, ``prepare_enrolments`` or
-``run_experiment``; ``python -m learnlytics --list`` prints them all.
+``run_experiment``; ``python -m learnlytics --list`` prints them all. Fits,
+streams and the ingest continue from the ``--work`` folder of an earlier run.
 """
 
 from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 
 MODULES = [
     "learnlytics.plans.exploration",
@@ -40,6 +42,7 @@ def main(argv=None) -> None:
     parser.add_argument("data", nargs="?", help="folder holding the tables")
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    parser.add_argument("--work", help="folder for the job's state; a later run with the same one continues from it")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
@@ -52,7 +55,10 @@ def main(argv=None) -> None:
     from learnlytics.session import build_session
 
     spark = build_session(args.master)
-    result = available[args.job](spark, args.data)
+    job = available[args.job]
+    if args.work and "out" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} keeps no state to continue from")
+    result = job(spark, args.data, **({"out": args.work} if args.work else {}))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from learnlytics.operators import profile
 from learnlytics.session import run_dir
-from learnlytics.sources.csv_lines import accepted_records, parse_lines, quarantined_lines
+from learnlytics.sources.csv_lines import accepted_records, parse_lines
+from learnlytics.sources.tables import read_if_written
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
@@ -16,30 +18,32 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).parquet(f"{data_dir.rstrip('/')}/enrolment_lines.parquet")
 
 
-def ingest(lines: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Parse lines once, write accepted records and quarantined lines; return both paths."""
-    parsed = parse_lines(lines)
-    accepted, quarantine = f"{out_dir}/records", f"{out_dir}/quarantine"
-    parsed.write.mode("overwrite").parquet(f"{out_dir}/parsed")
-    spark = lines.sparkSession
-    written = spark.read.parquet(f"{out_dir}/parsed")
-    accepted_records(written).write.mode("overwrite").parquet(accepted)
-    quarantined_lines(written).write.mode("overwrite").parquet(quarantine)
-    return accepted, quarantine
+def ingest(lines: DataFrame, out: str) -> DataFrame:
+    """Parse the lines of files that ``out`` doesn't hold yet, add them to it and return all its parsed lines.
 
+    Accepted records and quarantined lines are partitions of one table, added
+    in one write. A run that stops before the write ends leaves nothing
+    behind, so the next one takes the same files again.
+    """
+    status = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
+    # Accepted records hold everything in their fields.
+    parsed = parse_lines(lines).withColumns({"line": F.when(F.col("reason").isNotNull(), F.col("line")), "status": status})
+    before = read_if_written(lines.sparkSession, out, parsed.schema)
+    finished = before.select("file_name").distinct()
+    parsed.join(finished, "file_name", "left_anti").write.mode("append").partitionBy("status").parquet(out)
+    return lines.sparkSession.read.schema(parsed.schema).parquet(out)
 
-def ingest_enrolment_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def ingest_enrolment_csv_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Typed enrolment records from landed CSV lines; malformed lines are quarantined."""
-    out = run_dir(spark, "ingest")
-    accepted, _ = ingest(read_lines(spark, data_dir), out)
-    return spark.read.parquet(accepted)
+    parsed = ingest(read_lines(spark, data_dir), f"{out or run_dir(spark, 'ingest')}/lines")
+    return accepted_records(parsed.where("status = 'accepted'"))
 
 
 def explore_enrolments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exploration of a landed export: profile, type counts and value counts written; group counts returned."""
     out = run_dir(spark, "explore")
-    accepted, _ = ingest(read_lines(spark, data_dir), out)
-    records = spark.read.parquet(accepted).drop("file_name", "line_no")
+    records = ingest_enrolment_csv_job(spark, data_dir, out).drop("file_name", "line_no")
     profile.column_profile(records).write.mode("overwrite").parquet(f"{out}/column_profile")
     profile.type_distribution(records).write.mode("overwrite").parquet(f"{out}/type_distribution")
     profile.value_counts(records, ["Course_Name", "Category"]).write.mode("overwrite").parquet(f"{out}/value_counts")

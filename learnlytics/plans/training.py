@@ -152,14 +152,14 @@ def train_grade_regressor(spark: SparkSession, data_dir: str, out: str | None =
     return TrainedRun(out, state, best, final, history, metrics, res)
 
 
-def train_grade_regressor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_grade_regressor_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Four-target grade regressor; test-split error per target."""
-    return train_grade_regressor(spark, data_dir).metrics
+    return train_grade_regressor(spark, data_dir, out).metrics
 
 
-def train_with_early_stopping_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_with_early_stopping_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Grade regressor fit with per-epoch validation, early stopping and rate halving; its selection summary."""
-    run = train_grade_regressor(spark, data_dir)
+    run = train_grade_regressor(spark, data_dir, out)
     r = run.result
     row = (int(r.epochs_run), int(r.best_epoch), float(r.best_value), float(r.final_lr))
     return spark.createDataFrame([row], "epochs_run int, best_epoch int, best_val_loss double, final_lr double")
@@ -197,12 +197,12 @@ def train_completion_classifier(spark: SparkSession, data_dir: str, out: str | N
     return TrainedRun(out, state, best, final, history, metrics, res)
 
 
-def train_completion_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_completion_classifier_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Class-weighted completion classifier; test accuracy, precision, recall, F1 and AUC."""
-    return train_completion_classifier(spark, data_dir).metrics
+    return train_completion_classifier(spark, data_dir, out).metrics
 
 
-# Notebook-style fits on an 80/20 split ----------------------------------------------
+# Fits on an 80/20 split ----------------------------------------------
 
 
 CODED_COLUMNS = CATEGORICAL_COLUMNS + [DATE_COLUMN]
@@ -281,9 +281,9 @@ def train_scaled_regressor(spark: SparkSession, data_dir: str, out: str | None =
     return run
 
 
-def train_scaled_regressor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_scaled_regressor_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Five-target regressor on standardised targets; test error in original units."""
-    return train_scaled_regressor(spark, data_dir).metrics
+    return train_scaled_regressor(spark, data_dir, out).metrics
 
 
 def fullbatch_data(spark: SparkSession, data_dir: str, repair: bool = False):

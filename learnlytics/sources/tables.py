@@ -6,6 +6,7 @@ so Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,3 +17,13 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Lazily read table ``name`` from ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_if_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet rows at ``path``, or none when an earlier run hasn't written it."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -2,9 +2,10 @@
 
 Each stream function takes a streaming DataFrame and folder paths and runs
 until everything available is processed; started again with the same
-checkpoint folder it resumes where it stopped. Keyed state (the latest row
-per student, seen versions, counts, per-run epochs) lives in Spark's state
-store, checkpointed with the query.
+checkpoint folder it resumes where it stopped. Keyed state (seen versions,
+counts, per-run epochs) lives in Spark's state store, checkpointed with the
+query. Each job takes a folder ``out`` for its table and checkpoint: called
+again with the same one, it processes only what has arrived since.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from learnlytics.operators import evaluate as ev
+from learnlytics.operators.current import latest_per_key
 from learnlytics.operators.network import load_networks, score
 from learnlytics.schema import KEY
 from learnlytics.session import run_dir
@@ -47,9 +49,9 @@ def ingest_lines_stream(lines: DataFrame, out: str, checkpoint: str) -> None:
     run_to_end(lines, checkpoint, write, name=None)
 
 
-def stream_ingest_enrolment_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_enrolment_csv_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Typed records from streamed export lines; exactly the batch ingest's rows at the end."""
-    out = run_dir(spark, "stream_ingest")
+    out = out or run_dir(spark, "stream_ingest")
     schema = source_schema(spark, data_dir, "enrolment_lines")
     ingest_lines_stream(table_stream(spark, data_dir, "enrolment_lines", schema), out, f"{out}/_checkpoint")
     return read_batches(spark, f"{out}/records").drop(BATCH)
@@ -58,26 +60,34 @@ def stream_ingest_enrolment_csv_job(spark: SparkSession, data_dir: str) -> DataF
 # Current enrolments ------------------------------------------------------------------
 
 
-def latest_rows(stream: DataFrame, key: str = KEY, version: str = "ingested_at") -> DataFrame:
-    """Streaming aggregate: per key, the row with the greatest version seen so far."""
-    cols = stream.columns
-    order = F.struct(F.col(version), *[F.col(c) for c in cols if c not in (key, version)])
-    agg = stream.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_row"))
-    return agg.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+def current_enrolments_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
+    """Merge every batch into the current table at ``out``, which holds one row per student.
+
+    The table has two copies. A batch reads the newer one and replaces the
+    older, so a batch that stops halfway is repeated from intact rows.
+    """
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        rows = batch
+        if batch_id > 0:
+            newer = batch.sparkSession.read.parquet(f"{out}/copy={(batch_id - 1) % 2}")
+            rows = newer.drop(BATCH).unionByName(batch)
+        merged = latest_per_key(rows, KEY, "ingested_at").withColumn(BATCH, F.lit(batch_id))
+        merged.write.mode("overwrite").parquet(f"{out}/copy={batch_id % 2}")
 
-def current_enrolments_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Keep the latest row per student; every batch writes the students it changed."""
-    run_to_end(latest_rows(stream), checkpoint, batch_writer(out), output_mode="update")
+    run_to_end(stream, checkpoint, merge)
 
 
 def read_current_table(spark: SparkSession, out: str) -> DataFrame:
-    return latest_by_batch(read_batches(spark, out), [KEY])
+    """The newer copy of the current table."""
+    copies = spark.read.parquet(out)
+    newest = copies.agg(F.max(BATCH)).first()[0]
+    return copies.where(F.col(BATCH).eqNullSafe(F.lit(newest))).drop(BATCH, "copy")
 
 
-def stream_current_enrolments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_enrolments_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Current enrolment table kept up to date from the streamed landing rows."""
-    out = run_dir(spark, "stream_current")
+    out = out or run_dir(spark, "stream_current")
     schema = source_schema(spark, data_dir, "enrolments")
     current_enrolments_stream(table_stream(spark, data_dir, "enrolments", schema), f"{out}/table", f"{out}/_checkpoint")
     return read_current_table(spark, f"{out}/table")
@@ -114,9 +124,9 @@ def course_daily_stream(stream: DataFrame, out: str, checkpoint: str, redelivery
     run_to_end(counts, checkpoint, batch_writer(out), output_mode="update")
 
 
-def stream_course_daily_enrolments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_course_daily_enrolments_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Running enrolment counts per course and landing day, re-deliveries counted once."""
-    out = run_dir(spark, "stream_daily")
+    out = out or run_dir(spark, "stream_daily")
     schema = source_schema(spark, data_dir, "enrolments")
     stream = table_stream(spark, data_dir, "enrolments", schema).select(KEY, "Course_ID", "ingested_at")
     course_daily_stream(stream, f"{out}/table", f"{out}/_checkpoint")
@@ -138,10 +148,10 @@ def score_stream(stream: DataFrame, net, out: str, checkpoint: str, redelivery_h
     run_to_end(rows, checkpoint, batch_writer(out), output_mode="append")
 
 
-def stream_score_enrolments_job(spark: SparkSession, data_dir: str, model_id: int = 7102) -> DataFrame:
+def stream_score_enrolments_job(spark: SparkSession, data_dir: str, model_id: int = 7102, out: str | None = None) -> DataFrame:
     """Completion probability and 0/1 prediction for each arriving enrolment version."""
     (net,) = load_networks(read_table(spark, data_dir, "models"), read_table(spark, data_dir, "model_weights"), [model_id])
-    out = run_dir(spark, "stream_scores")
+    out = out or run_dir(spark, "stream_scores")
     schema = source_schema(spark, data_dir, "enrolments")
     cols = [KEY, "ingested_at", *net.feature_names]
     stream = table_stream(spark, data_dir, "enrolments", schema).select(*cols)
@@ -220,9 +230,9 @@ def training_monitor_stream(stream: DataFrame, out: str, checkpoint: str) -> Non
     run_to_end(summary, checkpoint, batch_writer(out), output_mode="update")
 
 
-def stream_training_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_training_monitor_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Best epoch per training run, tracked live from the streamed training log."""
-    out = run_dir(spark, "stream_monitor")
+    out = out or run_dir(spark, "stream_monitor")
     schema = source_schema(spark, data_dir, "training_epochs")
     training_monitor_stream(table_stream(spark, data_dir, "training_epochs", schema), f"{out}/table", f"{out}/_checkpoint")
     latest = latest_by_batch(read_batches(spark, f"{out}/table"), ["run_id"])
@@ -240,9 +250,9 @@ def confusion_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
     run_to_end(counts, checkpoint, batch_writer(out), output_mode="update")
 
 
-def stream_confusion_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_confusion_matrix_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Confusion matrix per run, updated as test scores arrive."""
-    out = run_dir(spark, "stream_confusion")
+    out = out or run_dir(spark, "stream_confusion")
     schema = source_schema(spark, data_dir, "completion_scores")
     confusion_stream(table_stream(spark, data_dir, "completion_scores", schema), f"{out}/table", f"{out}/_checkpoint")
     counts = latest_by_batch(read_batches(spark, f"{out}/table"), ["run_id"])

@@ -1,6 +1,8 @@
 import contextlib
 import io
 
+import pytest
+
 from learnlytics.__main__ import jobs, main
 
 
@@ -16,3 +18,13 @@ def test_cli_lists_and_runs_jobs(spark, data_root, tmp_path):
     written = spark.read.parquet(target)
     assert written.columns == ["Category", "Course_Name", "is_total", "count"]
     assert written.where("is_total").count() == 1
+
+
+def test_cli_continues_from_a_work_folder(spark, data_root, tmp_path):
+    run = ["stream_confusion_matrix", f"{data_root}/sf0.001", "--work", str(tmp_path / "work"), "--out"]
+    for name in ("first", "second"):
+        main([*run, str(tmp_path / name)])
+    first, second = (spark.read.parquet(str(tmp_path / name)) for name in ("first", "second"))
+    assert first.count() > 0 and first.exceptAll(second).isEmpty() and second.exceptAll(first).isEmpty()
+    with pytest.raises(SystemExit):
+        main(["group_counts", f"{data_root}/sf0.001", "--work", str(tmp_path / "work")])

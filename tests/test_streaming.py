@@ -1,5 +1,6 @@
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from learnlytics.plans import evaluation as evp
@@ -13,7 +14,8 @@ from learnlytics.streaming.core import table_stream
 def _same(a, b):
     cols = a.columns
     def norm(r):
-        return tuple("NaN" if isinstance(x, float) and x != x else x for x in r)
+        # Matrix products round differently in batches of other sizes.
+        return tuple(("NaN" if x != x else round(x, 9)) if isinstance(x, float) else x for x in r)
 
     key = lambda r: tuple((x is None, str(x)) for x in r)
     left = sorted((norm(r) for r in a.collect()), key=key)
@@ -41,7 +43,7 @@ def test_stream_current_survives_restart(spark, sf001):
     sj.current_enrolments_stream(table_stream(spark, src, "enrolments", schema), f"{out}/table", ck)
     sj.current_enrolments_stream(table_stream(spark, src, "enrolments", schema), f"{out}/table", ck)
     final = sj.read_current_table(spark, f"{out}/table")
-    assert first <= final.count()
+    assert first <= final.count() == final.select("Student_ID").distinct().count()
     _same(final, fp.current_enrolments_job(spark, sf001))
 
 
@@ -83,3 +85,33 @@ def test_daily_counts_with_a_redelivery_horizon(spark, sf001):
         "Course_ID", "day", F.col("enrolments").cast("bigint")
     )
     _same(got, sj.stream_course_daily_enrolments_job(spark, sf001))
+
+
+@pytest.mark.parametrize(
+    "table, job, batch",
+    [
+        ("enrolments", sj.stream_current_enrolments_job, fp.current_enrolments_job),
+        ("enrolments", sj.stream_course_daily_enrolments_job, None),
+        ("enrolments", sj.stream_score_enrolments_job, None),
+        ("enrolment_lines", sj.stream_ingest_enrolment_csv_job, ip.ingest_enrolment_csv_job),
+        ("training_epochs", sj.stream_training_monitor_job, hp.best_epoch_per_run_job),
+        ("completion_scores", sj.stream_confusion_matrix_job, evp.confusion_matrix_job),
+        ("enrolment_lines", ip.ingest_enrolment_csv_job, None),
+    ],
+)
+def test_jobs_continue_with_new_files_of_a_table(spark, data_root, tmp_path, table, job, batch):
+    # The smallest folder has a single export file.
+    whole = f"{data_root}/sf0.01" if table == "enrolment_lines" else f"{data_root}/sf0.001"
+    data_dir, out = str(tmp_path / "data"), str(tmp_path / "out")
+    for other in ("models", "model_weights"):
+        spark.read.parquet(f"{whole}/{other}.parquet").write.parquet(f"{data_dir}/{other}.parquet")
+    rows = spark.read.parquet(f"{whole}/{table}.parquet")
+    # Rows of one export file arrive together.
+    half = F.xxhash64("file_name" if table == "enrolment_lines" else rows.columns[0]) % 2 == 0
+    rows.where(half).repartition(3).write.parquet(f"{data_dir}/{table}.parquet")
+    first = job(spark, data_dir, out=out).count()
+    rows.where(~half).repartition(2).write.mode("append").parquet(f"{data_dir}/{table}.parquet")
+    job(spark, data_dir, out=out)
+    final = job(spark, data_dir, out=out)
+    assert 0 < first < final.count()
+    _same(final, (batch or job)(spark, whole))
