@@ -12,10 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+BATCH = "_batch"
+
+
 def latest_per_key(df: DataFrame, keys: str | Sequence[str], version_col: str) -> DataFrame:
     """One row per key: the row with the greatest ``version_col``, columns unchanged.
 
@@ -27,3 +30,23 @@ def latest_per_key(df: DataFrame, keys: str | Sequence[str], version_col: str) -
     cols = df.columns
     latest = [F.max_by(c, version_col).alias(c) for c in cols if c not in keys and c != version_col]
     return df.groupBy(*keys).agg(F.max(version_col).alias(version_col), *latest).select(*cols)
+
+
+def upsert(rows: DataFrame, out: str, keys: str | Sequence[str], version_col: str, batch_id: int) -> None:
+    """Merge ``rows`` into the table of latest versions at ``out``; batches count up from 0.
+
+    The table has two copies. A batch reads the newer one and replaces the
+    older, so a batch that stops halfway is repeated from intact rows.
+    """
+    if batch_id > 0:
+        newer = rows.sparkSession.read.parquet(f"{out}/copy={(batch_id - 1) % 2}")
+        rows = newer.drop(BATCH).unionByName(rows)
+    merged = latest_per_key(rows, keys, version_col).withColumn(BATCH, F.lit(batch_id))
+    merged.write.mode("overwrite").parquet(f"{out}/copy={batch_id % 2}")
+
+
+def read_upserted(spark: SparkSession, out: str) -> DataFrame:
+    """The newer copy of a table that ``upsert`` keeps."""
+    copies = spark.read.parquet(out)
+    newest = copies.agg(F.max(BATCH)).first()[0]
+    return copies.where(F.col(BATCH).eqNullSafe(F.lit(newest))).drop(BATCH, "copy")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from learnlytics.functions.missing import finite_or_null
 from learnlytics.operators import features as feat
-from learnlytics.operators.current import latest_per_key
+from learnlytics.operators.current import BATCH, latest_per_key, read_upserted, upsert
 from learnlytics.schema import CALENDAR_FEATURES, DERIVED_FEATURES, DOUBLE_COLUMNS, KEY, NULL_TOKENS, TARGETS
-from learnlytics.sources.tables import read_table
+from learnlytics.session import materialize, run_dir
+from learnlytics.sources.tables import read_if_written, read_table, stored_state
 
 _TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
 
@@ -23,9 +24,16 @@ def read_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_enrolments(read_table(spark, data_dir, "enrolments"))
 
 
-def current_enrolments_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all delivered rows into one current row per student enrolment."""
-    return read_current(spark, data_dir)
+def current_enrolments_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Merge all delivered rows into one current row per student enrolment.
+
+    The rows are merged into the current table under ``out``, if an earlier run left one there.
+    """
+    table = f"{out or run_dir(spark, 'current')}/table"
+    rows = read_table(spark, data_dir, "enrolments")
+    done = read_if_written(spark, table, f"{BATCH} int").agg(F.max(BATCH)).first()[0]
+    upsert(rows, table, KEY, "ingested_at", 0 if done is None else done + 1)
+    return read_upserted(spark, table)
 
 
 CURRENT_SQL = """
@@ -77,9 +85,12 @@ FROM l, k
 """
 
 
-def parse_enrolment_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed enrolment date and whether it was ok, missing or invalid."""
-    return feat.with_parsed_date(read_current(spark, data_dir)).select(KEY, "enrollment_date", "status")
+def parse_enrolment_date_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Parsed enrolment date and whether it was ok, missing or invalid; rows per status are written too."""
+    parsed = materialize(feat.with_parsed_date(read_current(spark, data_dir)).select(KEY, "enrollment_date", "status"))
+    counts = parsed.groupBy("status").count()
+    counts.write.mode("overwrite").parquet(f"{out or run_dir(spark, 'dates')}/date_status")
+    return parsed
 
 
 def _parsed_sql() -> str:
@@ -112,10 +123,15 @@ FROM ({_parsed_sql()})
 """
 
 
-def days_since_enrolment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days from each enrolment to the table's latest enrolment date."""
+def days_since_enrolment_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Days from each enrolment to the table's latest enrolment date.
+
+    The date is kept under ``out``; a later run with the same folder measures against it.
+    """
     parsed = feat.with_parsed_date(read_current(spark, data_dir))
-    return feat.DateAnchor.fit(parsed).transform(parsed).select(KEY, "anchor", "Days_Since_Enrollment")
+    path = f"{out or run_dir(spark, 'days_since')}/anchor"
+    latest = stored_state(spark, path, "anchor date", lambda: parsed.agg(F.max("enrollment_date").alias("anchor")))
+    return feat.DateAnchor(latest.first()["anchor"]).transform(parsed).select(KEY, "anchor", "Days_Since_Enrollment")
 
 
 DAYS_SINCE_ENROLMENT_SQL = f"""

@@ -43,7 +43,7 @@ from learnlytics.schema import (
     TARGETS,
 )
 from learnlytics.session import materialize, run_dir
-from learnlytics.sources.tables import read_table
+from learnlytics.sources.tables import read_table, stored_state
 
 
 @dataclass
@@ -321,11 +321,22 @@ def dummy_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return enc.transform_map(filled).select(KEY, "dummies")
 
 
-def ordinal_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Codes of the ordinal columns (rank in binary order) as a map per student."""
-    plan = _plan(spark, data_dir)
+def ordinal_encode_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Codes of the ordinal columns (rank in binary order) as a map per student.
+
+    The dictionary is kept under ``out``; a later run with the same folder
+    codes by it, and values that it lacks get null.
+    """
     filled = _mode_filled(spark, data_dir)
-    enc = OrdinalEncoder.fit(filled, [c for c in CATEGORICAL_COLUMNS if plan[c] == "ordinal"])
+
+    def fit() -> DataFrame:
+        plan = _plan(spark, data_dir)
+        return OrdinalEncoder.fit(filled, [c for c in CATEGORICAL_COLUMNS if plan[c] == "ordinal"]).dictionary
+
+    path = f"{out or run_dir(spark, 'ordinal')}/dictionary"
+    dictionary = stored_state(spark, path, "column string, value string, code int", fit)
+    coded = {r["column"] for r in dictionary.select("column").distinct().collect()}
+    enc = OrdinalEncoder(dictionary, [c for c in CATEGORICAL_COLUMNS if c in coded])
     return enc.transform_map(filled, key=KEY).select(KEY, "codes")
 
 
@@ -336,11 +347,22 @@ def standardize_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return Standardizer.fit(filled, NUMERIC_FEATURES).transform(filled)
 
 
-def standardize_targets_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four regression targets, median-filled and standardised with their own statistics."""
+def standardize_targets_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The four regression targets, median-filled and standardised with their own statistics.
+
+    The statistics are kept under ``out``; a later run with the same folder scales by them.
+    """
     current = read_current(spark, data_dir)
     filled = materialize(fit_median(current, NUMERIC_COLUMNS).transform(current).select(KEY, *TARGETS))
-    return Standardizer.fit(filled, TARGETS).transform(filled)
+
+    def fit() -> DataFrame:
+        found = Standardizer.fit(filled, TARGETS)
+        return spark.createDataFrame([(t, found.means[t], found.stds[t]) for t in TARGETS], schema)
+
+    schema = "column string, mean double, std double"
+    rows = stored_state(spark, f"{out or run_dir(spark, 'targets')}/scaling", schema, fit).collect()
+    scaler = Standardizer({r["column"]: r["mean"] for r in rows}, {r["column"]: r["std"] for r in rows})
+    return scaler.transform(filled, TARGETS)
 
 
 def scaling_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

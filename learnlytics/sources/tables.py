@@ -6,6 +6,8 @@ so Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,3 +29,10 @@ def read_if_written(spark: SparkSession, path: str, schema) -> DataFrame:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
+
+
+def stored_state(spark: SparkSession, path: str, schema: str, fit: Callable[[], DataFrame]) -> DataFrame:
+    """Fitted state that an earlier run left at ``path``; without one, ``fit`` is called and its rows stored there."""
+    if read_if_written(spark, path, schema).isEmpty():
+        fit().write.mode("overwrite").parquet(path)
+    return spark.read.schema(schema).parquet(path)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from learnlytics.operators import evaluate as ev
-from learnlytics.operators.current import latest_per_key
+from learnlytics.operators.current import read_upserted, upsert
 from learnlytics.operators.network import load_networks, score
 from learnlytics.schema import KEY
 from learnlytics.session import run_dir
@@ -61,28 +61,8 @@ def stream_ingest_enrolment_csv_job(spark: SparkSession, data_dir: str, out: str
 
 
 def current_enrolments_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Merge every batch into the current table at ``out``, which holds one row per student.
-
-    The table has two copies. A batch reads the newer one and replaces the
-    older, so a batch that stops halfway is repeated from intact rows.
-    """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch
-        if batch_id > 0:
-            newer = batch.sparkSession.read.parquet(f"{out}/copy={(batch_id - 1) % 2}")
-            rows = newer.drop(BATCH).unionByName(batch)
-        merged = latest_per_key(rows, KEY, "ingested_at").withColumn(BATCH, F.lit(batch_id))
-        merged.write.mode("overwrite").parquet(f"{out}/copy={batch_id % 2}")
-
-    run_to_end(stream, checkpoint, merge)
-
-
-def read_current_table(spark: SparkSession, out: str) -> DataFrame:
-    """The newer copy of the current table."""
-    copies = spark.read.parquet(out)
-    newest = copies.agg(F.max(BATCH)).first()[0]
-    return copies.where(F.col(BATCH).eqNullSafe(F.lit(newest))).drop(BATCH, "copy")
+    """Merge every batch into the current table at ``out``, which holds one row per student."""
+    run_to_end(stream, checkpoint, lambda batch, batch_id: upsert(batch, out, KEY, "ingested_at", batch_id))
 
 
 def stream_current_enrolments_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -90,7 +70,7 @@ def stream_current_enrolments_job(spark: SparkSession, data_dir: str, out: str |
     out = out or run_dir(spark, "stream_current")
     schema = source_schema(spark, data_dir, "enrolments")
     current_enrolments_stream(table_stream(spark, data_dir, "enrolments", schema), f"{out}/table", f"{out}/_checkpoint")
-    return read_current_table(spark, f"{out}/table")
+    return read_upserted(spark, f"{out}/table")
 
 
 # Daily enrolments per course --------------------------------------------------------

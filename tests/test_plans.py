@@ -75,6 +75,6 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
 
 
 def test_aggregates_combine_before_the_shuffle(spark, sf001):
-    for job in [ex.group_counts_job, evp.confusion_matrix_job, fp.current_enrolments_job]:
+    for job in [ex.group_counts_job, evp.confusion_matrix_job, fp.read_current]:
         plan = plan_of(job(spark, sf001))
         assert "partial_" in plan
