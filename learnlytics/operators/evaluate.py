@@ -199,7 +199,7 @@ def roc_auc(rows: DataFrame, group_cols: Sequence[str], label: str = "label", sc
     score come from range-wise running totals in descending score order.
     """
     counts = materialize(score_counts(rows, group_cols, label, score))
-    return _auc_from_counts(counts, group_cols)
+    return auc_from_counts(counts, group_cols)
 
 
 def approx_roc_auc(
@@ -224,7 +224,7 @@ def approx_roc_auc(
     bound = binned.groupBy(*group_cols).agg(
         F.try_divide(F.sum(F.col("pos").cast("double") * F.col("neg")), 2.0 * F.sum("pos") * F.sum("neg")).alias("_bound")
     )
-    approx = _auc_from_counts(binned, group_cols)
+    approx = auc_from_counts(binned, group_cols)
     loose = bound.where(F.col("_bound") > tolerance).select(*group_cols)
     if loose.limit(1).count() == 0:
         return approx
@@ -234,7 +234,7 @@ def approx_roc_auc(
     return kept.unionByName(exact)
 
 
-def _auc_from_counts(counts: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+def auc_from_counts(counts: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Exact AUC from ``group..., score, pos, neg`` counts (ties count half)."""
     above = running_totals(counts, group_cols, ["score"], ["pos"], descending=True, inclusive=False, prefix="above_", written=True)
     agg = above.groupBy(*group_cols).agg(

@@ -23,7 +23,7 @@ from learnlytics.operators.impute import fit_median, fit_mode
 from learnlytics.operators.network import Network, feature_importance, load_networks, networks_to_tables, score
 from learnlytics.operators.scale import Standardizer
 from learnlytics.operators.split import holdout_split
-from learnlytics.operators.train import FitCheckpoint, NetSpec, fit, from_network, make_shards, to_network
+from learnlytics.operators.train import FitCheckpoint, NetSpec, evaluate_shards, fit, from_network, make_shards, to_network
 from learnlytics.plans.features import read_current
 from learnlytics.plans.prepare import PreparationState, prepare, write_prepared
 from learnlytics.schema import CATEGORICAL_COLUMNS, DATE_COLUMN, KEY, NUMERIC_COLUMNS, NUMERIC_FEATURES, SEED, TARGETS
@@ -309,8 +309,6 @@ def fullbatch_fit(spark, features, data, spec: NetSpec, out: str, initial=None,
 
 
 def test_logit_metrics(data: DataFrame, layers, spec: NetSpec) -> dict:
-    from learnlytics.operators.train import evaluate_shards
-
     test = shards_of(data.where(F.col("split") == "test"))
     metrics = evaluate_shards(test, layers, spec)
     test.unpersist()
@@ -373,6 +371,63 @@ def save_and_load_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Comparison of classifier designs ------------------------------------------
+
+
+@dataclass
+class Design:
+    """A classifier design and its training stages, each with a fresh optimizer."""
+
+    name: str
+    stages: list[NetSpec]
+
+
+CLASSIFIER_DESIGNS = [
+    Design("first", [fullbatch_classifier_spec(epochs=20, weight_decay=0.0), fullbatch_classifier_spec(epochs=100, lr=1e-4, weight_decay=0.0)]),
+    Design("deep", [fullbatch_classifier_spec(hidden=(128, 64, 32), dropout=(0.3, 0.0, 0.0))]),
+    Design("final", [fullbatch_classifier_spec()]),
+]
+
+
+def compare_designs(prepared: DataFrame, feature_names: list, designs: list[Design], out: str) -> DataFrame:
+    """Train every design on the train rows of ``prepared`` and select the one that does best on its validation rows.
+
+    The highest validation accuracy wins, then the lowest validation loss.
+    Histories of all designs and the selected model are written under ``out``.
+    """
+    spark = prepared.sparkSession
+    data = materialize(prepared.select(KEY, "split", "features", F.array(F.col("label").cast("double")).alias("target")))
+    train, validation, test = (shards_of(data.where(F.col("split") == s)) for s in ("train", "validation", "test"))
+    rows, fitted = [], []
+    for design in designs:
+        layers, history = None, []
+        for spec in design.stages:
+            found = fit(spec, train, len(feature_names), initial=layers)
+            layers = found.layers
+            history += [{**h, "epoch": h["epoch"] + len(history)} for h in found.history]
+        history_frame(spark, history).write.mode("overwrite").parquet(f"{out}/history/design={design.name}")
+        val, tested = (evaluate_shards(s, layers, design.stages[-1]) for s in (validation, test))
+        rows.append((design.name, *(float(m[k]) for m in (val, tested) for k in ("loss", "accuracy"))))
+        fitted.append((design, layers))
+    for shards in (train, validation, test):
+        shards.unpersist()
+    best = max(range(len(rows)), key=lambda i: (rows[i][2], -rows[i][1]))
+    design, layers = fitted[best]
+    name = f"completion_classifier_{design.name}"
+    net = to_network(layers, design.stages[-1], feature_names, ["Completed"], 1, name, "classification")
+    save_networks(spark, [net], f"{out}/model")
+    return spark.createDataFrame(
+        [(*r, i == best) for i, r in enumerate(rows)],
+        "design string, val_loss double, val_accuracy double, test_loss double, test_accuracy double, selected boolean",
+    )
+
+
+def compare_classifier_designs_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Three completion classifier designs trained on the same rows; the best on validation data is selected and stored."""
+    state, prepared = prepare(read_current(spark, data_dir))
+    return compare_designs(prepared, state.feature_order, CLASSIFIER_DESIGNS, out or run_dir(spark, "designs"))
+
+
 # End-to-end runs ---------------------------------------------------------------
 
 

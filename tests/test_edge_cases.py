@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from learnlytics.operators.evaluate import _auc_from_counts
+from learnlytics.operators.evaluate import auc_from_counts
 from learnlytics.operators.history import best_epochs
 from learnlytics.operators.profile import group_counts, value_counts
 from learnlytics.operators.split import split_sizes
@@ -21,7 +21,7 @@ def test_split_sizes_of_large_tables():
 
 def test_auc_of_billions_of_rows(spark):
     counts = spark.createDataFrame([(1, 0.2, 0, 4 * 10**9), (1, 0.8, 4 * 10**9, 0)], "run int, score double, pos long, neg long")
-    assert _auc_from_counts(counts, ["run"]).first()["auc_roc"] == 1.0
+    assert auc_from_counts(counts, ["run"]).first()["auc_roc"] == 1.0
 
 
 def test_monitor_is_a_logged_metric_even_if_it_is_never_a_number(spark):

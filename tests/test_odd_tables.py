@@ -3,7 +3,7 @@
 import pytest
 from conftest import assert_same
 
-from learnlytics.plans import evaluation, exploration, features, history, prepare
+from learnlytics.plans import evaluation, exploration, features, history, monitoring, prepare
 
 CASES = [
     (exploration, "group_counts"), (exploration, "value_counts"), (exploration, "table_summary"),
@@ -18,6 +18,7 @@ CASES = [
     (evaluation, "roc_auc"), (evaluation, "log_loss"), (evaluation, "class_distribution"),
     (evaluation, "class_weights"), (evaluation, "split_summary"), (evaluation, "threshold_scores"),
     (evaluation, "calibration_table"),
+    (monitoring, "metrics_by_student_group"), (monitoring, "tune_decision_threshold"), (monitoring, "feature_drift_by_month"),
     (history, "clean_training_history"), (history, "best_epoch_per_run"),
 ]
 
