@@ -81,12 +81,12 @@ def test_classification_workflow_repairs_one_class_labels(spark, data_root, tmp_
 
 def test_designs_compete_on_validation_rows(spark, data_root, tmp_path):
     out = str(tmp_path)
-    found = tr.compare_classifier_designs_job(spark, f"{data_root}/sf0.001", out)
+    found = tp.compare_classifier_designs_job(spark, f"{data_root}/sf0.001", out)
     rows = {r["design"]: r for r in found.collect()}
     assert set(rows) == {"first", "deep", "final"}
     (best,) = (r for r in rows.values() if r["selected"])
     assert all((best["val_accuracy"], -best["val_loss"]) >= (r["val_accuracy"], -r["val_loss"]) for r in rows.values())
-    assert [n.name for n in tr.load_saved(spark, f"{out}/model")] == [f"completion_classifier_{best['design']}"]
+    assert [n.name for n in tp.load_saved(spark, f"{out}/model")] == [f"completion_classifier_{best['design']}"]
     epochs = {r["design"]: (r["count"], r["last"]) for r in spark.read.parquet(f"{out}/history").groupBy("design").agg(
         F.count("*").alias("count"), F.max("epoch").alias("last")).collect()}
     assert epochs == {"first": (120, 120), "deep": (150, 150), "final": (150, 150)}
