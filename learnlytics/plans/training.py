@@ -10,6 +10,7 @@ and its metrics under a run folder in the shared folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pandas as pd
@@ -398,8 +399,8 @@ def compare_designs(prepared: DataFrame, feature_names: list, designs: list[Desi
     spark = prepared.sparkSession
     data = materialize(prepared.select(KEY, "split", "features", F.array(F.col("label").cast("double")).alias("target")))
     train, validation, test = (shards_of(data.where(F.col("split") == s)) for s in ("train", "validation", "test"))
-    rows, fitted = [], []
-    for design in designs:
+
+    def train_design(design: Design):
         layers, history = None, []
         for spec in design.stages:
             found = fit(spec, train, len(feature_names), initial=layers)
@@ -407,14 +408,16 @@ def compare_designs(prepared: DataFrame, feature_names: list, designs: list[Desi
             history += [{**h, "epoch": h["epoch"] + len(history)} for h in found.history]
         history_frame(spark, history).write.mode("overwrite").parquet(f"{out}/history/design={design.name}")
         val, tested = (evaluate_shards(s, layers, design.stages[-1]) for s in (validation, test))
-        rows.append((design.name, *(float(m[k]) for m in (val, tested) for k in ("loss", "accuracy"))))
-        fitted.append((design, layers))
+        return layers, (design.name, *(float(m[k]) for m in (val, tested) for k in ("loss", "accuracy")))
+
+    # An epoch is a short job, so the designs train side by side to keep the executors busy.
+    with ThreadPoolExecutor(len(designs)) as pool:
+        fitted, rows = zip(*pool.map(train_design, designs))
     for shards in (train, validation, test):
         shards.unpersist()
     best = max(range(len(rows)), key=lambda i: (rows[i][2], -rows[i][1]))
-    design, layers = fitted[best]
-    name = f"completion_classifier_{design.name}"
-    net = to_network(layers, design.stages[-1], feature_names, ["Completed"], 1, name, "classification")
+    name = f"completion_classifier_{designs[best].name}"
+    net = to_network(fitted[best], designs[best].stages[-1], feature_names, ["Completed"], 1, name, "classification")
     save_networks(spark, [net], f"{out}/model")
     return spark.createDataFrame(
         [(*r, i == best) for i, r in enumerate(rows)],
