@@ -18,9 +18,11 @@ MODULES = [
     "learnlytics.plans.features",
     "learnlytics.plans.prepare",
     "learnlytics.plans.evaluation",
+    "learnlytics.plans.monitoring",
     "learnlytics.plans.history",
     "learnlytics.plans.networks",
     "learnlytics.plans.ingest",
+    "learnlytics.plans.arrivals",
     "learnlytics.plans.training",
     "learnlytics.streaming.jobs",
 ]

@@ -6,6 +6,7 @@ the others that land with it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +57,17 @@ def fit_state(enrolments: DataFrame) -> PreparationState:
     return state
 
 
+def stored_state(spark: SparkSession, path: str, enrolments: DataFrame) -> PreparationState:
+    """The state that an earlier run left at ``path``; without one, it is fitted and stored there."""
+    try:
+        return PreparationState.load(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    fit_state(enrolments).save(spark, path)
+    return PreparationState.load(spark, path)
+
+
 def prepare_records(records: DataFrame, state: PreparationState) -> DataFrame:
     """Model inputs of ``records`` by a fitted ``state``: scaled features, dummies and codes as maps.
 
@@ -87,11 +99,11 @@ def unseen_levels(records: DataFrame, state: PreparationState) -> DataFrame:
 def prepare_new_enrolments_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Landed records as model inputs, by the state fitted on current enrolments.
 
-    The state and the levels it doesn't know are written under ``out``.
+    The state and the levels it doesn't know are written under ``out``; a later
+    run with the same folder prepares by that state.
     """
     out = out or run_dir(spark, "arrivals")
-    fit_state(read_table(spark, data_dir, "enrolments")).save(spark, f"{out}/preparation")
-    state = PreparationState.load(spark, f"{out}/preparation")
+    state = stored_state(spark, f"{out}/preparation", read_table(spark, data_dir, "enrolments"))
     records = ingest_enrolment_csv_job(spark, data_dir, out)
     unseen_levels(records, state).write.mode("overwrite").parquet(f"{out}/unseen_levels")
     return prepare_records(records, state)

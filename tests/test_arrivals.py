@@ -30,7 +30,7 @@ def test_current_rows_prepare_as_when_fitted(spark, sf001):
         assert [row["features"][c] for c in DERIVED_FEATURES] == pytest.approx(derived.loc[student].tolist(), abs=1e-9)
 
 
-def test_new_records_keep_their_rows_and_report_unseen_levels(spark, sf001, tmp_path):
+def test_new_records_keep_their_rows_and_report_unseen_levels(spark, sf001, data_root, tmp_path):
     out = str(tmp_path)
     rows = arrivals.prepare_new_enrolments_job(spark, sf001, out)
     records = ingest_enrolment_csv_job(spark, sf001)
@@ -42,6 +42,8 @@ def test_new_records_keep_their_rows_and_report_unseen_levels(spark, sf001, tmp_
     (row,) = arrivals.prepare_records(odd, state).collect()
     assert row["codes"]["City"] is None
     assert not any(v for k, v in row["dummies"].items() if k.startswith("Gender_"))
+    other = read_table(spark, f"{data_root}/sf0.001", "enrolments")
+    assert arrivals.stored_state(spark, f"{out}/preparation", other).to_json() == state.to_json()
 
 
 def test_forecasts_fill_gaps_from_current_enrolments(spark, sf001):
