@@ -2,7 +2,7 @@ import math
 
 import numpy as np
 import pytest
-from conftest import assert_same
+from comparison import assert_same
 from pyspark.sql import functions as F
 
 from learnlytics.operators import evaluate as ev

@@ -1,4 +1,4 @@
-from conftest import assert_same
+from comparison import assert_same
 
 from learnlytics.plans import exploration as ex
 

@@ -1,7 +1,7 @@
 import datetime as dt
 
 import pytest
-from conftest import assert_same
+from comparison import assert_same
 from pyspark.sql import Row
 
 from learnlytics.operators import features as feat

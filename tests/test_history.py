@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_same
+from comparison import assert_same
 
 from learnlytics.plans import history as hp
 

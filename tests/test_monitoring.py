@@ -3,7 +3,7 @@
 from collections import Counter
 
 import pytest
-from conftest import assert_same
+from comparison import assert_same
 
 from learnlytics.plans import monitoring, prepare
 from learnlytics.schema import CATEGORICAL_COLUMNS

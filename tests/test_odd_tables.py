@@ -1,7 +1,7 @@
 """Every job that has DuckDB SQL agrees with it on the odd tables (nulls, repeats, repeated keys)."""
 
 import pytest
-from conftest import assert_same
+from comparison import assert_same
 
 from learnlytics.plans import evaluation, exploration, features, history, monitoring, prepare
 

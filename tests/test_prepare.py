@@ -1,6 +1,6 @@
 import math
 
-from conftest import assert_same
+from comparison import assert_same
 from pyspark.sql import functions as F
 
 from learnlytics.operators.impute import fit_median, fit_mode
