@@ -1,16 +1,18 @@
 """Toxicity by the nearest labelled examples.
 
-Examples and texts are compared by the cosine of their TF-IDF vectors over the
-words and word beginnings that tell toxic examples from others. The examples
-stand in an inverted index cut into blocks. Each entry knows its largest weight
-per block, which bounds what a block can offer, so a search reads the most
-promising blocks and stops when no other can hold a nearer example.
+Examples and texts are compared by the cosine of their TF-IDF vectors over all
+their words; a word weighs more the more it says about toxicity. The examples
+stand in an inverted index. Rare words are looked up one by one. The weights of
+common words lie in blocks of examples, and the largest weight of each word in
+a block bounds what the block can add, so a search leaves out the blocks that
+cannot hold one of the nearest examples.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -20,99 +22,145 @@ from pyspark.sql import functions as F
 from learnlytics.llm.store import written
 
 WORD = re.compile(r"\w+")
-STEMS = (4, 6)
-BLOCK = 64
+BLOCK = 256
+#: Examples in each of the small groups whose largest cosines tell how near the nearest examples are at least.
+GROUP = 16
 BATCH_ROWS = 256
+#: Words in a larger share of the examples count as common.
+COMMON = 0.05
+#: How much a word's information about the label adds to its weight, and how many usual examples temper that information.
+TELLING, PRIOR = 4.0, 10.0
+#: Weight of the vote for the score of a text without words, where a neighbour's vote is its cosine.
+BASE_VOTE = 0.3
+#: More than the rounding error of a cosine in single precision.
+ROUNDING = 1e-5
 
 
-def word_features(word: str) -> list[str]:
-    """A word and its beginnings."""
-    return [word, *(word[:n] + "*" for n in STEMS if len(word) > n)]
+def word_uses(text: str) -> Counter:
+    """Uses of every word of a text in lower case."""
+    return Counter(WORD.findall(text.lower()))
 
 
 class ExampleIndex:
-    """Labelled examples by feature, for exact nearest neighbours by cosine."""
+    """Labelled examples by word, for exact nearest neighbours by cosine."""
 
-    def __init__(self, features: list[str], examples: list[tuple[int, int, dict[int, int]]]):
+    def __init__(self, features: list[str], examples: Iterable[tuple[int, int, dict[int, int]]]):
         """``examples``: id, label and the number of uses of each feature (by position)."""
+        parts = [
+            (name, label, np.fromiter(uses, np.int32, len(uses)), np.fromiter(uses.values(), np.int32, len(uses)))
+            for name, label, uses in examples
+        ]
         self.features = {f: i for i, f in enumerate(features)}
-        self.starts = {f.rstrip("*")[: STEMS[0]] for f in features}
-        held = np.zeros(len(features))
-        for _, _, uses in examples:
-            held[list(uses)] += 1
-        self.idf = np.log((1 + len(examples)) / (1 + held)) + 1
-        silent = [label for _, label, uses in examples if not uses]
-        #: Share of toxic examples among those without any feature: the score of a text that has none.
+        silent = [label for _, label, terms, _ in parts if not len(terms)]
+        #: Share of toxic examples among those without any word: the score of a text that has none.
         self.base = (sum(silent) + 0.5) / (len(silent) + 10)
-        # Examples with the same leading feature share blocks, which keeps the bounds tight.
-        vectors = [(self._vector(uses), label, name) for name, label, uses in examples if uses]
-        vectors.sort(key=lambda v: (v[0][0][np.argmax(v[0][1])], v[2]))
-        self.labels = np.array([label for _, label, _ in vectors], dtype=float)
-        self.names = np.array([name for _, _, name in vectors], dtype=np.int64)
-        entries = defaultdict(lambda: defaultdict(list))
-        for n, ((terms, weights), _, _) in enumerate(vectors):
-            for term, weight in zip(terms, weights):
-                entries[term][n // BLOCK].append((n % BLOCK, weight))
-        self.entries = {
-            t: {b: (np.array([p for p, _ in e]), np.array([w for _, w in e])) for b, e in blocks.items()}
-            for t, blocks in entries.items()
-        }
-        self.bounds = {
-            t: (np.array(list(blocks)), np.array([w.max() for _, w in blocks.values()]))
-            for t, blocks in self.entries.items()
-        }
+        held, toxic = np.zeros(len(features) + 1), np.zeros(len(features) + 1)
+        for _, label, terms, _ in parts:
+            held[terms] += 1
+            toxic[terms] += label
+        usual = min(max(sum(p[1] for p in parts) / max(len(parts), 1), 1e-6), 1 - 1e-6)
+        share = (toxic + PRIOR * usual) / (held + PRIOR)
+        says = share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual))
+        #: Weight of one use of each word; the last one is that of words in no example.
+        self.idf = (np.log((1 + len(parts)) / (1 + held)) + 1) * (1 + TELLING * says)
+
+        # Examples with the same most common words share blocks, which keeps the bounds tight.
+        parts = [p for p in parts if len(p[2])]
+        parts.sort(key=lambda p: (*sorted(p[2].tolist(), key=lambda t: (-held[t], t))[:2], p[0]))
+        self.names = np.array([p[0] for p in parts], dtype=np.int64)
+        self.labels = np.array([p[1] for p in parts], dtype=float)
+        self.ends = np.cumsum([0, *(len(p[2]) for p in parts)])
+        self.terms = np.concatenate([np.zeros(0, np.int32), *(p[2] for p in parts)])
+        self.weights = np.concatenate([np.zeros(0), *(self._vector(p[2], p[3]) for p in parts)])
+
+        common = np.flatnonzero(held > COMMON * len(parts))
+        self.slots = np.full(len(features) + 1, -1, dtype=np.int32)
+        self.slots[common] = np.arange(len(common))
+        rows = np.repeat(np.arange(len(parts), dtype=np.int32), np.diff(self.ends))
+        slots = self.slots[self.terms]
+        blocks = -(-len(parts) // BLOCK)
+        self.common = np.zeros((blocks, len(common), BLOCK), dtype=np.float32)
+        at = slots >= 0
+        self.common[rows[at] // BLOCK, slots[at], rows[at] % BLOCK] = self.weights[at]
+        self.bounds = self.common.max(axis=2).T
+        rare = np.flatnonzero(~at)
+        rare = rare[np.argsort(self.terms[rare], kind="stable")]
+        self.rows, self.values = rows[rare], self.weights[rare].astype(np.float32)
+        self.sizes = np.bincount(self.terms[rare], minlength=len(features) + 1)
+        self.starts = np.cumsum(self.sizes) - self.sizes
 
     def uses(self, text: str) -> dict[int, int]:
-        """Uses of every known feature in a text."""
-        out: dict[int, int] = {}
-        for word, times in Counter(WORD.findall(text.lower())).items():
-            if word[: STEMS[0]] in self.starts:
-                for feature in word_features(word):
-                    at = self.features.get(feature)
-                    if at is not None:
-                        out[at] = out.get(at, 0) + times
-        return out
+        """Uses of every known word of a text."""
+        return {self.features[word]: times for word, times in word_uses(text).items() if word in self.features}
+
+    def _vector(self, terms: np.ndarray, times: np.ndarray) -> np.ndarray:
+        weights = (1 + np.log(times)) * self.idf[np.minimum(terms, len(self.features))]
+        return weights / np.linalg.norm(weights)
 
-    def _vector(self, uses: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        terms = np.fromiter(uses, dtype=np.int64)
-        weights = (1 + np.log(np.fromiter(uses.values(), dtype=float))) * self.idf[terms]
-        return terms, weights / np.linalg.norm(weights)
+    @staticmethod
+    def _least(near: np.ndarray, k: int) -> np.ndarray:
+        """For each row, a value that at least ``k`` of its cosines reach: the k-th largest of the maxima of small groups."""
+        tops = near.reshape(len(near), GROUP, -1).max(axis=1)
+        if tops.shape[1] < k:
+            return np.zeros(len(near), dtype=np.float32)
+        return np.partition(tops, -k, axis=1)[:, -k] - ROUNDING
 
     def nearest(self, uses: dict[int, int], k: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the ``k`` nearest examples with a cosine above zero."""
-        terms, weights = self._vector(uses)
-        terms = [(self.entries[t], w) for t, w in zip(terms, weights) if t in self.entries]
-        most = np.zeros(-(-len(self.labels) // BLOCK))
-        for t, w in zip(uses, weights):
-            if t in self.bounds:
-                blocks, largest = self.bounds[t]
-                most[blocks] += w * largest
-        found, cosines = np.zeros(0, dtype=np.int64), np.zeros(0)
-        for block in np.argsort(-most, kind="stable"):
-            if most[block] <= 0 or len(found) == k and most[block] < cosines[-1]:
-                break
-            near = np.zeros(BLOCK)
-            for entry, w in terms:
-                if block in entry:
-                    places, own = entry[block]
-                    near[places] += w * own
-            at = np.flatnonzero(near)
-            found, cosines = np.concatenate([found, block * BLOCK + at]), np.concatenate([cosines, near[at]])
-            best = np.lexsort((found, -cosines))[:k]
-            found, cosines = found[best], cosines[best]
-        return found, cosines
-
-    def score(self, text: str, k: int) -> tuple[float, list[int]]:
-        """Probability of toxicity, and the examples it rests on, nearest first.
-
-        Neighbours vote with their cosine; one further vote goes to the score of a text without features.
+        return self.nearest_to_each([uses], k)[0]
+
+    def nearest_to_each(self, texts: list[dict[int, int]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """What ``nearest`` gives, for several texts at once."""
+        blocks = len(self.common)
+        if not blocks:
+            return [(np.zeros(0, dtype=np.int64), np.zeros(0))] * len(texts)
+        near = np.zeros((len(texts), blocks * BLOCK), dtype=np.float32)
+        shared = np.zeros((len(texts), len(self.bounds)), dtype=np.float32)
+        vectors = []
+        for n, uses in enumerate(texts):
+            terms = np.fromiter(uses, np.int64, len(uses))
+            weights = self._vector(terms, np.fromiter(uses.values(), np.int64, len(uses)))
+            known = terms < len(self.features)
+            terms, weights = terms[known], weights[known]
+            vectors.append((terms, weights))
+            slots = self.slots[terms]
+            shared[n, slots[slots >= 0]] = weights[slots >= 0]
+            sizes = self.sizes[terms]
+            at = np.repeat(self.starts[terms] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            near[n] = np.bincount(self.rows[at], np.repeat(weights, sizes) * self.values[at], minlength=near.shape[1])
+        # Weights are positive, so what the rare words give is a lower bound for each cosine.
+        most = near.reshape(len(texts), blocks, BLOCK).max(axis=2) + shared @ self.bounds
+        least = self._least(near, k)
+        for block in range(blocks):
+            wanted = np.flatnonzero(most[:, block] >= least)
+            near[wanted, block * BLOCK : (block + 1) * BLOCK] += shared[wanted] @ self.common[block]
+        least = self._least(near, k)
+        found, query = [], np.zeros(len(self.features))
+        for n, (terms, weights) in enumerate(vectors):
+            close = np.flatnonzero((near[n] >= least[n]) & (near[n] > 0))
+            query[terms] = weights
+            sizes = self.ends[close + 1] - self.ends[close]
+            starts = np.cumsum(sizes) - sizes
+            at = np.repeat(self.ends[close] - starts, sizes) + np.arange(sizes.sum())
+            cosines = np.add.reduceat(query[self.terms[at]] * self.weights[at], starts) if len(close) else np.zeros(0)
+            query[terms] = 0
+            best = np.lexsort((close, -cosines.round(12)))[:k]
+            found.append((close[best], cosines[best]))
+        return found
+
+    def scores(self, texts: list[str], k: int) -> list[tuple[float, list[int]]]:
+        """Probability of toxicity of each text, and the examples it rests on, nearest first.
+
+        Neighbours vote with their cosine; a small further vote goes to the score of a text without words.
         """
-        uses = self.uses(text)
-        if not uses:
-            return self.base, []
-        found, cosines = self.nearest(uses, k)
-        score = (cosines @ self.labels[found] + self.base) / (cosines.sum() + 1)
-        return float(score), self.names[found].tolist()
+        uses = [self.uses(text) for text in texts]
+        found = iter(self.nearest_to_each([u for u in uses if u], k))
+        out: list[tuple[float, list[int]]] = []
+        for one in uses:
+            near, cosines = next(found) if one else (np.zeros(0, dtype=np.int64), np.zeros(0))
+            score = (cosines @ self.labels[near] + BASE_VOTE * self.base) / (cosines.sum() + BASE_VOTE)
+            out.append((float(score), self.names[near].tolist()))
+        return out
 
 
 def fit_examples(
@@ -122,53 +170,35 @@ def fit_examples(
     text_col: str = "text",
     label_col: str = "toxic",
     max_examples: int = 16384,
-    max_features: int = 2048,
 ) -> ExampleIndex:
-    """Index of at most ``max_examples`` labelled documents, drawn by the hash of their ids.
+    """Index of at most ``max_examples`` labelled documents, drawn by the hash of their ids, over all their words.
 
-    Features are the words and word beginnings in at least three examples
-    whose share of toxic examples is three times the usual or a third of it,
-    and further from it than chance explains. Labels that are null or belong
-    to no document are left out; of repeated ones the larger counts.
+    Labels that are null or belong to no document are left out; of repeated
+    ones the larger counts.
     """
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
     known = known.groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("label"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     known = known.join(texts.select("id"), "id", "left_semi").orderBy(F.xxhash64("id"), "id").limit(max_examples)
-    sample = written(texts.join(F.broadcast(written(known, "example-labels")), "id"), "examples")
+    sample = texts.join(F.broadcast(written(known, "example-labels")), "id")
 
     def count(batches):
-        held: tuple[Counter, Counter] = (Counter(), Counter())
-        for batch in batches:
-            for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                held[label].update({f for word in set(WORD.findall((text or "").lower())) for f in word_features(word)})
-        for label, counts in enumerate(held):
-            columns = [pa.array(list(counts)), pa.array(list(counts.values()), pa.int64())]
-            yield pa.RecordBatch.from_arrays(
-                [columns[0].cast(pa.string()), columns[1], pa.array([label] * len(counts), pa.int64())],
-                ["feature", "docs", "label"],
-            )
-
-    counts = sample.select("text", "label").mapInArrow(count, "feature string, docs long, label long")
-    toxic = F.sum(F.col("docs") * F.col("label")).cast("double")
-    counts = counts.groupBy("feature").agg(F.sum("docs").cast("double").alias("n"), toxic.alias("t")).where("n >= 3")
-    total, positive = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    usual = min(max(positive / max(total, 1), 1e-6), 1 - 1e-6)
-    share = F.col("t") / F.col("n")
-    surprise = F.col("n") * (share - usual) ** 2 / (usual * (1 - usual))
-    telling = counts.where(((share >= min(3 * usual, 0.9)) | (share <= usual / 3)) & (surprise >= 45))
-    features = [r[0] for r in telling.orderBy(surprise.desc(), "feature").limit(max_features).collect()]
-    lookup = ExampleIndex(features, [])
-
-    def vectors(batches):
         for batch in batches:
-            uses = [lookup.uses(text or "") for text in batch.column(2).to_pylist()]
-            terms = [pa.array([list(part(u)) for u in uses], pa.list_(pa.int64())) for part in (dict.keys, dict.values)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *terms], ["id", "label", "terms", "uses"])
+            uses = [word_uses(text or "") for text in batch.column(2).to_pylist()]
+            words = pa.array([list(u) for u in uses], pa.list_(pa.string()))
+            times = pa.array([list(u.values()) for u in uses], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), words, times], ["id", "label", "words", "uses"])
 
     rows = sample.select(F.col("id").cast("long"), "label", "text")
-    rows = rows.mapInArrow(vectors, "id long, label int, terms array<long>, uses array<long>").collect()
-    return ExampleIndex(features, sorted((r["id"], r["label"], dict(zip(r["terms"], r["uses"]))) for r in rows))
+    rows = rows.mapInArrow(count, "id long, label int, words array<string>, uses array<int>").toArrow()
+    rows = rows.sort_by("id").combine_chunks()
+    words, times = (pa.chunked_array(rows[c].chunks, rows[c].type).combine_chunks() for c in ("words", "uses"))
+    coded = words.flatten().dictionary_encode()
+    terms, times = coded.indices.to_numpy(), times.flatten().to_numpy()
+    ends = np.cumsum([0, *words.value_lengths().to_pylist()])
+    spans = zip(rows["id"].to_pylist(), rows["label"].to_pylist(), ends[:-1], ends[1:])
+    examples = ((name, label, dict(zip(terms[a:b].tolist(), times[a:b].tolist()))) for name, label, a, b in spans)
+    return ExampleIndex(coded.dictionary.to_pylist(), examples)
 
 
 def score_toxicity(
@@ -178,8 +208,8 @@ def score_toxicity(
 
     Returns ``id_col``, ``score`` (0 to 1) and ``evidence``, the ids of the
     ``k`` nearest examples, a row for each row. Null and empty texts, and
-    texts without any telling word, get the share of toxic examples among
-    those without one.
+    texts without any word, get the share of toxic examples among those
+    without one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
@@ -188,7 +218,7 @@ def score_toxicity(
         for batch in batches:
             for start in range(0, len(batch), BATCH_ROWS):
                 part = batch.slice(start, BATCH_ROWS)
-                found = [examples.score(text or "", k) for text in part.column(1).to_pylist()]
+                found = examples.scores([text or "" for text in part.column(1).to_pylist()], k)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0),
