@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ BLOCK = 256
 GROUP = 16
 BATCH_ROWS = 256
 #: Words in a larger share of the examples count as common.
-COMMON = 0.05
+COMMON = 0.03
 #: How much a word's information about the label adds to its weight, and how many usual examples temper that information.
 TELLING, PRIOR = 4.0, 10.0
 #: Weight of the vote for the score of a text without words, where a neighbour's vote is its cosine.
@@ -46,52 +47,70 @@ class ExampleIndex:
 
     def __init__(self, features: list[str], examples: Iterable[tuple[int, int, dict[int, int]]]):
         """``examples``: id, label and the number of uses of each feature (by position)."""
-        parts = [
-            (name, label, np.fromiter(uses, np.int32, len(uses)), np.fromiter(uses.values(), np.int32, len(uses)))
-            for name, label, uses in examples
-        ]
+        examples = list(examples)
+        uses = [pair for _, _, one in examples for pair in one.items()]
+        terms, times = np.array(uses, dtype=np.int64).reshape(-1, 2).T
+        names, labels = np.array([e[:2] for e in examples], dtype=np.int64).reshape(-1, 2).T
+        self._build(features, names, labels, np.array([len(e[2]) for e in examples], dtype=np.int64), terms, times)
+
+    @classmethod
+    def of(cls, examples: Examples) -> ExampleIndex:
+        """The index of ``examples``."""
+        index = cls.__new__(cls)
+        index._build(examples.words.to_pylist(), *examples.arrays)
+        return index
+
+    def _build(self, features, names, labels, lengths, terms, times) -> None:
+        terms = terms.astype(np.int32)
         self.features = {f: i for i, f in enumerate(features)}
-        silent = [label for _, label, terms, _ in parts if not len(terms)]
+        silent = labels[lengths == 0]
         #: Share of toxic examples among those without any word: the score of a text that has none.
-        self.base = (sum(silent) + 0.5) / (len(silent) + 10)
-        held, toxic = np.zeros(len(features) + 1), np.zeros(len(features) + 1)
-        for _, label, terms, _ in parts:
-            held[terms] += 1
-            toxic[terms] += label
-        usual = min(max(sum(p[1] for p in parts) / max(len(parts), 1), 1e-6), 1 - 1e-6)
+        self.base = float((silent.sum() + 0.5) / (len(silent) + 10))
+        held = np.bincount(terms, minlength=len(features) + 1)
+        toxic = np.bincount(terms, np.repeat(labels, lengths), minlength=len(features) + 1)
+        usual = min(max(labels.sum() / max(len(labels), 1), 1e-6), 1 - 1e-6)
         share = (toxic + PRIOR * usual) / (held + PRIOR)
         says = share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual))
         #: Weight of one use of each word; the last one is that of words in no example.
-        self.idf = (np.log((1 + len(parts)) / (1 + held)) + 1) * (1 + TELLING * says)
+        self.idf = (np.log((1 + len(labels)) / (1 + held)) + 1) * (1 + TELLING * says)
 
+        spoken = lengths > 0
+        names, labels, lengths = names[spoken], labels[spoken], lengths[spoken]
+        self.ends = np.concatenate([[0], np.cumsum(lengths)])
+        weights = (1 + np.log(times.astype(float))) * self.idf[terms]
+        if len(names):
+            weights /= np.repeat(np.sqrt(np.add.reduceat(weights**2, self.ends[:-1])), lengths)
+        self.terms, self.weights = terms, weights
         # Examples with the same most common words share blocks, which keeps the bounds tight.
-        parts = [p for p in parts if len(p[2])]
-        parts.sort(key=lambda p: (*sorted(p[2].tolist(), key=lambda t: (-held[t], t))[:2], p[0]))
-        self.names = np.array([p[0] for p in parts], dtype=np.int64)
-        self.labels = np.array([p[1] for p in parts], dtype=float)
-        self.ends = np.cumsum([0, *(len(p[2]) for p in parts)])
-        self.terms = np.concatenate([np.zeros(0, np.int32), *(p[2] for p in parts)])
-        self.weights = np.concatenate([np.zeros(0), *(self._vector(p[2], p[3]) for p in parts)])
-
-        common = np.flatnonzero(held > COMMON * len(parts))
+        place = np.empty(len(held), dtype=np.int64)
+        place[np.argsort(-held, kind="stable")] = np.arange(len(held))
+        places, leading = place[terms], []
+        for _ in range(2 if len(names) else 0):
+            leading.append(np.minimum.reduceat(places, self.ends[:-1]))
+            places[places == np.repeat(leading[-1], lengths)] = len(held)
+        #: Examples by their place in the blocks, and the reverse.
+        self.order = np.lexsort((names, *reversed(leading)))
+        seat = np.argsort(self.order)
+        self.names, self.labels = names, labels.astype(float)
+
+        common = np.flatnonzero(held > COMMON * len(names))
         self.slots = np.full(len(features) + 1, -1, dtype=np.int32)
         self.slots[common] = np.arange(len(common))
-        rows = np.repeat(np.arange(len(parts), dtype=np.int32), np.diff(self.ends))
-        slots = self.slots[self.terms]
-        blocks = -(-len(parts) // BLOCK)
-        self.common = np.zeros((blocks, len(common), BLOCK), dtype=np.float32)
+        rows, slots = np.repeat(seat.astype(np.int32), lengths), self.slots[terms]
         at = slots >= 0
-        self.common[rows[at] // BLOCK, slots[at], rows[at] % BLOCK] = self.weights[at]
+        self.common = np.zeros((-(-len(names) // BLOCK), len(common), BLOCK), dtype=np.float32)
+        self.common[rows[at] // BLOCK, slots[at], rows[at] % BLOCK] = weights[at]
         self.bounds = self.common.max(axis=2).T
         rare = np.flatnonzero(~at)
-        rare = rare[np.argsort(self.terms[rare], kind="stable")]
-        self.rows, self.values = rows[rare], self.weights[rare].astype(np.float32)
-        self.sizes = np.bincount(self.terms[rare], minlength=len(features) + 1)
+        rare = rare[np.argsort(terms[rare], kind="stable")]
+        self.rows, self.values = rows[rare], weights[rare].astype(np.float32)
+        self.sizes = np.bincount(terms[rare], minlength=len(features) + 1)
         self.starts = np.cumsum(self.sizes) - self.sizes
 
     def uses(self, text: str) -> dict[int, int]:
-        """Uses of every known word of a text."""
-        return {self.features[word]: times for word, times in word_uses(text).items() if word in self.features}
+        """Uses of every word of a text; words in no example get positions after all others."""
+        unseen = len(self.features)
+        return {self.features.get(word, unseen + n): times for n, (word, times) in enumerate(word_uses(text).items())}
 
     def _vector(self, terms: np.ndarray, times: np.ndarray) -> np.ndarray:
         weights = (1 + np.log(times)) * self.idf[np.minimum(terms, len(self.features))]
@@ -137,7 +156,7 @@ class ExampleIndex:
         least = self._least(near, k)
         found, query = [], np.zeros(len(self.features))
         for n, (terms, weights) in enumerate(vectors):
-            close = np.flatnonzero((near[n] >= least[n]) & (near[n] > 0))
+            close = np.sort(self.order[np.flatnonzero((near[n] >= least[n]) & (near[n] > 0))])
             query[terms] = weights
             sizes = self.ends[close + 1] - self.ends[close]
             starts = np.cumsum(sizes) - sizes
@@ -163,6 +182,18 @@ class ExampleIndex:
         return out
 
 
+class Examples:
+    """Labelled examples as they travel: a fraction of their index, which each Python worker builds when it first needs it."""
+
+    def __init__(self, words: pa.Array, *arrays: np.ndarray):
+        """``arrays``: ids, labels, numbers of different words, and then the words of all examples by position and their uses."""
+        self.words, self.arrays = words, arrays
+
+    @cached_property
+    def index(self) -> ExampleIndex:
+        return ExampleIndex.of(self)
+
+
 def fit_examples(
     docs: DataFrame,
     labels: DataFrame,
@@ -170,8 +201,8 @@ def fit_examples(
     text_col: str = "text",
     label_col: str = "toxic",
     max_examples: int = 16384,
-) -> ExampleIndex:
-    """Index of at most ``max_examples`` labelled documents, drawn by the hash of their ids, over all their words.
+) -> Examples:
+    """At most ``max_examples`` labelled documents, drawn by the hash of their ids, with all their words.
 
     Labels that are null or belong to no document are left out; of repeated
     ones the larger counts.
@@ -191,18 +222,18 @@ def fit_examples(
 
     rows = sample.select(F.col("id").cast("long"), "label", "text")
     rows = rows.mapInArrow(count, "id long, label int, words array<string>, uses array<int>").toArrow()
-    rows = rows.sort_by("id").combine_chunks()
-    words, times = (pa.chunked_array(rows[c].chunks, rows[c].type).combine_chunks() for c in ("words", "uses"))
-    coded = words.flatten().dictionary_encode()
-    terms, times = coded.indices.to_numpy(), times.flatten().to_numpy()
-    ends = np.cumsum([0, *words.value_lengths().to_pylist()])
-    spans = zip(rows["id"].to_pylist(), rows["label"].to_pylist(), ends[:-1], ends[1:])
-    examples = ((name, label, dict(zip(terms[a:b].tolist(), times[a:b].tolist()))) for name, label, a, b in spans)
-    return ExampleIndex(coded.dictionary.to_pylist(), examples)
+    rows = rows.sort_by("id")
+    words, times = (rows[c].combine_chunks() for c in ("words", "uses"))
+    names, labels = rows["id"].to_numpy(), rows["label"].to_numpy()
+    del rows
+    lengths, coded = words.value_lengths().to_numpy().astype(np.int64), words.flatten().dictionary_encode()
+    times = times.flatten().to_numpy()
+    times = times.astype(np.min_scalar_type(times.max(initial=0)))
+    return Examples(coded.dictionary, names, labels, lengths, coded.indices.to_numpy().copy(), times)
 
 
 def score_toxicity(
-    docs: DataFrame, index: ExampleIndex, id_col: str = "doc_id", text_col: str = "text", k: int = 15
+    docs: DataFrame, examples: Examples, id_col: str = "doc_id", text_col: str = "text", k: int = 15
 ) -> DataFrame:
     """Toxicity of every whole text.
 
@@ -211,14 +242,14 @@ def score_toxicity(
     texts without any word, get the share of toxic examples among those
     without one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    shared = docs.sparkSession.sparkContext.broadcast(examples)
 
     def run(batches):
-        examples = shared.value
+        index = shared.value.index
         for batch in batches:
             for start in range(0, len(batch), BATCH_ROWS):
                 part = batch.slice(start, BATCH_ROWS)
-                found = examples.scores([text or "" for text in part.column(1).to_pylist()], k)
+                found = index.scores([text or "" for text in part.column(1).to_pylist()], k)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0),
