@@ -17,11 +17,17 @@ from learnlytics.llm.store import written
 from learnlytics.sources.tables import read_table
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a written key for each row, as ids can be missing or repeated."""
+    return written(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that aren't more likely toxic than not; one without an id can't be rejected."""
-    scores = toxicity_scores(docs, read_table(spark, data_dir, "labels"))
-    rejected = scores.where("score >= 0.5").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Documents that aren't more likely toxic than not."""
+    keyed = with_row_key(docs)
+    scores = toxicity_scores(keyed, read_table(spark, data_dir, "labels"), "row_key")
+    rejected = scores.where("score >= 0.5").select("row_key")
+    return keyed.join(rejected, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,10 +38,12 @@ def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near copies."""
-    groups = simhash_groups(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row, one with the smallest id, of each group of near copies."""
+    keyed = with_row_key(docs)
+    groups = simhash_groups(keyed, "row_key").select("row_key", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias("row_key")
+    kept = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(first)
+    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

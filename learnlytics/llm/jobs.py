@@ -68,9 +68,9 @@ def drop_shared_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_lines", "n_dropped", _hex_digest(F.col("kept")).alias("kept_sha256"))
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Toxicity of ``docs`` by examples among them that aren't held out."""
-    return score_toxicity(docs, fit_examples(docs, labels.where(~held_out("doc_id"))))
+def toxicity_scores(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Toxicity of ``docs``, named by ``key``, by examples among them that aren't held out."""
+    return score_toxicity(docs, fit_examples(docs, labels.where(~held_out("doc_id"))), key)
 
 
 def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:

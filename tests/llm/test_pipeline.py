@@ -36,3 +36,12 @@ def test_pipeline_keeps_each_clean_text_once(spark, tmp_path):
     assert ids[3] <= ids[2] and kept[3].groupBy("doc_id").count().where("count > 2").count() == 0
     assert kept[4].count() == kept[3].count()
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == kept[4].count()
+
+
+def test_near_copies_go_by_row(spark, tmp_path):
+    rng = random.Random(2)
+    a, b, c = (sentence(rng, 40) for _ in range(3))
+    rows = [(2, a), (2, a), (1, a), (None, a), (1, b), (None, c), (None, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (1, b), (None, c)], key=str)
