@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from learnlytics.llm.line_dedup import drop_shared_lines
 from learnlytics.llm.mixing import mix_sources
+from learnlytics.llm.packing import pack_documents
 from learnlytics.llm.pieces import encode_texts
+from learnlytics.llm.resampling import resample_to_target
 from learnlytics.llm.secret_scan import BASE_RULES, find_secrets
 from learnlytics.llm.sharding import assign_shards
 from learnlytics.llm.simhash import simhash_groups
@@ -17,6 +19,7 @@ from learnlytics.llm.token_counts import count_tokens
 from learnlytics.llm.toxicity import fit_examples, score_toxicity
 from learnlytics.llm.vector_dedup import near_vectors
 from learnlytics.llm.vector_search import nearest
+from learnlytics.llm.whitening import whitened_table
 from learnlytics.sources.tables import read_table
 
 SOURCE_WEIGHTS = [3.0, 1.0, 2.0]
@@ -137,3 +140,21 @@ def token_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
     counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def resample_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark texts."""
+    return resample_to_target(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def whiten_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along its table's 32 largest principal components, each with variance 1."""
+    return whitened_table(read_table(spark, data_dir, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def pack_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pieces of all documents in sequences of 2,048 tokens, with a checksum of each piece's tokens."""
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
