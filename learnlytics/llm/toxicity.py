@@ -13,7 +13,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -183,16 +182,12 @@ class ExampleIndex:
 
 
 class Examples:
-    """Labelled examples as they travel: a fraction of their index, which each Python worker builds when it first needs it."""
+    """Labelled examples as they travel: a fraction of their index, which each task builds."""
 
     def __init__(self, words: pa.Array, *arrays: np.ndarray):
         """``arrays``: ids, labels, numbers of different words, and then the words of all examples by position and their uses."""
         self.words, self.arrays = words, arrays
 
-    @cached_property
-    def index(self) -> ExampleIndex:
-        return ExampleIndex.of(self)
-
 
 def fit_examples(
     docs: DataFrame,
@@ -240,12 +235,13 @@ def score_toxicity(
     Returns ``id_col``, ``score`` (0 to 1) and ``evidence``, the ids of the
     ``k`` nearest examples, a row for each row. Null and empty texts, and
     texts without any word, get the share of toxic examples among those
-    without one.
+    without one. The scores are written to the shared folder, and the tasks
+    keep nothing of the examples.
     """
     shared = docs.sparkSession.sparkContext.broadcast(examples)
 
     def run(batches):
-        index = shared.value.index
+        index = ExampleIndex.of(shared.value)  # freed with the task, as Spark keeps its Python workers
         for batch in batches:
             for start in range(0, len(batch), BATCH_ROWS):
                 part = batch.slice(start, BATCH_ROWS)
@@ -261,4 +257,6 @@ def score_toxicity(
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, score double, evidence array<long>").withColumnRenamed("id", id_col)
+    scores = written(rows.mapInArrow(run, f"id {kind}, score double, evidence array<long>"), "toxicity")
+    shared.destroy()
+    return scores.withColumnRenamed("id", id_col)
