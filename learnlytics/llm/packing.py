@@ -11,11 +11,10 @@ and cut where a sequence is full.
 from __future__ import annotations
 
 import os
-import sys
-from array import array
-from collections import ChainMap, Counter, defaultdict
+from collections import Counter, defaultdict
 from functools import lru_cache
 from itertools import accumulate
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,8 @@ from tokenizers import Tokenizer
 
 #: Documents and tokens that are packed together at most, unless one document has more.
 HELD_PIECES, HELD_TOKENS = 4096, 1 << 22
-CACHED_WORDS, CACHED_LENGTH = 1 << 19, 64
+CACHED_WORDS, CACHED_LENGTH = 1 << 20, 64
+GROUP_WORDS = 16
 BATCH_ROWS = 256
 SPACED = "It's 5 o'clock, Isn't it? (co-op)\nA_b naïve\tÉtude 12.5%"
 
@@ -38,8 +38,8 @@ class WordEncoder:
     """Token ids of texts as little-endian 32-bit numbers.
 
     Where a tokenizer drops white space, a text's ids are those of its words
-    in a row, so words are encoded once and remembered. Other tokenizers
-    encode whole texts.
+    in a row, so words are encoded once and remembered, in lower case if the
+    tokenizer lowers ASCII letters. Other tokenizers encode whole texts.
     """
 
     def __init__(self, config: str):
@@ -49,28 +49,44 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
         whole, *words = self._encode([SPACED.encode(), *SPACED.encode().split()])
         self.by_word = whole == b"".join(words) and self._encode([b" \n\t"]) == [b""]
+        upper, lower = self._encode([ascii_uppercase.encode(), ascii_lowercase.encode()])
+        self.lowers = upper == lower
+        #: These stand for one token, but only as they are written.
+        self.markers = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def _encode(self, texts: list[bytes]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-        numbers = array("I", [i for e in found for i in e.ids])
-        if sys.byteorder == "big":
-            numbers.byteswap()
-        every, ends = numbers.tobytes(), [0, *accumulate(4 * len(e) for e in found)]
-        return [every[a:b] for a, b in zip(ends, ends[1:])]
+        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of words, encoded in groups, which takes half the time; the places of tokens tell their words."""
+        groups = [b" ".join(words[i : i + GROUP_WORDS]).decode() for i in range(0, len(words), GROUP_WORDS)]
+        found = self.tokenizer.encode_batch(groups, add_special_tokens=False)
+        before = accumulate((len(g) + 1 for g in groups), initial=0)
+        places = [start + place for start, e in zip(before, found) for place, _ in e.offsets]
+        spaces = np.frombuffer(" ".join(groups).encode("utf-32-le"), dtype="<u4") == ord(" ")
+        sizes = np.bincount(np.cumsum(spaces)[np.array(places, dtype=np.int64)], minlength=len(words))
+        ids = np.array([i for e in found for i in e.ids], dtype="<u4").tobytes()
+        ends = [0, *(4 * np.cumsum(sizes)).tolist()]
+        return [ids[a:b] for a, b in zip(ends, ends[1:])]
+
+    def _plain(self, text: bytes) -> bytes:
+        lowered = text.lower()
+        return text if any(marker in lowered for marker in self.markers) else lowered
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if not self.by_word:
             return self._encode(texts)
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        split = [t.split() for t in texts]  # at ASCII white space
+        split = [(self._plain(t) if self.lowers else t).split() for t in texts]  # at ASCII white space
         new = list(set().union(*split).difference(self.known))
-        found = zip(new, self._encode(new))
-        long = {}
-        for word, ids in found:
-            (self.known if len(word) <= CACHED_LENGTH else long)[word] = ids
-        words = ChainMap(self.known, long) if long else self.known
-        return [b"".join(map(words.__getitem__, some)) for some in split]
+        self.known.update(zip(new, self._encode_words(new)))
+        found = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > CACHED_LENGTH:
+                del self.known[word]
+        return found
 
 
 @lru_cache(1)

@@ -58,6 +58,17 @@ def test_only_some_tokenizers_encode_word_by_word():
             assert WordEncoder(config.read()).by_word == by_word
 
 
+def test_word_by_word_equals_the_library():
+    with open(WORDS, encoding="utf-8") as config:
+        encoder, library = WordEncoder(config.read()), Tokenizer.from_file(WORDS)
+    rng = random.Random(7)
+    texts = ["<|ENDOFTEXT|> A<|endoftext|>.b", "ÀB\u0301 ΑΣ ΣΑ\u2009x\x1cy", "i\u0307 İ ß", "\u0301 a \u0301"]
+    texts += ["".join(rng.choice("aAéÉ1.,'s- \n\t中Σ😀\u0308\xa0<|>") for _ in range(rng.randint(0, 40))) for _ in range(2000)]
+    found = encoder.encode([t.encode() for t in texts])
+    for text, ids in zip(texts, found):
+        assert np.frombuffer(ids, dtype="<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 def test_fill_comes_closest():
     rng = random.Random(4)
     for _ in range(300):
