@@ -77,12 +77,14 @@ def fullbatch_classifier_spec(hidden=(64, 32), dropout=(0.2, 0.0), epochs=150, l
 
 
 def shards_of(df: DataFrame) -> DataFrame:
-    """Training shards of ``df``, as many as ``spark.learnlytics.trainingShards`` says (8 when unset).
+    """Training shards of ``df``, as many as ``spark.learnlytics.trainingShards`` says.
 
-    Mini-batch fits average their shards, so the number is part of the model:
-    it follows this setting alone, not the cluster or the table.
+    When it is unset, they follow the number of rows. Mini-batch fits average
+    their shards, so for them the number is part of the model; it never
+    depends on the cluster.
     """
-    return make_shards(df, KEY, int(df.sparkSession.conf.get(SHARDS_SETTING, "8")))
+    given = df.sparkSession.conf.get(SHARDS_SETTING, None)
+    return make_shards(df, KEY, int(given) if given else None)
 
 
 def history_frame(spark: SparkSession, history: list) -> DataFrame:
