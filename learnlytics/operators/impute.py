@@ -54,13 +54,59 @@ class FillModel:
         return {"fills": self.fills, "numeric": self.numeric}
 
 
+#: Accuracy of the sketch that tells where medians are, and the part of all values on each side that is searched.
+SKETCH_SIZE, MARGIN = 4_096, 0.005
+#: Different values around the medians that are brought to the driver at most.
+NEAR_VALUES = 200_000
+
+
 def fit_median(df: DataFrame, columns: Sequence[str]) -> FillModel:
-    """Exact median of each column's present values (mean of the middle two for an even count)."""
-    medians = exact_medians(numeric_cells(df, columns), ["column"], "value")
-    found = {r["column"]: r["median"] for r in medians.collect()}
+    """Exact median of each column's present values (mean of the middle two for an even count).
+
+    A first scan sketches all columns, which narrows each median down to a
+    small range. A second one counts the values below the range, in it and
+    above it. Only if the ranges hold very many different values, or a sketch
+    was off, are the values ordered by Spark.
+    """
+    if not columns:
+        return FillModel({}, numeric=True)
+    values = {c: finite_or_null(F.col(c).cast("double")) for c in columns}
+    quantiles = F.array(F.lit(0.5 - MARGIN), F.lit(0.5 + MARGIN))
+    sketches = df.agg(*(F.kll_sketch_agg_double(x, SKETCH_SIZE).alias(f"s{i}") for i, x in enumerate(values.values())))
+    ranges = sketches.select(
+        *(
+            F.when(F.kll_sketch_get_n_double(f"s{i}") > 0, F.kll_sketch_get_quantile_double(f"s{i}", quantiles)).alias(f"r{i}")
+            for i in range(len(values))
+        )
+    ).first()
+    held = {c: r for c, r in zip(columns, ranges) if r is not None}
+    if not held:
+        return FillModel(dict.fromkeys(columns), numeric=True)
+    low, high = F.lit(float("-inf")), F.lit(float("inf"))
+    cells = [
+        F.struct(F.lit(c).alias("column"), F.when(values[c] < a, low).when(values[c] > b, high).otherwise(values[c]).alias("value"))
+        for c, (a, b) in held.items()
+    ]
+    counts = df.select(F.inline(F.array(*cells))).where("value is not null").groupBy("column", "value").count()
+    near = counts.limit(NEAR_VALUES + 1).collect()
+    found = {c: _middle([(r["value"], r["count"]) for r in near if r["column"] == c]) for c in held}
+    left = [c for c in held if len(near) > NEAR_VALUES or abs(found[c]) == float("inf")]
+    if left:
+        medians = exact_medians(numeric_cells(df, left), ["column"], "value")
+        found |= {r["column"]: r["median"] for r in medians.collect()}
     return FillModel({c: found.get(c) for c in columns}, numeric=True)
 
 
+def _middle(counts: list[tuple[float, int]]) -> float:
+    """Median of values with their numbers; infinite if it is in an infinite value's share."""
+    total, before, middle = sum(n for _, n in counts), 0, []
+    for value, n in sorted(counts):
+        middle += [value for place in ((total - 1) // 2, total // 2) if before <= place < before + n]
+        before += n
+    one, other = middle
+    return one if one == other else (one + other) / 2
+
+
 def approx_median_table(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
     """``(column, n_present, fill)``: a present value within ``n / accuracy`` ranks of the median."""
     cells = numeric_cells(df, columns).where(F.col("value").isNotNull())

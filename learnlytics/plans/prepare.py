@@ -149,13 +149,14 @@ def _numeric_fill_columns() -> list[str]:
 def fit_preparation(current: DataFrame, seed: int = SEED) -> tuple[PreparationState, DataFrame]:
     """Fit the preparation on ``current`` and return it with the split, unscaled rows."""
     state = PreparationState()
-    current = materialize(current)
+    features = feature_columns(current.columns)
+    current = materialize(current.select(KEY, *features, *state.targets, LABEL))
     state.anchor = feat.DateAnchor.fit(feat.with_parsed_date(current)).anchor
     df = feat.with_derived_features(current, feat.DateAnchor(state.anchor))
-    df = materialize(feat.null_non_finite(df, DOUBLE_COLUMNS))
+    df = feat.null_non_finite(df, DOUBLE_COLUMNS)
     state.medians = fit_median(df, _numeric_fill_columns()).fills
     df = FillModel(state.medians, numeric=True).transform(df)
-    state.modes = fit_mode(df, [c for c in MODE_COLUMNS if c != LABEL]).fills
+    state.modes = fit_mode(df, [c for c in features if c in MODE_COLUMNS]).fills
     df = FillModel(state.modes, numeric=False).transform(df)
     plan = {r["column"]: r["encoding"] for r in profile.encoding_plan(df, CATEGORICAL_COLUMNS, MAX_ONEHOT_LEVELS).collect()}
     onehot = [c for c in CATEGORICAL_COLUMNS if plan[c] == "onehot"]
@@ -163,15 +164,14 @@ def fit_preparation(current: DataFrame, seed: int = SEED) -> tuple[PreparationSt
     state.dummy_levels = DummyEncoder.fit(df, onehot).levels
     if state.ordinal_columns:
         state.ordinal_dictionary = materialize(OrdinalEncoder.fit(df, state.ordinal_columns).dictionary)
-    inputs = [
-        c for c in feature_columns(current.columns) if c != DATE_COLUMN and c not in onehot
-    ]
+    inputs = [c for c in features if c != DATE_COLUMN and c not in onehot]
     state.feature_order = inputs + DERIVED_FEATURES + DummyEncoder(state.dummy_levels).names()
     encoded = feat.with_label(df)
     if state.ordinal_columns:
         encoded = OrdinalEncoder(state.ordinal_dictionary, state.ordinal_columns).transform(encoded, key=KEY)
-    encoded = materialize(encoded.where(F.col("label").isNotNull()))
-    split = materialize(stratified_split(encoded, KEY, "label", seed=seed, written=True))
+    needed = [KEY, *inputs, *DERIVED_FEATURES, *onehot, *state.targets, "label"]
+    encoded = materialize(encoded.where(F.col("label").isNotNull()).select(*needed))
+    split = stratified_split(encoded, KEY, "label", seed=seed, written=True)
     train = split.where(F.col("split") == "train")
     scaler = Standardizer.fit_expressions(train, state.feature_expressions())
     state.scaler_means, state.scaler_stds = scaler.means, scaler.stds
@@ -257,7 +257,7 @@ def assemble_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_impute_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric columns of current enrolments filled with exact medians."""
-    current = read_current(spark, data_dir)
+    current = materialize(read_current(spark, data_dir).select(KEY, *NUMERIC_COLUMNS))
     model = fit_median(current, NUMERIC_COLUMNS)
     return model.transform(current).select(KEY, *NUMERIC_COLUMNS)
 
@@ -282,7 +282,7 @@ def approx_median_impute_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mode_impute_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text columns of current enrolments filled with their modes."""
-    current = read_current(spark, data_dir)
+    current = materialize(read_current(spark, data_dir).select(KEY, *MODE_COLUMNS))
     model = fit_mode(current, MODE_COLUMNS)
     return model.transform(current).select(KEY, *MODE_COLUMNS)
 
@@ -309,8 +309,8 @@ def _plan(spark: SparkSession, data_dir: str) -> dict:
 
 
 def _mode_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    current = read_current(spark, data_dir)
-    return materialize(fit_mode(current, MODE_COLUMNS).transform(current))
+    current = materialize(read_current(spark, data_dir).select(KEY, *CATEGORICAL_COLUMNS))
+    return fit_mode(current, CATEGORICAL_COLUMNS).transform(current)
 
 
 def dummy_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,8 +342,8 @@ def ordinal_encode_job(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def standardize_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve numeric features, median-filled and standardised."""
-    current = read_current(spark, data_dir)
-    filled = materialize(fit_median(current, NUMERIC_COLUMNS).transform(current).select(KEY, *NUMERIC_FEATURES))
+    current = materialize(read_current(spark, data_dir).select(KEY, *NUMERIC_FEATURES))
+    filled = fit_median(current, NUMERIC_FEATURES).transform(current)
     return Standardizer.fit(filled, NUMERIC_FEATURES).transform(filled)
 
 
@@ -352,8 +352,8 @@ def standardize_targets_job(spark: SparkSession, data_dir: str, out: str | None
 
     The statistics are kept under ``out``; a later run with the same folder scales by them.
     """
-    current = read_current(spark, data_dir)
-    filled = materialize(fit_median(current, NUMERIC_COLUMNS).transform(current).select(KEY, *TARGETS))
+    current = materialize(read_current(spark, data_dir).select(KEY, *TARGETS))
+    filled = fit_median(current, TARGETS).transform(current)
 
     def fit() -> DataFrame:
         found = Standardizer.fit(filled, TARGETS)
