@@ -407,17 +407,17 @@ def residual_histogram(pairs: DataFrame, group_cols: Sequence[str], value: str =
 
     width = min(Sturges, max(Freedman-Diaconis, sqrt rule / 2)); edges are
     ``lo + k * ((hi - lo) / bins)`` with the last edge exactly ``hi``; a bin
-    holds [edge k, edge k+1) and the last bin also holds ``hi``.
+    holds [edge k, edge k+1) and the last bin also holds ``hi``. The pairs are
+    scanned once, for the number of each value; all else comes from these.
     """
-    from learnlytics.operators.quantiles import exact_quantiles
+    from learnlytics.operators.quantiles import exact_quantiles, value_counts
 
-    q = exact_quantiles(pairs, group_cols, value, [0.25, 0.75])
+    pairs = value_counts(pairs, group_cols, value)
+    q = exact_quantiles(pairs, group_cols, value, [0.25, 0.75], counted=True)
     iqr = q.groupBy(*group_cols).agg(
         (F.max(F.when(F.col("q") == 0.75, F.col("value"))) - F.max(F.when(F.col("q") == 0.25, F.col("value")))).alias("iqr")
     )
-    stats = pairs.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi")
-    )
+    stats = pairs.groupBy(*group_cols).agg(F.sum("_n").alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi"))
     stats = stats.join(iqr, list(group_cols))
     span = F.col("hi") - F.col("lo")
     n = F.col("n").cast("double")
@@ -439,13 +439,13 @@ def residual_histogram(pairs: DataFrame, group_cols: Sequence[str], value: str =
 
     x = F.col(value)
     k0 = F.least(F.greatest(F.floor((x - F.col("first")) / F.col("step")), F.lit(0)), F.col("bins") - 1).cast("int")
-    binned = join_small(pairs.select(*group_cols, value), stats, list(group_cols)).withColumn("_k", k0)
+    binned = join_small(pairs, stats, list(group_cols)).withColumn("_k", k0)
     binned = binned.withColumn("_k", F.when(x < edge(F.col("_k")), F.col("_k") - 1).otherwise(F.col("_k")))
     binned = binned.withColumn(
         "_k",
         F.when((x >= edge(F.col("_k") + 1)) & (F.col("_k") != F.col("bins") - 1), F.col("_k") + 1).otherwise(F.col("_k")),
     )
-    counts = binned.groupBy(*group_cols, "_k").agg(F.count(F.lit(1)).alias("count"))
+    counts = binned.groupBy(*group_cols, "_k").agg(F.sum("_n").alias("count"))
     grid = stats.select(*group_cols, "first", "last", "bins", "step", F.explode(F.sequence(F.lit(0), F.col("bins") - 1)).alias("_k"))
     out = grid.join(counts, [*group_cols, "_k"], "left")
     return out.select(

@@ -8,6 +8,7 @@ one distributed job instead of one job per column.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -89,8 +90,10 @@ def fit_median(df: DataFrame, columns: Sequence[str]) -> FillModel:
     ]
     counts = df.select(F.inline(F.array(*cells))).where("value is not null").groupBy("column", "value").count()
     near = counts.limit(NEAR_VALUES + 1).collect()
-    found = {c: _middle([(r["value"], r["count"]) for r in near if r["column"] == c]) for c in held}
-    left = [c for c in held if len(near) > NEAR_VALUES or abs(found[c]) == float("inf")]
+    found = {}
+    if len(near) <= NEAR_VALUES:
+        found = {c: _middle([(r["value"], r["count"]) for r in near if r["column"] == c]) for c in held}
+    left = [c for c in held if not math.isfinite(found.get(c, math.inf))]
     if left:
         medians = exact_medians(numeric_cells(df, left), ["column"], "value")
         found |= {r["column"]: r["median"] for r in medians.collect()}
@@ -98,7 +101,7 @@ def fit_median(df: DataFrame, columns: Sequence[str]) -> FillModel:
 
 
 def _middle(counts: list[tuple[float, int]]) -> float:
-    """Median of values with their numbers; infinite if it is in an infinite value's share."""
+    """Median of values with their numbers; not finite if it is in an infinite value's share."""
     total, before, middle = sum(n for _, n in counts), 0, []
     for value, n in sorted(counts):
         middle += [value for place in ((total - 1) // 2, total // 2) if before <= place < before + n]
@@ -122,11 +125,6 @@ def approx_median_table(df: DataFrame, columns: Sequence[str], accuracy: int = 1
     )
 
 
-def fit_approx_median(df: DataFrame, columns: Sequence[str]) -> FillModel:
-    rows = approx_median_table(df, columns).collect()
-    return FillModel({r["column"]: r["fill"] for r in rows}, numeric=True)
-
-
 def mode_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column, mode)``: the most frequent present value; ties go to the smallest value."""
     counts = text_cells(df, columns).where(F.col("value").isNotNull()).groupBy("column", "value").count()

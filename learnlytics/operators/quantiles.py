@@ -21,19 +21,27 @@ from learnlytics.session import materialize
 _CONST = "_q_group"
 
 
-def order_statistics(df: DataFrame, group_cols: Sequence[str], value_col: str, probs: Sequence[float]) -> DataFrame:
+def value_counts(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """Number ``_n`` of each present value of a group, written to the shared folder."""
+    present = df.where(F.col(value_col).isNotNull())
+    return materialize(present.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n")))
+
+
+def order_statistics(
+    df: DataFrame, group_cols: Sequence[str], value_col: str, probs: Sequence[float], counted: bool = False
+) -> DataFrame:
     """For each group and ``q`` in ``probs``: the two order statistics around ``q``.
 
     Returns ``group_cols, q, frac, lo, hi, size`` where the numpy-style linear
     position is ``q * (size - 1)``; ``lo`` and ``hi`` are the values at its
-    floor and ceiling and ``frac`` its fractional part.
+    floor and ceiling and ``frac`` its fractional part. ``counted`` says that
+    ``df`` comes from ``value_counts``.
     """
     group_cols = list(group_cols)
     if not group_cols:
         df = df.withColumn(_CONST, F.lit(0))
         group_cols = [_CONST]
-    vals = df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n"))
-    vals = materialize(vals)
+    vals = df if counted else value_counts(df, group_cols, value_col)
     ranked = running_totals(vals, group_cols, [value_col], ["_n"], prefix="_cum", written=True)
     sizes = vals.groupBy(*group_cols).agg(F.sum("_n").alias("size"))
     pos = F.col("q") * (F.col("size") - 1)
@@ -65,9 +73,11 @@ def order_statistics(df: DataFrame, group_cols: Sequence[str], value_col: str, p
     return out
 
 
-def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str, probs: Sequence[float]) -> DataFrame:
+def exact_quantiles(
+    df: DataFrame, group_cols: Sequence[str], value_col: str, probs: Sequence[float], counted: bool = False
+) -> DataFrame:
     """``group_cols, q, value``: quantiles with linear interpolation between order statistics."""
-    stats = order_statistics(df, group_cols, value_col, probs)
+    stats = order_statistics(df, group_cols, value_col, probs, counted)
     lo, hi, t = F.col("lo"), F.col("hi"), F.col("frac")
     diff = hi - lo
     value = F.when(t >= 0.5, hi - diff * (1 - t)).otherwise(lo + diff * t)

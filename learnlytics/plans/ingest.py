@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from learnlytics.operators import profile
 from learnlytics.session import run_dir
@@ -18,20 +21,36 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).parquet(f"{data_dir.rstrip('/')}/enrolment_lines.parquet")
 
 
+LOG_SCHEMA = "file_name string, batch string"
+
+
+def log_files(parsed: DataFrame, out: str, batch: str) -> None:
+    """Name the files of ``parsed`` as finished, in one file that appears as a whole or not at all."""
+    files = parsed.select("file_name").distinct().withColumn("batch", F.lit(batch))
+    files.coalesce(1).write.mode("append").parquet(f"{out}/log")
+
+
 def ingest(lines: DataFrame, out: str) -> DataFrame:
     """Parse the lines of files that ``out`` doesn't hold yet, add them to it and return all its parsed lines.
 
-    Accepted records and quarantined lines are partitions of one table, added
-    in one write. A run that stops before the write ends leaves nothing
-    behind, so the next one takes the same files again.
+    Accepted records and quarantined lines are partitions of one table, and
+    each run adds a batch. A file is finished, and its lines are read, only
+    once the log names it. So a run may stop anywhere: what it wrote without
+    logging it is never read, and the next run takes those files again.
     """
+    spark, batch = lines.sparkSession, uuid.uuid4().hex
     status = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
     # Accepted records hold everything in their fields.
     parsed = parse_lines(lines).withColumns({"line": F.when(F.col("reason").isNotNull(), F.col("line")), "status": status})
-    before = read_if_written(lines.sparkSession, out, parsed.schema)
-    finished = before.select("file_name").distinct()
-    parsed.join(finished, "file_name", "left_anti").write.mode("append").partitionBy("status").parquet(out)
-    return lines.sparkSession.read.schema(parsed.schema).parquet(out)
+    finished = read_if_written(spark, f"{out}/log", LOG_SCHEMA).select("file_name")
+    added = f"{out}/records/batch={batch}"
+    parsed.join(finished, "file_name", "left_anti").write.partitionBy("status").parquet(added)
+    added_rows = spark.read.schema(parsed.schema).parquet(added)
+    if not added_rows.isEmpty():
+        log_files(added_rows, out, batch)
+    schema = StructType([*parsed.schema.fields, StructField("batch", StringType())])
+    logged = read_if_written(spark, f"{out}/log", LOG_SCHEMA).select("batch").distinct()
+    return spark.read.schema(schema).parquet(f"{out}/records").join(logged, "batch", "left_semi").select(parsed.columns)
 
 
 def ingest_enrolment_csv_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -275,9 +275,13 @@ MEDIAN_IMPUTE_SQL = (
 )
 
 
-def approx_median_impute_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median fill value of each numeric column."""
-    return approx_median_table(read_current(spark, data_dir), NUMERIC_COLUMNS)
+def approx_median_impute_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Approximate median fill value of each numeric column; the columns filled with them are written under ``out``."""
+    current = materialize(read_current(spark, data_dir).select(KEY, *NUMERIC_COLUMNS))
+    fills = materialize(approx_median_table(current, NUMERIC_COLUMNS))
+    model = FillModel({r["column"]: r["fill"] for r in fills.collect()})
+    model.transform(current).write.mode("overwrite").parquet(f"{out or run_dir(spark, 'approx_medians')}/filled")
+    return fills
 
 
 def mode_impute_job(spark: SparkSession, data_dir: str) -> DataFrame:

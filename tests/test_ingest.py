@@ -1,7 +1,9 @@
 import csv
 import io
 import math
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from learnlytics.plans import ingest as ip
@@ -91,3 +93,26 @@ def test_explore_counts_sum(spark, sf001):
     rows = ip.explore_enrolments_job(spark, sf001).collect()
     total = [r["count"] for r in rows if r["is_total"]]
     assert total == [sum(r["count"] for r in rows if not r["is_total"])]
+
+
+def test_a_run_that_stops_while_it_commits_loses_and_repeats_nothing(spark, sf001, tmp_path, monkeypatch):
+    lines = ip.read_lines(spark, sf001)
+    files = sorted(r["file_name"] for r in lines.select("file_name").distinct().collect())
+    out = str(tmp_path / "ingest")
+    ip.ingest(lines.where(F.col("file_name").isin(files[:2])), out)
+
+    def stop(parsed, *_):
+        # Half of the batch's files have reached their place when the run stops.
+        for path in parsed.inputFiles()[::2]:
+            os.remove(path.removeprefix("file://"))
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(ip, "log_files", stop)
+        ip.ingest(lines, out)
+    for _ in range(2):
+        found = ip.ingest(lines, out)
+        expected = parse_lines(lines)
+        assert found.count() == expected.count()
+        keys = ["file_name", "line_no", "reason", "Student_ID"]
+        assert found.select(*keys).exceptAll(expected.select(*keys)).isEmpty()

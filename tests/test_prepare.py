@@ -1,8 +1,12 @@
 import math
+import random
+import statistics
+from collections import Counter
 
 from comparison import assert_same
 from pyspark.sql import functions as F
 
+from learnlytics.operators import impute, split
 from learnlytics.operators.impute import fit_median, fit_mode
 from learnlytics.operators.quantiles import exact_quantiles
 from learnlytics.operators.scale import Standardizer
@@ -28,6 +32,37 @@ def test_median_and_mode_edge_cases(spark):
     assert fit_median(odd, ["x"]).fills == {"x": 3.0}
 
 
+def test_medians_of_many_values_and_missed_ranges(spark, monkeypatch):
+    rng = random.Random(4)
+    rows = [(rng.gauss(0, 1), float(rng.randint(0, 3)), None if i % 3 else float(i)) for i in range(20_001)]
+    df = spark.createDataFrame(rows, "x double, few double, gaps double")
+    expected = {c: statistics.median(r[i] for r in rows if r[i] is not None) for i, c in enumerate(df.columns)}
+    assert fit_median(df, df.columns).fills == expected
+    for name, value in (("NEAR_VALUES", 3), ("MARGIN", -0.2)):
+        with monkeypatch.context() as patched:
+            patched.setattr(impute, name, value)
+            assert fit_median(df, df.columns).fills == expected
+    assert fit_median(df.limit(0), ["x"]).fills == {"x": None}
+
+
+def test_cuts_in_divided_ranges(spark, monkeypatch):
+    df = spark.range(5000).select(F.col("id").cast("string").alias("k"), (F.col("id") % 3 % 2).cast("int").alias("label"))
+    whole = {tuple(r) for r in stratified_split(df, "k", "label").collect()}
+    monkeypatch.setattr(split, "CUT_ROWS", 2)
+    assert {tuple(r) for r in stratified_split(df, "k", "label").collect()} == whole
+    assert Counter(s for _, _, s in whole) == dict(zip(("train", "validation", "test"), split_sizes(5000)))
+
+
+def test_approx_medians_fill_the_table(spark, sf001, tmp_path):
+    fills = {r["column"]: r["fill"] for r in pp.approx_median_impute_job(spark, sf001, str(tmp_path)).collect()}
+    filled = spark.read.parquet(f"{tmp_path}/filled")
+    exact = pp.median_impute_job(spark, sf001)
+    assert filled.columns == exact.columns and filled.count() == exact.count()
+    changed = filled.alias("a").join(exact.alias("b"), "Student_ID").where("a.Time_Spent_Hours <> b.Time_Spent_Hours")
+    assert {r[0] for r in changed.select("a.Time_Spent_Hours").distinct().collect()} <= {fills["Time_Spent_Hours"]}
+    assert filled.where("Time_Spent_Hours is null").isEmpty()
+
+
 def test_quantiles_match_numpy(spark):
     import numpy as np
 
@@ -82,7 +117,8 @@ def test_scaling_summary_law(spark, sf001):
     r = pp.scaling_summary_job(spark, sf001).first()
     assert abs(r["cell_mean"]) < 1e-9
     assert r["n_cells"] % 12 == 0
-    assert math.isclose(r["cell_std"], math.sqrt(12 / 12), rel_tol=1e-9) or r["cell_std"] < 1
+    # Each column has variance 1, or 0 if it is constant.
+    assert math.isclose(r["cell_std"], 1, rel_tol=1e-9)
 
 
 def test_prepare_and_reload(spark, sf001):
