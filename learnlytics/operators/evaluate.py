@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from learnlytics.functions.missing import is_non_finite
 from learnlytics.operators.joins import join_small
-from learnlytics.operators.prefix import next_values, running_totals
+from learnlytics.operators.prefix import RANGE, in_ranges, join_ranges, running_totals
 from learnlytics.session import materialize
 
 # Regression --------------------------------------------------------------
@@ -256,21 +256,37 @@ def roc_curve(rows: DataFrame, group_cols: Sequence[str], label: str = "label",
     """
     counts = materialize(score_counts(rows, group_cols, label, score))
     totals = counts.groupBy(*group_cols).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    counts = materialize(join_small(counts, totals.where((F.col("P") > 0) & (F.col("N") > 0)), list(group_cols)))
-    cum = materialize(running_totals(counts, group_cols, ["score"], ["pos", "neg"], descending=True, prefix="cum_", written=True))
-    nxt = next_values(cum, group_cols, ["score"], ["pos", "neg"], descending=True, prefix="next_", written=True)
-    is_last = F.col("next_pos").isNull()
-    keep = is_last | (F.col("next_pos") != F.col("pos")) | (F.col("next_neg") != F.col("neg"))
-    kept = nxt.where(keep).select(
+    ranged = in_ranges(counts, group_cols, [F.col("score").desc()])
+    ranges, inside = ([*group_cols, RANGE], Window.partitionBy(*group_cols, RANGE).orderBy(F.desc("score")))
+    earlier = Window.partitionBy(*group_cols).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    own = F.struct("pos", "neg")
+    # What a range needs of the others: the sums before it and the counts that follow it.
+    edges = ranged.groupBy(*ranges).agg(F.sum("pos").alias("p"), F.sum("neg").alias("n"), F.max_by(own, "score").alias("first"))
+    edges = edges.select(
+        *ranges,
+        *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("p", "n")),
+        F.lead("first").over(Window.partitionBy(*group_cols).orderBy(RANGE)).alias("next_first"),
+    )
+    points = join_ranges(ranged, edges, group_cols).select(
+        *ranges,
+        "score",
+        (F.col("p_before") + F.sum("pos").over(inside)).alias("above_pos"),
+        (F.col("n_before") + F.sum("neg").over(inside)).alias("above_neg"),
+        own.alias("own"),
+        F.coalesce(F.lead(own).over(inside), "next_first").alias("next"),
+    )
+    points = points.where(~F.col("own").eqNullSafe(F.col("next")))
+    sizes = points.groupBy(*ranges).agg(F.count("*").alias("points"))
+    sizes = sizes.select(*ranges, F.coalesce(F.sum("points").over(earlier), F.lit(0)).alias("points_before"))
+    numbered = join_ranges(points, sizes, group_cols).select(
+        *group_cols, (F.col("points_before") + F.row_number().over(inside)).cast("int").alias("point"), "score", "above_pos", "above_neg"
+    )
+    points = join_small(numbered, totals.where((F.col("P") > 0) & (F.col("N") > 0)), list(group_cols)).select(
         *group_cols,
+        "point",
         F.col("score").alias("threshold"),
-        (F.col("cum_neg") / F.col("N")).alias("fpr"),
-        (F.col("cum_pos") / F.col("P")).alias("tpr"),
-        F.lit(1).alias("_one"),
-    )
-    numbered = running_totals(kept, group_cols, ["threshold"], ["_one"], descending=True, prefix="point")
-    points = numbered.select(
-        *group_cols, F.col("point_one").cast("int").alias("point"), "threshold", "fpr", "tpr"
+        (F.col("above_neg") / F.col("N")).alias("fpr"),
+        (F.col("above_pos") / F.col("P")).alias("tpr"),
     )
     origin = totals.where((F.col("P") > 0) & (F.col("N") > 0)).select(
         *group_cols,

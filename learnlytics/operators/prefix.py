@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from learnlytics.session import materialize
 
 _GROUP = "_pfx_group"
-_RANGE = "_pfx_range"
+RANGE = "_pfx_range"
 
 
 def _order_cols(order_cols: Sequence[str], descending: bool) -> list[Column]:
@@ -43,17 +43,17 @@ def count_below(bounds: str, x: Column, n_ranges: int) -> Column:
     )
 
 
-def _in_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n_ranges: int | None) -> DataFrame:
+def in_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n_ranges: int | None = None) -> DataFrame:
     """Rows with the number of their range partition, written so that the numbers stay."""
     by = [F.col(k).asc() for k in keys] + list(order)
     ranged = df.repartitionByRange(n_ranges, *by) if n_ranges else df.repartitionByRange(*by)
-    return materialize(ranged.withColumn(_RANGE, F.spark_partition_id()))
+    return materialize(ranged.withColumn(RANGE, F.spark_partition_id()))
 
 
-def _join_ranges(ranged: DataFrame, extra: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_ranges(ranged: DataFrame, extra: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join values per group and range, null groups included."""
-    renamed = extra.withColumnsRenamed({k: f"_pfx_k{i}" for i, k in enumerate([*keys, _RANGE])})
-    same = [ranged[k].eqNullSafe(renamed[f"_pfx_k{i}"]) for i, k in enumerate([*keys, _RANGE])]
+    renamed = extra.withColumnsRenamed({k: f"_pfx_k{i}" for i, k in enumerate([*keys, RANGE])})
+    same = [ranged[k].eqNullSafe(renamed[f"_pfx_k{i}"]) for i, k in enumerate([*keys, RANGE])]
     return ranged.join(renamed, same)
 
 
@@ -80,17 +80,17 @@ def running_totals(
     keys = list(group_cols) if group_cols else [_GROUP]
     end = 0 if inclusive else -1
     base = df if group_cols else df.withColumn(_GROUP, F.lit(0))
-    ranged = _in_ranges(base, keys, _order_cols(order_cols, descending), n_ranges)
-    totals = ranged.groupBy(*keys, _RANGE).agg(*[F.sum(v).alias(f"_pfx_t_{v}") for v in value_cols])
-    before = Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    ranged = in_ranges(base, keys, _order_cols(order_cols, descending), n_ranges)
+    totals = ranged.groupBy(*keys, RANGE).agg(*[F.sum(v).alias(f"_pfx_t_{v}") for v in value_cols])
+    before = Window.partitionBy(*keys).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *keys,
-        _RANGE,
+        RANGE,
         *[F.coalesce(F.sum(f"_pfx_t_{v}").over(before), F.lit(0)).alias(f"_pfx_o_{v}") for v in value_cols],
     )
-    joined = _join_ranges(ranged, offsets, keys)
+    joined = join_ranges(ranged, offsets, keys)
     within = (
-        Window.partitionBy(*keys, _RANGE)
+        Window.partitionBy(*keys, RANGE)
         .orderBy(*_order_cols(order_cols, descending))
         .rowsBetween(Window.unboundedPreceding, end)
     )
@@ -121,16 +121,16 @@ def next_values(
     keys = list(group_cols) if group_cols else [_GROUP]
     order = _order_cols(order_cols, descending)
     base = df if group_cols else df.withColumn(_GROUP, F.lit(0))
-    ranged = _in_ranges(base, keys, order, n_ranges)
+    ranged = in_ranges(base, keys, order, n_ranges)
     first_key = F.struct(*[F.col(c) for c in order_cols])
     pick = F.min_by if not descending else F.max_by
-    firsts = ranged.groupBy(*keys, _RANGE).agg(
+    firsts = ranged.groupBy(*keys, RANGE).agg(
         pick(F.struct(*[F.col(v) for v in value_cols]), first_key).alias("_pfx_first")
     )
-    following = Window.partitionBy(*keys).orderBy(_RANGE)
-    firsts = firsts.select(*keys, _RANGE, F.lead("_pfx_first").over(following).alias("_pfx_next_first"))
-    joined = _join_ranges(ranged, firsts, keys)
-    within = Window.partitionBy(*keys, _RANGE).orderBy(*order)
+    following = Window.partitionBy(*keys).orderBy(RANGE)
+    firsts = firsts.select(*keys, RANGE, F.lead("_pfx_first").over(following).alias("_pfx_next_first"))
+    joined = join_ranges(ranged, firsts, keys)
+    within = Window.partitionBy(*keys, RANGE).orderBy(*order)
     out = joined.select(
         *df.columns,
         *[

@@ -28,7 +28,7 @@ def test_values_sharing_a_beginning_and_a_count_spread_over_ranges(spark, small_
     df = spark.createDataFrame([("id", 1, n) for n in names], "column string, count long, value string")
     got = prefix.running_totals(df, ["column"], ["count", "value"], ["count"], n_ranges=8)
     assert [r["value"] for r in got.orderBy("cum_count").collect()] == names
-    ranged = prefix._in_ranges(df, ["column"], prefix._order_cols(["count", "value"], False), 8)
+    ranged = prefix.in_ranges(df, ["column"], prefix._order_cols(["count", "value"], False), 8)
     sizes = [r["count"] for r in ranged.groupBy("_pfx_range").count().collect()]
     assert len(sizes) == 8 and max(sizes) < 1500
 
