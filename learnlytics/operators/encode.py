@@ -20,6 +20,9 @@ from learnlytics.operators import joins
 from learnlytics.operators.prefix import running_totals
 from learnlytics.session import materialize
 
+#: Values that are broadcast when the dictionary as a whole can't be, and their bytes at most.
+COMMON_VALUES, COMMON_BYTES = 2_000, 1_000
+
 
 @dataclass
 class DummyEncoder:
@@ -102,9 +105,9 @@ class OrdinalEncoder:
         The dictionary's size is checked once. Under the limit every column's
         lookup is a broadcast hash join. Above it, with a unique row ``key``,
         all columns are coded at once: cells are unpivoted, joined to the
-        dictionary on (column, value) and regrouped per row, three shuffles
-        whatever the number of columns; without a key each column is a
-        shuffle join.
+        dictionary on (column, value) and regrouped per row, whatever the
+        number of columns; only rarer values are shuffled for the join. Without
+        a key each column is a shuffle join.
         """
         dictionary = self.dictionary
         if self.null_token is not None:
@@ -127,7 +130,14 @@ class OrdinalEncoder:
             F.col(key).alias("_ord_key"),
             F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in self.columns])),
         )
-        coded = cells.join(dictionary, ["column", "value"], "left")
+        # The most frequent values are looked up where they are, so that none of them fills a task.
+        short = cells.where(F.octet_length("value") <= COMMON_BYTES)
+        common = short.groupBy("column", "value").count().orderBy(F.desc("count")).limit(COMMON_VALUES)
+        common = materialize(common.join(dictionary, ["column", "value"]).drop("count"))
+        found = cells.join(F.broadcast(common), ["column", "value"], "left")
+        open_ = F.col("code").isNull() & F.col("value").isNotNull()
+        rest = found.where(open_).drop("code").join(dictionary, ["column", "value"], "left")
+        coded = found.where(~open_).unionByName(rest)
         per_row = coded.groupBy("_ord_key").agg(
             F.map_from_entries(F.collect_list(F.struct("column", "code"))).alias("_ord_codes")
         )

@@ -170,6 +170,19 @@ def test_ordinal_codes_same_on_both_join_paths(spark, monkeypatch):
     assert small["k3"]["City"] is None and small["k4"]["Level"] == 0
 
 
+def test_a_hot_value_is_not_shuffled_to_its_code(spark, monkeypatch):
+    from learnlytics.operators import encode, joins
+
+    rows = [(i, "hot" if i % 10 else f"rare{i}", None if i % 2 else "x") for i in range(1000)]
+    df = spark.createDataFrame(rows, "k long, a string, b string")
+    enc = encode.OrdinalEncoder.fit(df, ["a", "b"])
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(encode, "COMMON_VALUES", 2)
+    ranks = {v: n for n, v in enumerate(sorted({a for _, a, _ in rows}))}
+    got = {r["k"]: (r["a"], r["b"]) for r in enc.transform(df, key="k").collect()}
+    assert got == {k: (ranks[a], None if b is None else 0) for k, a, b in rows}
+
+
 def test_ordinal_null_level(spark):
     from learnlytics.operators.encode import OrdinalEncoder
 
