@@ -352,10 +352,15 @@ def binned_auc(rows: DataFrame, group_cols: Sequence[str], label: str = "label",
     return out.where((F.col("P") > 0) & (F.col("N") > 0)).select(*group_cols, "binned_auc")
 
 
+def cross_entropy(score: str, label: str, eps: float = 1e-7) -> Column:
+    """Binary cross-entropy of a probability, clipped to [eps, 1 - eps]."""
+    p = F.least(F.greatest(F.col(score).cast("double"), F.lit(eps)), F.lit(1 - eps))
+    return F.when(F.col(label) == 1, -F.log(p)).otherwise(-F.log(1 - p))
+
+
 def log_loss(rows: DataFrame, group_cols: Sequence[str], label: str = "label", score: str = "probability", eps: float = 1e-7) -> DataFrame:
     """Mean binary cross-entropy with probabilities clipped to [eps, 1 - eps]."""
-    p = F.least(F.greatest(F.col(score).cast("double"), F.lit(eps)), F.lit(1 - eps))
-    loss = F.when(F.col(label) == 1, -F.log(p)).otherwise(-F.log(1 - p))
+    loss = cross_entropy(score, label, eps)
     return rows.groupBy(*group_cols).agg(F.count(F.lit(1)).cast("bigint").alias("n"), F.avg(loss).alias("log_loss"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, LongType, StringType, StructField, StructType, TimestampType
 
-from learnlytics.functions.missing import is_missing, is_missing_text
+from learnlytics.functions.missing import finite_or_null, is_missing, is_missing_text
 from learnlytics.session import materialize
 
 
@@ -204,3 +204,21 @@ def encoding_plan(df: DataFrame, columns: Sequence[str], max_onehot: int = 10) -
         F.when(F.col("n_levels") <= max_onehot, F.lit("onehot")).otherwise(F.lit("ordinal")).alias("encoding"),
         "position",
     ).orderBy("position").drop("position")
+
+
+def correlations(df: DataFrame, features: Sequence[str], outcomes: dict[str, Column]) -> DataFrame:
+    """``feature, outcome, n, correlation``: Pearson's r over the rows where both values are finite.
+
+    It is null when fewer than two rows have both values, or when either side
+    has only one distinct value there. Rows are aggregated before the shuffle.
+    """
+    sides = [finite_or_null(y.cast("double")).alias(f"_y{i}") for i, y in enumerate(outcomes.values())]
+    cells = F.array(*(F.struct(F.lit(c).alias("feature"), finite_or_null(F.col(c).cast("double")).alias("_x")) for c in features))
+    cells = df.select(*sides, F.inline(cells))
+    found = []
+    for i, outcome in enumerate(outcomes):
+        x, y = F.when(F.col(f"_y{i}").isNotNull(), F.col("_x")), F.when(F.col("_x").isNotNull(), F.col(f"_y{i}"))
+        r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+        r = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+        found.append(F.struct(F.lit(outcome).alias("outcome"), F.count(x).alias("n"), r.alias("correlation")))
+    return cells.groupBy("feature").agg(F.array(*found).alias("found")).select("feature", F.inline("found"))

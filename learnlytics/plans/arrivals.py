@@ -10,10 +10,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learnlytics.functions.missing import finite_or_null
 from learnlytics.operators import features as feat
 from learnlytics.operators import profile
+from learnlytics.operators.current import latest_per_key
 from learnlytics.operators.encode import DummyEncoder, OrdinalEncoder
-from learnlytics.operators.evaluate import threshold
+from learnlytics.operators.evaluate import cross_entropy, threshold
+from learnlytics.operators.features import with_label
 from learnlytics.operators.impute import FillModel, fit_median, fit_mode, text_cells
 from learnlytics.operators.joins import join_small
 from learnlytics.operators.network import score_registered
@@ -26,9 +29,11 @@ from learnlytics.schema import (
     DATE_COLUMN,
     DERIVED_FEATURES,
     KEY,
+    LABEL,
     MAX_ONEHOT_LEVELS,
     NUMERIC_COLUMNS,
     NUMERIC_FEATURES,
+    TARGETS,
 )
 from learnlytics.session import materialize, run_dir
 from learnlytics.sources.tables import read_table
@@ -126,3 +131,45 @@ def predict_new_enrolments_job(spark: SparkSession, data_dir: str, out: str | No
     return spark.read.schema(forecasts.schema).parquet(f"{out}/forecasts").select(
         *RECORD, KEY, "model_id", "output", "value", "prediction"
     )
+
+
+def forecast_errors(forecasts: DataFrame, outcomes: DataFrame, models: DataFrame) -> DataFrame:
+    """Errors of stored ``forecasts`` against what is known of the students' outcomes by now.
+
+    One row per model, output and month in which the records landed. ``known``
+    counts the forecasts with a finite value and outcome; the errors are taken
+    over these, those of a kind that doesn't suit the model's task are null.
+    """
+    latest = with_label(latest_per_key(outcomes.select(KEY, "ingested_at", *TARGETS, LABEL), KEY, "ingested_at"))
+    sides = {**{t: F.col(t) for t in TARGETS}, LABEL: F.col("label").cast("double")}
+    actual = F.coalesce(*(F.when(F.col("output") == name, side) for name, side in sides.items()))
+    landed = F.regexp_extract("file_name", r"^landing/enrolments/(\d{4}/\d{2}/\d{2})/", 1)
+    rows = join_small(forecasts, models.select("model_id", "task"), "model_id").join(latest, KEY, "left").select(
+        "model_id",
+        "output",
+        F.trunc(F.try_to_date(landed, "yyyy/MM/dd"), "month").alias("month"),
+        F.col("task") == "classification",
+        finite_or_null("value").alias("value"),
+        finite_or_null(actual).alias("actual"),
+        "prediction",
+    ).toDF("model_id", "output", "month", "classifies", "value", "actual", "prediction")
+    known = F.col("value").isNotNull() & F.col("actual").isNotNull()
+    error = F.when(known & ~F.col("classifies"), F.col("value") - F.col("actual"))
+    judged = known & F.col("classifies")
+    return rows.groupBy("model_id", "output", "month").agg(
+        F.count("*").alias("forecasts"),
+        F.count_if(known).alias("known"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(F.when(judged, (F.col("prediction") == F.col("actual")).cast("double"))).alias("accuracy"),
+        F.avg(F.when(judged, cross_entropy("value", "actual"))).alias("log_loss"),
+    )
+
+
+def forecast_errors_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Errors of the forecasts that an earlier run stored under ``out``; without a folder, forecasts are made first."""
+    if out is None:
+        out = run_dir(spark, "forecasts")
+        predict_new_enrolments_job(spark, data_dir, out)
+    forecasts = spark.read.parquet(f"{out}/forecasts").withColumn("model_id", F.col("model_id").cast("long"))
+    return forecast_errors(forecasts, read_table(spark, data_dir, "enrolment_outcomes"), read_table(spark, data_dir, "models"))

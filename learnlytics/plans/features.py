@@ -7,8 +7,19 @@ from pyspark.sql import functions as F
 
 from learnlytics.functions.missing import finite_or_null
 from learnlytics.operators import features as feat
-from learnlytics.operators.current import BATCH, latest_per_key, read_upserted, upsert
-from learnlytics.schema import CALENDAR_FEATURES, DERIVED_FEATURES, DOUBLE_COLUMNS, KEY, NULL_TOKENS, TARGETS
+from learnlytics.operators.current import BATCH, corrections, latest_per_key, read_upserted, upsert
+from learnlytics.operators.profile import correlations
+from learnlytics.schema import (
+    CALENDAR_FEATURES,
+    DERIVED_FEATURES,
+    DOUBLE_COLUMNS,
+    EXPORT_COLUMNS,
+    KEY,
+    NULL_TOKENS,
+    NUMERIC_COLUMNS,
+    NUMERIC_FEATURES,
+    TARGETS,
+)
 from learnlytics.session import materialize, run_dir
 from learnlytics.sources.tables import read_if_written, read_table, stored_state
 
@@ -33,7 +44,7 @@ def current_enrolments_job(spark: SparkSession, data_dir: str, out: str | None =
     rows = read_table(spark, data_dir, "enrolments")
     done = read_if_written(spark, table, f"{BATCH} int").agg(F.max(BATCH)).first()[0]
     upsert(rows, table, KEY, "ingested_at", 0 if done is None else done + 1)
-    return read_upserted(spark, table)
+    return read_upserted(spark, table, KEY, "ingested_at")
 
 
 CURRENT_SQL = """
@@ -44,6 +55,33 @@ SELECT * EXCLUDE (rn) FROM (
 
 CURRENT_ENROLMENTS_SQL = CURRENT_SQL
 
+CORRECTABLE_COLUMNS = [c for c in EXPORT_COLUMNS if c != KEY]
+
+
+def enrolment_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that a re-sent enrolment row corrected, to find what rests on outdated values."""
+    return corrections(read_table(spark, data_dir, "enrolments"), KEY, "ingested_at", CORRECTABLE_COLUMNS)
+
+
+def _correction_sql(c: str) -> str:
+    kind, other = ("number", "text") if c in NUMERIC_COLUMNS else ("text", "number")
+    types = {"number": "DOUBLE", "text": "VARCHAR"}
+    return f"""
+SELECT Student_ID, ingested_at, '{c}' AS "column",
+  old_{c}::{types[kind]} AS old_{kind}, {c}::{types[kind]} AS new_{kind},
+  NULL::{types[other]} AS old_{other}, NULL::{types[other]} AS new_{other}
+FROM pairs WHERE version > 1 AND old_{c} IS DISTINCT FROM {c}"""
+
+
+ENROLMENT_CORRECTIONS_SQL = f"""
+WITH versions AS (SELECT DISTINCT ON (Student_ID, ingested_at) * FROM enrolments),
+pairs AS (
+  SELECT *, row_number() OVER w AS version, {", ".join(f"lag({c}) OVER w AS old_{c}" for c in CORRECTABLE_COLUMNS)}
+  FROM versions WINDOW w AS (PARTITION BY Student_ID ORDER BY ingested_at)
+)
+{" UNION ALL BY NAME ".join(_correction_sql(c) for c in CORRECTABLE_COLUMNS)}
+"""
+
 
 def null_non_finite_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """NaN and infinite measures become null in the current rows."""
@@ -221,3 +259,10 @@ SELECT Course_ID, count(*)::BIGINT AS enrolments, count(label)::BIGINT AS labell
   avg(CASE WHEN isfinite(Satisfaction_Rating) THEN Satisfaction_Rating END) AS mean_Satisfaction_Rating
 FROM c GROUP BY 1
 """
+
+
+def target_correlations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of every numeric and derived feature with every outcome; a value near 1 hints at a leak."""
+    rows = feat.with_label(feat.with_derived_features(read_current(spark, data_dir)), out="label")
+    outcomes = {**{t: F.col(t) for t in TARGETS}, "Completed": F.col("label")}
+    return correlations(rows, NUMERIC_FEATURES + DERIVED_FEATURES, outcomes)

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from learnlytics.operators import profile
+from learnlytics.schema import COUNT_COLUMNS, DOUBLE_COLUMNS, EXPORT_COLUMNS
 from learnlytics.session import run_dir
+from learnlytics.sources.csv_files import read_csv
 from learnlytics.sources.csv_lines import accepted_records, parse_lines
 from learnlytics.sources.tables import read_if_written
 
@@ -59,6 +62,25 @@ def ingest_enrolment_csv_job(spark: SparkSession, data_dir: str, out: str | None
     return accepted_records(parsed.where("status = 'accepted'"))
 
 
+def import_enrolment_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed enrolment records from whole CSV export files; a record may span several lines.
+
+    Raises when there are no files at ``path`` or a column is missing in them.
+    """
+    kinds = {**dict.fromkeys(COUNT_COLUMNS, "bigint"), **dict.fromkeys(DOUBLE_COLUMNS, "double")}
+    schema = ", ".join(f"{c} {kinds.get(c, 'string')}" for c in EXPORT_COLUMNS)
+    try:
+        records = read_csv(spark, path, schema, multi_line=True)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        raise FileNotFoundError(f"no enrolment files at {path}") from error
+    missing = [c for c in EXPORT_COLUMNS if c not in records.columns]
+    if missing:
+        raise ValueError(f"enrolment files at {path} lack {', '.join(missing)}")
+    return records.select(EXPORT_COLUMNS)
+
+
 def explore_enrolments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exploration of a landed export: profile, type counts and value counts written; group counts returned."""
     out = run_dir(spark, "explore")

@@ -5,6 +5,9 @@ types are either given or inferred in one aggregate: a column is bigint when
 every present value parses as a whole number, double when every present
 value parses as a number (``inf`` included), else string. A column with no
 present value is double, as a missing-only numeric column would be.
+
+By default a line is a record, so large files are split among tasks. Files in
+which quoted fields hold line breaks are read with ``multi_line``, one task a file.
 """
 
 from __future__ import annotations
@@ -19,7 +22,9 @@ from learnlytics.schema import NULL_TOKENS
 from learnlytics.sources.csv_lines import parse_double, parse_long
 
 
-def read_raw_csv(spark: SparkSession, path: str, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+def read_raw_csv(
+    spark: SparkSession, path: str, null_tokens: Sequence[str] = NULL_TOKENS, multi_line: bool = False
+) -> DataFrame:
     """All columns as text, with null tokens turned into null."""
     raw = (
         spark.read.option("header", True)
@@ -27,6 +32,7 @@ def read_raw_csv(spark: SparkSession, path: str, null_tokens: Sequence[str] = NU
         .option("inferSchema", False)
         .option("nullValue", None)
         .option("emptyValue", "")
+        .option("multiLine", multi_line)
         .csv(path)
     )
     return raw.select(*[F.when(~F.col(f"`{c}`").isin(list(null_tokens)), F.col(f"`{c}`")).alias(c) for c in raw.columns])
@@ -57,9 +63,11 @@ def infer_types(df: DataFrame) -> dict[str, str]:
     return out
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Typed DataFrame from CSV files; types from ``schema`` or inferred."""
-    text = read_raw_csv(spark, path)
+    text = read_raw_csv(spark, path, multi_line=multi_line)
     if schema is None:
         types = infer_types(text)
     else:

@@ -61,7 +61,7 @@ def stream_ingest_enrolment_csv_job(spark: SparkSession, data_dir: str, out: str
 
 
 def current_enrolments_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Merge every batch into the current table at ``out``, which holds one row per student."""
+    """Merge every batch into the current table at ``out``; ``read_upserted`` gives one row per student."""
     run_to_end(stream, checkpoint, lambda batch, batch_id: upsert(batch, out, KEY, "ingested_at", batch_id))
 
 
@@ -70,7 +70,7 @@ def stream_current_enrolments_job(spark: SparkSession, data_dir: str, out: str |
     out = out or run_dir(spark, "stream_current")
     schema = source_schema(spark, data_dir, "enrolments")
     current_enrolments_stream(table_stream(spark, data_dir, "enrolments", schema), f"{out}/table", f"{out}/_checkpoint")
-    return read_upserted(spark, f"{out}/table")
+    return read_upserted(spark, f"{out}/table", KEY, "ingested_at")
 
 
 # Daily enrolments per course --------------------------------------------------------

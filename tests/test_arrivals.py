@@ -1,5 +1,8 @@
 """Preparing and scoring newly landed records with what current enrolments taught."""
 
+import datetime
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -66,3 +69,29 @@ def test_forecasts_fill_gaps_from_current_enrolments(spark, sf001):
         else:
             cut = 0.5 if net.threshold is None else net.threshold
             assert (both["prediction"] == (both["value"] > cut)).all()
+
+
+def test_forecast_errors_by_month(spark):
+    # Made-up forecasts and outcomes.
+    nan, log = float("nan"), math.log
+    grades, chances = (1, "Project_Grade"), (2, "Completed")
+    march, april = "landing/enrolments/2021/03/05/a.csv", "landing/enrolments/2021/04/31/a.csv"
+    forecasts = [
+        (march, 1, "a", *grades, 50.0, None), (march, 1, "a", *grades, 50.0, None), (march, 2, "b", *grades, 60.0, None),
+        (march, 3, "c", *grades, 70.0, None), (march, 4, "nobody", *grades, 70.0, None), (march, 5, "a", *grades, nan, None),
+        (march, 1, "a", *chances, 0.8, 1), (march, 2, "b", *chances, 0.6, 1), (april, 1, "c", *chances, 0.6, 1),
+    ]
+    forecasts = spark.createDataFrame(
+        forecasts, "file_name string, line_no long, Student_ID string, model_id long, output string, value double, prediction int"
+    )
+    outcomes = [("a", 1, 0.0, "Not Completed"), ("a", 2, 53.0, "Completed"), ("b", 1, 56.0, "Not Completed"), ("c", 1, 9.0, "Completed"), ("c", 2, None, None)]
+    outcomes = spark.createDataFrame(outcomes, "Student_ID string, ingested_at int, Project_Grade double, Completed string")
+    outcomes = outcomes.withColumns({t: F.lit(1.0) for t in ("Quiz_Score_Avg", "Progress_Percentage", "Satisfaction_Rating")})
+    models = spark.createDataFrame([(1, "regression"), (2, "classification")], "model_id long, task string")
+    found = {(r["model_id"], r["month"]): tuple(r)[3:] for r in arrivals.forecast_errors(forecasts, outcomes, models).collect()}
+    month = datetime.date(2021, 3, 1)
+    assert found == {
+        (1, month): (6, 3, pytest.approx(10 / 3), pytest.approx((34 / 3) ** 0.5), None, None),
+        (2, month): (2, 2, None, None, 0.5, pytest.approx(-(log(0.8) + log(0.4)) / 2)),
+        (2, None): (1, 0, None, None, None, None),
+    }

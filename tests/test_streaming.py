@@ -37,13 +37,13 @@ def test_stream_current_survives_restart(spark, sf001):
     schema = enrol.schema
     ck = f"{out}/_checkpoint"
     sj.current_enrolments_stream(table_stream(spark, src, "enrolments", schema), f"{out}/table", ck)
-    first = read_upserted(spark, f"{out}/table").count()
+    first = read_upserted(spark, f"{out}/table", "Student_ID", "ingested_at").count()
     # Late and re-delivered rows arrive after the stop: the rest, plus copies of early rows.
     rest = ordered.where(F.col("_t") > mid).drop("_t")
     rest.unionByName(enrol.limit(100)).coalesce(1).write.mode("append").parquet(f"{src}/enrolments.parquet")
     sj.current_enrolments_stream(table_stream(spark, src, "enrolments", schema), f"{out}/table", ck)
     sj.current_enrolments_stream(table_stream(spark, src, "enrolments", schema), f"{out}/table", ck)
-    final = read_upserted(spark, f"{out}/table")
+    final = read_upserted(spark, f"{out}/table", "Student_ID", "ingested_at")
     assert first <= final.count() == final.select("Student_ID").distinct().count()
     _same(final, fp.current_enrolments_job(spark, sf001))
 
