@@ -5,7 +5,9 @@ their words; a word weighs more the more it says about toxicity. The examples
 stand in an inverted index. Rare words are looked up one by one. The weights of
 common words lie in blocks of examples, and the largest weight of each word in
 a block bounds what the block can add, so a search leaves out the blocks that
-cannot hold one of the nearest examples.
+cannot hold one of the nearest examples. Neighbours vote by their cosines, and
+their share becomes a probability by a curve that is fitted on examples which
+the others judge. An even vote always means one half.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +32,13 @@ BATCH_ROWS = 256
 #: Words in a larger share of the examples count as common.
 COMMON = 0.03
 #: How much a word's information about the label adds to its weight, and how many usual examples temper that information.
-TELLING, PRIOR = 4.0, 10.0
+#: Of eight pairs cross-validated among labelled examples, this one had the least log loss but for one with twice the first
+#: number, by which a single telling word condemns a long text.
+TELLING, PRIOR = 4.0, 3.0
+#: The curve from votes to probabilities is fitted on a fifth of the examples, at most this many.
+MEASURED = 2048
+#: Steepness of that curve without any examples, how far examples easily move it, and the least one.
+STEEPNESS, SPREAD, FLATTEST = 8.0, 4.0, 1.0
 #: Weight of the vote for the score of a text without words, where a neighbour's vote is its cosine.
 BASE_VOTE = 0.3
 #: More than the rounding error of a cosine in single precision.
@@ -76,7 +85,7 @@ class ExampleIndex:
         spoken = lengths > 0
         names, labels, lengths = names[spoken], labels[spoken], lengths[spoken]
         self.ends = np.concatenate([[0], np.cumsum(lengths)])
-        weights = (1 + np.log(times.astype(float))) * self.idf[terms]
+        weights = (1 + np.log(np.arange(1, times.max(initial=0) + 1)))[times.astype(np.int64) - 1] * self.idf[terms]
         if len(names):
             weights /= np.repeat(np.sqrt(np.add.reduceat(weights**2, self.ends[:-1])), lengths)
         self.terms, self.weights = terms, weights
@@ -106,13 +115,14 @@ class ExampleIndex:
         self.sizes = np.bincount(terms[rare], minlength=len(features) + 1)
         self.starts = np.cumsum(self.sizes) - self.sizes
 
-    def uses(self, text: str) -> dict[int, int]:
-        """Uses of every word of a text; words in no example get positions after all others."""
-        unseen = len(self.features)
-        return {self.features.get(word, unseen + n): times for n, (word, times) in enumerate(word_uses(text).items())}
+    def uses(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Words of a text by position, and their uses; words in no example share the position after all others."""
+        uses = word_uses(text)
+        terms = np.fromiter(map(self.features.get, uses, repeat(len(self.features))), np.int64, len(uses))
+        return terms, np.fromiter(uses.values(), np.int64, len(uses))
 
     def _vector(self, terms: np.ndarray, times: np.ndarray) -> np.ndarray:
-        weights = (1 + np.log(times)) * self.idf[np.minimum(terms, len(self.features))]
+        weights = (1 + np.log(times)) * self.idf[terms]
         return weights / np.linalg.norm(weights)
 
     @staticmethod
@@ -125,19 +135,19 @@ class ExampleIndex:
 
     def nearest(self, uses: dict[int, int], k: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the ``k`` nearest examples with a cosine above zero."""
-        return self.nearest_to_each([uses], k)[0]
+        pair = np.fromiter(uses, np.int64, len(uses)), np.fromiter(uses.values(), np.int64, len(uses))
+        return self.nearest_to_each([pair], k)[0]
 
-    def nearest_to_each(self, texts: list[dict[int, int]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """What ``nearest`` gives, for several texts at once."""
+    def nearest_to_each(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """What ``nearest`` gives, for several texts at once, each as positions of words and their uses."""
         blocks = len(self.common)
         if not blocks:
             return [(np.zeros(0, dtype=np.int64), np.zeros(0))] * len(texts)
         near = np.zeros((len(texts), blocks * BLOCK), dtype=np.float32)
         shared = np.zeros((len(texts), len(self.bounds)), dtype=np.float32)
         vectors = []
-        for n, uses in enumerate(texts):
-            terms = np.fromiter(uses, np.int64, len(uses))
-            weights = self._vector(terms, np.fromiter(uses.values(), np.int64, len(uses)))
+        for n, (terms, times) in enumerate(texts):
+            weights = self._vector(terms, times)
             known = terms < len(self.features)
             terms, weights = terms[known], weights[known]
             vectors.append((terms, weights))
@@ -166,21 +176,42 @@ class ExampleIndex:
             found.append((close[best], cosines[best]))
         return found
 
-    def scores(self, texts: list[str], k: int) -> list[tuple[float, list[int]]]:
-        """Probability of toxicity of each text, and the examples it rests on, nearest first.
+    def votes(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[float, list[int]]]:
+        """Share of toxic votes for each text with words, and the examples that vote, nearest first.
 
         Neighbours vote with their cosine; a small further vote goes to the score of a text without words.
         """
+        return [
+            (float((cosines @ self.labels[near] + BASE_VOTE * self.base) / (cosines.sum() + BASE_VOTE)), self.names[near].tolist())
+            for near, cosines in self.nearest_to_each(texts, k)
+        ]
+
+    def scores(self, texts: list[str], k: int, steepness: float) -> list[tuple[float, list[int]]]:
+        """Probability of toxicity of each text, and the examples it rests on, nearest first."""
         uses = [self.uses(text) for text in texts]
-        found = iter(self.nearest_to_each([u for u in uses if u], k))
+        found = iter(self.votes([u for u in uses if len(u[0])], k))
         out: list[tuple[float, list[int]]] = []
-        for one in uses:
-            near, cosines = next(found) if one else (np.zeros(0, dtype=np.int64), np.zeros(0))
-            score = (cosines @ self.labels[near] + BASE_VOTE * self.base) / (cosines.sum() + BASE_VOTE)
-            out.append((float(score), self.names[near].tolist()))
+        for terms, _ in uses:
+            vote, near = next(found) if len(terms) else (None, [])
+            out.append((self.base if vote is None else float(probability(vote, steepness)), near))
         return out
 
 
+def probability(votes: float | np.ndarray, steepness: float) -> float | np.ndarray:
+    """Probability of toxicity by the share of toxic votes."""
+    return 1 / (1 + np.exp(-steepness * (votes - 0.5)))
+
+
+def fit_steepness(votes: np.ndarray, labels: np.ndarray) -> float:
+    """Steepness of the curve from votes to labels with the least log loss; few examples leave it near ``STEEPNESS``."""
+    steepness, sides = STEEPNESS, votes - 0.5
+    for _ in range(30):
+        chance = probability(votes, steepness)
+        slope = sides @ (chance - labels) + (steepness - STEEPNESS) / SPREAD**2
+        steepness = max(steepness - slope / (sides**2 @ (chance * (1 - chance)) + 1 / SPREAD**2), FLATTEST)
+    return float(steepness)
+
+
 class Examples:
     """Labelled examples as they travel: a fraction of their index, which each task builds."""
 
@@ -188,6 +219,20 @@ class Examples:
         """``arrays``: ids, labels, numbers of different words, and then the words of all examples by position and their uses."""
         self.words, self.arrays = words, arrays
 
+    def steepness(self, k: int) -> float:
+        """Steepness of the curve from votes to probabilities, by examples that the others judge."""
+        names, labels, lengths, terms, times = self.arrays
+        chosen = np.zeros(len(names), dtype=bool)
+        chosen[np.random.default_rng(0).permutation(len(names))[: min(len(names) // 5, MEASURED)]] = True
+        inner, ends = np.repeat(~chosen, lengths), np.cumsum(lengths)
+        others = Examples(self.words, names[~chosen], labels[~chosen], lengths[~chosen], terms[inner], times[inner])
+        index, votes = ExampleIndex.of(others), []
+        measured = np.flatnonzero(chosen & (lengths > 0))
+        for start in range(0, len(measured), BATCH_ROWS):
+            spans = [slice(ends[i] - lengths[i], ends[i]) for i in measured[start : start + BATCH_ROWS]]
+            votes += [vote for vote, _ in index.votes([(terms[span], times[span]) for span in spans], k)]
+        return fit_steepness(np.array(votes), labels[measured])
+
 
 def fit_examples(
     docs: DataFrame,
@@ -238,6 +283,7 @@ def score_toxicity(
     without one. The scores are written to the shared folder, and the tasks
     keep nothing of the examples.
     """
+    steepness = examples.steepness(k)
     shared = docs.sparkSession.sparkContext.broadcast(examples)
 
     def run(batches):
@@ -245,7 +291,7 @@ def score_toxicity(
         for batch in batches:
             for start in range(0, len(batch), BATCH_ROWS):
                 part = batch.slice(start, BATCH_ROWS)
-                found = index.scores([text or "" for text in part.column(1).to_pylist()], k)
+                found = index.scores([text or "" for text in part.column(1).to_pylist()], k, steepness)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0),
