@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +26,27 @@ def scores(spark: SparkSession, data_dir: str, task: str | None = None) -> DataF
     return scored.select("model_id", KEY, "output", "value")
 
 
+#: Networks whose scores a task writes at the same time. With more, it sorts its rows by network.
+OPEN_FILES = 16
+
+
+@contextmanager
+def open_files(spark: SparkSession, n: int):
+    """Let a task that writes a partitioned table keep ``n`` files open, instead of sorting all its rows first."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, n)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+
+
 def score_stored_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current enrolment scored by every registered network; written partitioned by model."""
     out = run_dir(spark, "scores")
-    scores(spark, data_dir).write.mode("overwrite").partitionBy("model_id").parquet(out)
+    with open_files(spark, OPEN_FILES):
+        scores(spark, data_dir).write.mode("overwrite").partitionBy("model_id").parquet(out)
     return spark.read.parquet(out).select(F.col("model_id").cast("bigint"), KEY, "output", "value")
 
 

@@ -86,3 +86,11 @@ def test_large_registries_are_scored_in_groups(spark, sf001, monkeypatch):
     assert len(loads) == 5 and all(len(ids) == 1 for ids in loads)
     together = score(df, load(models, weights), ["Student_ID"])
     assert apart.exceptAll(together).isEmpty() and together.exceptAll(apart).isEmpty()
+
+
+def test_scores_are_written_without_sorting_them_by_network(spark, sf001, monkeypatch):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before, scores = spark.conf.get(setting, None), npl.scores
+    monkeypatch.setattr(npl, "scores", lambda *args: seen.append(int(spark.conf.get(setting))) or scores(*args))
+    assert npl.score_stored_model_job(spark, sf001).select("model_id").distinct().count() == 5 <= seen[0]
+    assert spark.conf.get(setting, None) == before
