@@ -283,8 +283,15 @@ def score_toxicity(
     without one. The scores are written to the shared folder, and the tasks
     keep nothing of the examples.
     """
-    steepness = examples.steepness(k)
-    shared = docs.sparkSession.sparkContext.broadcast(examples)
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(examples)
+
+    def measure(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([shared.value.steepness(k)], pa.float64())], ["steepness"])
+
+    # The index takes several times the memory of the examples, so it is built in tasks only.
+    steepness = spark.range(1, numPartitions=1).mapInArrow(measure, "steepness double").first()["steepness"]
 
     def run(batches):
         index = ExampleIndex.of(shared.value)  # freed with the task, as Spark keeps its Python workers
