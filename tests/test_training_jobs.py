@@ -70,12 +70,15 @@ def test_regression_workflow_compares_chosen_students(spark, data_root, tmp_path
     assert spark.read.parquet(f"{out}/residual_density").count() == 1000
 
 
-def test_classification_workflow_repairs_one_class_labels(spark, data_root, tmp_path):
+def test_classification_workflow_repairs_one_class_labels(spark, data_root, tmp_path, monkeypatch):
+    packed, pack = [], tp.shards_of
+    monkeypatch.setattr(tp, "shards_of", lambda df: packed.append(df) or pack(df))
     rows = spark.read.parquet(f"{data_root}/sf0.001/enrolments.parquet").withColumn("Completed", F.lit("Not Completed"))
     rows.write.parquet(f"{tmp_path}/data/enrolments.parquet")
     report = tp.classification_workflow(spark, f"{tmp_path}/data", f"{tmp_path}/out")
     support = {r["row"]: r["support"] for r in report.collect()}
     assert support["0"] > 0 and support["1"] > 0
+    assert len(packed) == 1  # all four classifiers learn from the same shards
     assert spark.read.parquet(f"{tmp_path}/out/log_loss").first()["log_loss"] > 0
 
 
