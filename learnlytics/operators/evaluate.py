@@ -478,6 +478,17 @@ def residual_histogram(pairs: DataFrame, group_cols: Sequence[str], value: str =
     )
 
 
+def kernels_on_grid(x: np.ndarray, grid: np.ndarray, h: float, rows: int = 128) -> np.ndarray:
+    """Sum of the values' Gaussian kernels at each grid point, ``rows`` values at a time, which fit the processor's cache."""
+    sums = np.zeros(len(grid))
+    for start in range(0, len(x), rows):
+        kernels = grid - x[start : start + rows, None]
+        kernels *= kernels
+        kernels /= -2 * h * h
+        sums += np.exp(kernels, out=kernels).sum(axis=0)
+    return sums
+
+
 def residual_density(pairs: DataFrame, group_cols: Sequence[str], value: str = "residual", points: int = 200) -> DataFrame:
     """Gaussian kernel density on ``points`` grid points per group (Scott-style bandwidth).
 
@@ -502,8 +513,7 @@ def residual_density(pairs: DataFrame, group_cols: Sequence[str], value: str = "
             for key, part in pdf.groupby(list(group_cols), dropna=False, sort=False):
                 lo, hi, h = part[["lo", "hi", "h"]].iloc[0]
                 grid = lo + steps * (hi - lo) / (points - 1)
-                sums = np.exp(-((grid - part["_x"].to_numpy()[:, None]) ** 2) / (2 * h * h)).sum(axis=0)
-                rows.append((*key, sums))
+                rows.append((*key, kernels_on_grid(part["_x"].to_numpy(), grid, h)))
             yield pd.DataFrame(rows, columns=[*group_cols, "_sums"])
 
     schema = StructType([*joined.select(*group_cols).schema.fields, StructField("_sums", ArrayType(DoubleType()))])

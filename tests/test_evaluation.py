@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -189,3 +190,12 @@ def test_one_class_runs_give_null_or_no_row(spark):
     assert approx[1] == 1.0 and approx[2] is None
     assert [r["run_id"] for r in ev.binned_auc(df, ["run_id"]).collect()] == [1]
     assert {r["run_id"] for r in ev.roc_curve(df, ["run_id"]).collect()} == {1}
+
+
+def test_kernels_are_summed_in_bounded_pieces():
+    x, grid = np.random.default_rng(3).normal(size=40_000), np.linspace(-3, 3, 200)
+    tracemalloc.start()
+    sums = ev.kernels_on_grid(x, grid, 0.3)
+    assert tracemalloc.get_traced_memory()[1] < 2_000_000
+    tracemalloc.stop()
+    assert np.allclose(sums[::50], [np.exp(-((g - x) ** 2) / 0.18).sum() for g in grid[::50]])
