@@ -1,6 +1,7 @@
 """End-to-end checks of the training jobs on the sf0.01 tables (slow)."""
 
 import math
+import threading
 
 from pyspark.sql import functions as F
 
@@ -54,6 +55,13 @@ def test_run_experiment_report(spark, data_root):
     assert ("regression", "mean_r2") in metrics
 
 
+def test_both_networks_of_an_experiment_train_side_by_side(monkeypatch):
+    both = threading.Barrier(2, timeout=10)
+    for job in ("train_grade_regressor", "train_completion_classifier"):
+        monkeypatch.setattr(tp, job, lambda spark, data_dir, out, prepared: (both.wait() >= 0, out))
+    assert tp.train_both(None, None, None, "run") == ((True, "run/regression"), (True, "run/classification"))
+
+
 def test_regression_workflow_compares_chosen_students(spark, data_root, tmp_path):
     data_dir, out = f"{data_root}/sf0.001", str(tmp_path)
     students = read_current(spark, data_dir).select("Student_ID").orderBy("Student_ID").limit(3)
