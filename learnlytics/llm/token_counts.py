@@ -10,8 +10,11 @@ counts in a join.
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from functools import lru_cache
+from itertools import compress, repeat
+from operator import not_
 
 import pyarrow as pa
 import regex
@@ -21,10 +24,21 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from learnlytics.llm.store import written
 
-#: The byte-level split: contractions, words, numbers and signs with the space before them, and white space.
-PRE_TOKEN = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Up to here, all Unicode versions agree on what a letter is.
-SETTLED = regex.compile("[԰-\U0010ffff]")
+#: From here on, Unicode versions differ in what a letter is.
+UNSETTLED = 0x530
+LATER = re.compile(f"[{chr(UNSETTLED)}-\U0010ffff]")
+
+
+def _class(pattern: str) -> str:
+    """The settled characters that match ``pattern``, for use in a set of the ``re`` module, which is twice as fast."""
+    return "".join(re.escape(c) for c in map(chr, range(UNSETTLED)) if regex.match(pattern, c))
+
+
+LETTERS, NUMBERS, BLANKS = _class(r"\p{L}"), _class(r"\p{N}"), _class(r"\s")
+#: The byte-level split: words, contractions, numbers and signs with the space before them, and white space.
+PRE_TOKEN = re.compile(
+    f" ?[{LETTERS}]++|'(?:[stmd]|re|ve|ll)| ?[{NUMBERS}]++| ?[^{BLANKS}{LETTERS}{NUMBERS}]++|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]+"
+)
 COMMON = 400_000
 HELD = 300_000
 BATCH_ROWS = 256
@@ -45,12 +59,12 @@ class PreTokens:
         if self.added and any(a in text for a in self.added):
             parts = [self.of(part) for part in self.markers.split(text)]
             return [*parts[0], *(p for m, part in zip(self.markers.findall(text), parts[1:]) for p in (m, *part))]
-        if SETTLED.search(text):  # the tokenizer's own tables decide
+        if LATER.search(text):  # the tokenizer's own tables decide
             return [text[a:b] for _, (a, b) in self.split.pre_tokenize_str(text)]
         return PRE_TOKEN.findall(text)
 
     def sizes(self, pre_tokens: list[str]) -> list[int]:
-        return [len(e.ids) for e in self.tokenizer.encode_batch(pre_tokens, add_special_tokens=False)]
+        return [len(e) for e in self.tokenizer.encode_batch_fast(pre_tokens, add_special_tokens=False)]
 
 
 @lru_cache(2)
@@ -126,17 +140,18 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
             for start in range(0, len(batch), BATCH_ROWS):
                 row, doc, size, sure, piece, times = [], [], [], [], [], []
                 for place, name, text in zip(*(c.to_pylist() for c in batch.slice(start, BATCH_ROWS).columns)):
-                    uses = Counter(pre_tokens(config).of(text or ""))
-                    rare = [p for p in uses if p not in known]
-                    total = sum(known[p] * n for p, n in uses.items() if p in known)
+                    found = pre_tokens(config).of(text or "")
+                    tokens = list(map(known.get, found, repeat(0)))
+                    uses = Counter(compress(found, map(not_, tokens)))
+                    rare = list(uses)
                     row += [place] * max(1, len(rare))
                     piece += rare or [None]
-                    times += [uses[p] for p in rare] or [0]
+                    times += uses.values() or [0]
                     # A text's own figures stand in the first of its rows.
                     empty = [None] * (max(1, len(rare)) - 1)
                     doc += [name, *empty]
                     size += [len((text or "").encode()), *empty]
-                    sure += [total, *empty]
+                    sure += [sum(tokens), *empty]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(row, pa.int64()),

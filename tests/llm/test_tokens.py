@@ -7,7 +7,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from learnlytics.llm.pieces import PieceTable, encode_texts
-from learnlytics.llm.token_counts import count_tokens
+from learnlytics.llm.token_counts import UNSETTLED, count_tokens, pre_tokens
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 TOKENS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -60,3 +60,13 @@ def test_repeated_and_missing_ids_keep_their_rows(spark):
 def test_empty_tables(no_docs):
     assert encode_texts(no_docs, PIECES).count() == 0
     assert count_tokens(no_docs, TOKENS).count() == 0
+
+
+def test_settled_texts_are_split_as_the_tokenizer_splits_them():
+    with open(TOKENS, encoding="utf-8") as file:
+        known = pre_tokens(file.read())
+    rng, settled = random.Random(4), [chr(c) for c in range(UNSETTLED)]
+    texts = ["".join(f"a{c} {c}{c}1'{c} " for c in settled), "it's I'LL 'round '' 's"]
+    texts += ["".join(rng.choice(settled if rng.random() < 0.4 else " \n'sa1.") for _ in range(40)) for _ in range(2000)]
+    for text in texts:
+        assert known.of(text) == [text[a:b] for _, (a, b) in known.split.pre_tokenize_str(text)]
