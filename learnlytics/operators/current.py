@@ -21,6 +21,19 @@ BATCH = "_batch"
 #: Batches from one writing of the whole table to the next, and folders that batches take in turn.
 WHOLE_EVERY = 8
 SLOTS = 2 * WHOLE_EVERY
+#: Rows that one task merges, about, once a table is too large for the usual number of shuffle partitions.
+TASK_ROWS = 262_144
+
+
+def dealt_by_key(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    """Rows of a stored table, dealt out by key to more tasks than usual if it is large; else ``df`` as it is.
+
+    So what one task of a merge reads doesn't grow with the table.
+    """
+    tasks = -(-df.count() // TASK_ROWS)
+    if tasks <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df
+    return df.repartition(tasks, *([keys] if isinstance(keys, str) else keys))
 
 
 def latest_per_key(df: DataFrame, keys: str | Sequence[str], version_col: str) -> DataFrame:
@@ -61,7 +74,7 @@ def upsert(rows: DataFrame, out: str, keys: str | Sequence[str], version_col: st
 def read_upserted(spark: SparkSession, out: str, keys: str | Sequence[str], version_col: str) -> DataFrame:
     """The table that ``upsert`` keeps: one row per key, the latest version of all batches."""
     newest = spark.read.parquet(out).agg(F.max(BATCH)).first()[0]
-    return latest_per_key(_live(spark, out, newest or 0), keys, version_col)
+    return latest_per_key(dealt_by_key(_live(spark, out, newest or 0), keys), keys, version_col)
 
 
 def corrections(df: DataFrame, key: str, version_col: str, columns: Sequence[str]) -> DataFrame:

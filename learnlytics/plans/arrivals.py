@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from learnlytics.functions.missing import finite_or_null
 from learnlytics.operators import features as feat
 from learnlytics.operators import profile
-from learnlytics.operators.current import latest_per_key
+from learnlytics.operators.current import dealt_by_key, latest_per_key
 from learnlytics.operators.encode import DummyEncoder, OrdinalEncoder
 from learnlytics.operators.evaluate import cross_entropy, threshold
 from learnlytics.operators.features import with_label
@@ -45,7 +45,7 @@ def fit_state(enrolments: DataFrame) -> PreparationState:
     """Date anchor, fill values, levels, codes and scaling of the current rows among ``enrolments``."""
     state = PreparationState(feature_order=NUMERIC_FEATURES + DERIVED_FEATURES)
     plan = {r["column"]: r["encoding"] for r in profile.encoding_plan(enrolments, CATEGORICAL_COLUMNS, MAX_ONEHOT_LEVELS).collect()}
-    current = current_enrolments(enrolments)
+    current = current_enrolments(dealt_by_key(enrolments, KEY))
     current = materialize(current.select(KEY, DATE_COLUMN, *NUMERIC_COLUMNS, *CATEGORICAL_COLUMNS))
     state.anchor = feat.DateAnchor.fit(feat.with_parsed_date(current)).anchor
     derived = materialize(feat.with_derived_features(current, feat.DateAnchor(state.anchor)).select(*state.feature_order))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from learnlytics.functions.missing import finite_or_null
 from learnlytics.operators import features as feat
-from learnlytics.operators.current import BATCH, corrections, latest_per_key, read_upserted, upsert
+from learnlytics.operators.current import BATCH, corrections, dealt_by_key, latest_per_key, read_upserted, upsert
 from learnlytics.operators.profile import correlations
 from learnlytics.schema import (
     CALENDAR_FEATURES,
@@ -32,7 +32,7 @@ def current_enrolments(df: DataFrame) -> DataFrame:
 
 
 def read_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_enrolments(read_table(spark, data_dir, "enrolments"))
+    return current_enrolments(dealt_by_key(read_table(spark, data_dir, "enrolments"), KEY))
 
 
 def current_enrolments_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -41,7 +41,7 @@ def current_enrolments_job(spark: SparkSession, data_dir: str, out: str | None =
     The rows are merged into the current table under ``out``, if an earlier run left one there.
     """
     table = f"{out or run_dir(spark, 'current')}/table"
-    rows = read_table(spark, data_dir, "enrolments")
+    rows = dealt_by_key(read_table(spark, data_dir, "enrolments"), KEY)
     done = read_if_written(spark, table, f"{BATCH} int").agg(F.max(BATCH)).first()[0]
     upsert(rows, table, KEY, "ingested_at", 0 if done is None else done + 1)
     return read_upserted(spark, table, KEY, "ingested_at")

@@ -7,6 +7,7 @@ import pytest
 from comparison import assert_same
 from pyspark.sql import functions as F
 
+from learnlytics.operators import current
 from learnlytics.operators.current import SLOTS, WHOLE_EVERY, corrections, read_upserted, upsert
 from learnlytics.operators.profile import correlations
 from learnlytics.plans import features as fp
@@ -99,3 +100,15 @@ def test_import_keeps_records_with_line_breaks_together(spark, tmp_path):
     for missing in ("none", "empty"):
         with pytest.raises(FileNotFoundError, match=missing):
             import_enrolment_files(spark, str(tmp_path / missing))
+
+
+def test_tasks_of_a_merge_follow_the_size_of_the_table(spark, tmp_path, monkeypatch):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.range(1000).selectExpr("concat('S', id % 500) AS id", "id AS version").write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    assert current.dealt_by_key(rows, "id") is rows
+    monkeypatch.setattr(current, "TASK_ROWS", 20)
+    dealt = current.dealt_by_key(rows, "id")
+    latest = current.latest_per_key(dealt, "id", "version")
+    assert latest.rdd.getNumPartitions() == 50 > usual
+    assert sorted(r["version"] for r in latest.collect()) == list(range(500, 1000))
