@@ -65,8 +65,9 @@ def fit_median(df: DataFrame, columns: Sequence[str]) -> FillModel:
     """Exact median of each column's present values (mean of the middle two for an even count).
 
     A first scan sketches all columns, which narrows each median down to a
-    small range. A second one counts the values below the range, in it and
-    above it. Only if the ranges hold very many different values, or a sketch
+    small range. A second one counts each column's values and those below its
+    range, and a third one each value in the range, so that only these few are
+    grouped. Only if the ranges hold very many different values, or a sketch
     was off, are the values ordered by Spark.
     """
     if not columns:
@@ -83,16 +84,16 @@ def fit_median(df: DataFrame, columns: Sequence[str]) -> FillModel:
     held = {c: r for c, r in zip(columns, ranges) if r is not None}
     if not held:
         return FillModel(dict.fromkeys(columns), numeric=True)
-    low, high = F.lit(float("-inf")), F.lit(float("inf"))
-    cells = [
-        F.struct(F.lit(c).alias("column"), F.when(values[c] < a, low).when(values[c] > b, high).otherwise(values[c]).alias("value"))
-        for c, (a, b) in held.items()
-    ]
-    counts = df.select(F.inline(F.array(*cells))).where("value is not null").groupBy("column", "value").count()
+    places = list(enumerate(held.items()))
+    sizes = df.agg(*(F.struct(F.count(values[c]), F.count_if(values[c] < low)) for _, (c, (low, _)) in places)).first()
+    # The bounds are finite, so what is between them is too. Spark compiles short expressions only: longer ones take ten times as long.
+    near = F.array(*(F.when(F.col(c).cast("double").between(low, high), F.col(c).cast("double")) for _, (c, (low, high)) in places))
+    counts = df.select(F.posexplode(near).alias("place", "value")).where("value is not null").groupBy("place", "value").count()
     near = counts.limit(NEAR_VALUES + 1).collect()
     found = {}
     if len(near) <= NEAR_VALUES:
-        found = {c: _middle([(r["value"], r["count"]) for r in near if r["column"] == c]) for c in held}
+        for i, (c, _) in places:
+            found[c] = _middle([(r["value"], r["count"]) for r in near if r["place"] == i], *sizes[i])
     left = [c for c in held if not math.isfinite(found.get(c, math.inf))]
     if left:
         medians = exact_medians(numeric_cells(df, left), ["column"], "value")
@@ -100,12 +101,14 @@ def fit_median(df: DataFrame, columns: Sequence[str]) -> FillModel:
     return FillModel({c: found.get(c) for c in columns}, numeric=True)
 
 
-def _middle(counts: list[tuple[float, int]]) -> float:
-    """Median of values with their numbers; not finite if it is in an infinite value's share."""
-    total, before, middle = sum(n for _, n in counts), 0, []
+def _middle(counts: list[tuple[float, int]], total: int, below: int) -> float:
+    """Median of ``total`` values, by the numbers of those around it and how many are ``below`` these; not finite if it isn't among them."""
+    before, middle = below, []
     for value, n in sorted(counts):
         middle += [value for place in ((total - 1) // 2, total // 2) if before <= place < before + n]
         before += n
+    if len(middle) < 2:
+        return math.inf
     one, other = middle
     return one if one == other else (one + other) / 2
 

@@ -76,10 +76,7 @@ def materialize(df):
 
     Cuts the lineage (later plans stay small and a lost executor's work is
     re-read, not recomputed) and fixes the rows of non-deterministic steps.
-    The input is cached while it is written, so it is computed once.
+    An eager checkpoint computes its input once, so it needn't be cached.
     """
     shared_dir(df.sparkSession)
-    cached = df.persist()
-    written = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return written
+    return df.checkpoint(eager=True)

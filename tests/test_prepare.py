@@ -3,6 +3,7 @@ import random
 import statistics
 from collections import Counter
 
+import pytest
 from comparison import assert_same
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from learnlytics.operators.quantiles import exact_quantiles
 from learnlytics.operators.scale import Standardizer
 from learnlytics.operators.split import holdout_split, largest_remainder, split_sizes, stratified_split
 from learnlytics.plans import prepare as pp
+from learnlytics.session import materialize
 
 
 def test_median_impute_matches_sql(spark, sf001):
@@ -45,6 +47,26 @@ def test_medians_of_many_values_and_missed_ranges(spark, monkeypatch):
     assert fit_median(df.limit(0), ["x"]).fills == {"x": None}
 
 
+def test_a_median_needs_only_the_values_around_it():
+    near = [(6.0, 1), (5.0, 2)]
+    assert impute._middle(near, total=9, below=3) == 5.0
+    assert impute._middle(near, total=10, below=3) == 5.5
+    assert impute._middle(near, total=9, below=5) == math.inf
+
+
+def test_a_table_is_computed_once_and_not_cached_to_be_written(spark, monkeypatch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            computed.add(len(rows))
+            yield rows
+
+    df = spark.range(100).mapInPandas(counted, "id long")
+    monkeypatch.setattr(type(df), "persist", lambda *args: pytest.fail("cached"))
+    assert materialize(df).count() == 100 and computed.value == 100
+
+
 def test_cuts_in_divided_ranges(spark, monkeypatch):
     df = spark.range(5000).select(F.col("id").cast("string").alias("k"), (F.col("id") % 3 % 2).cast("int").alias("label"))
     whole = {tuple(r) for r in stratified_split(df, "k", "label").collect()}
